@@ -62,4 +62,4 @@ def date_form(c: Column) -> Column:
 
 def date_value(c: Column) -> Column:
     """The calendar date, or NULL when it does not exist (for example 2026-2-30)."""
-    return F.try_to_date(c, F.lit("yyyy-M-d"))
+    return F.try_to_date(c, "yyyy-M-d")
