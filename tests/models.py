@@ -67,3 +67,80 @@ def replay_items(items, receipts, commands, bases):
                 removed.add(t)
             outcomes[seq] = (op, True, None, t)
     return outcomes, items, new_receipts, new_sales, removed
+
+
+def replay_machines(machines, commands, bases):
+    """machines: {id: dict(row)}; commands: validated rows (seq, op, reject_reason,
+    machine_id, serial_number, machine_type, machine_name, counter_v, qty, price,
+    cmd_date, start_d, end_d, return_d, ...).
+
+    Returns (outcomes, machines, events) where events lists the accepted
+    commands in seq order as (seq, op, entity_id, extra).
+    """
+    machines = {k: dict(v) for k, v in machines.items()}
+    outcomes, events = {}, []
+    for c in sorted(commands, key=lambda c: c["seq"]):
+        seq, op = c["seq"], c["op"]
+        if c["reject_reason"] is not None:
+            outcomes[seq] = (op, False, c["reject_reason"], None)
+            continue
+        reason, entity, extra = None, None, {}
+        if op == "register":
+            if any(m["serial_number"] == c["serial_number"] for m in machines.values()):
+                reason = "duplicate_serial"
+            else:
+                entity = bases["machines"] + seq
+                machines[entity] = {
+                    "id": entity,
+                    "machine_type": c["machine_type"],
+                    "machine_name": c["machine_name"],
+                    "counter": c["counter_v"],
+                    "status": "in_stock",
+                    "acquired_date": c["cmd_date"],
+                    "cost": c["price"],
+                    "serial_number": c["serial_number"],
+                    "maintenance_interval": 90,
+                    "last_maintenance_date": None,
+                }
+        else:
+            t = c["machine_id"]
+            m = machines.get(t)
+            if m is None:
+                reason = "not_found"
+            elif op == "rent":
+                reason = None if m["status"] == "in_stock" else "wrong_status"
+                if reason is None:
+                    m["status"] = "rented"
+            elif op == "return":
+                reason = None if m["status"] == "rented" else "wrong_status"
+                if reason is None:
+                    m["status"] = "in_stock"
+                    m["counter"] = c["counter_v"]
+            elif op == "sell":
+                if m["status"] != "in_stock":
+                    reason = "wrong_status"
+                elif c["qty"] > 1:
+                    reason = "quantity_not_one"
+                else:
+                    extra = {"name": m["machine_name"], "cost": m["cost"]}
+                    del machines[t]
+            elif op == "delete":
+                if m["status"] == "rented":
+                    reason = "wrong_status"
+                else:
+                    del machines[t]
+            elif op == "counter":
+                if m["status"] != "in_stock":
+                    reason = "wrong_status"
+                elif c["counter_v"] < (m["counter"] or 0):
+                    reason = "counter_decreased"
+                else:
+                    m["counter"] = c["counter_v"]
+            elif op == "maintain":
+                m["last_maintenance_date"] = c["cmd_date"]
+            if reason is None:
+                entity = t
+        outcomes[seq] = (op, reason is None, reason, entity)
+        if reason is None:
+            events.append((seq, op, entity, c, extra))
+    return outcomes, machines, events

@@ -38,7 +38,7 @@ def test_replay_equals_sequential_model(spark, sf):
     assert got_items == exp_items
     # sells never take stock below zero (only a stock stored negative can stay negative)
     went_negative = [
-        k for k, v in got_items.items() if v[2] is not None and v[2] < 0 and (items.get(k) or [0, 0, 0])[2] >= 0
+        k for k, v in got_items.items() if v[2] is not None and v[2] < 0 and ((items.get(k) or [0, 0, 0])[2] or 0) >= 0
     ]
     assert went_negative == []
 
