@@ -13,10 +13,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockbook.operators import audits as au
 from stockbook.operators import item_reports as ir
 from stockbook.operators import machine_reports as mr
 from stockbook.operators import paging as pg
-from stockbook.schema import read_table
+from stockbook.operators import resolve as rs
+from stockbook.operators import validation as va
+from stockbook.schema import load_tables, read_table
 
 # Business date used by the service alert job: the first day after the stored history.
 SERVICE_AS_OF = dt.date(2026, 1, 1)
@@ -174,3 +177,54 @@ def available_machines_after(spark: SparkSession, root: str) -> DataFrame:
 
 def machines_with_sold_after(spark: SparkSession, root: str) -> DataFrame:
     return pg.machines_with_sold_after(*_t(spark, root, "machines", "machine_sales"))
+
+
+# Lookups, audits and validation
+
+
+def validate_item_commands(spark: SparkSession, root: str) -> DataFrame:
+    (cmds,) = _t(spark, root, "item_commands")
+    return va.validate_item_commands(cmds)
+
+
+def validate_machine_commands(spark: SparkSession, root: str) -> DataFrame:
+    (cmds,) = _t(spark, root, "machine_commands")
+    return va.validate_machine_commands(cmds)
+
+
+def resolve_item_keys(spark: SparkSession, root: str) -> DataFrame:
+    return rs.resolve_item_keys(*_t(spark, root, "item_commands", "stock_items"))
+
+
+def resolve_item_keys_ci(spark: SparkSession, root: str) -> DataFrame:
+    return rs.resolve_item_keys_ci(*_t(spark, root, "item_commands", "stock_items"))
+
+
+def resolve_machine_keys(spark: SparkSession, root: str) -> DataFrame:
+    return rs.resolve_machine_keys(*_t(spark, root, "machine_commands", "machines"))
+
+
+def carry_forward_cost(spark: SparkSession, root: str) -> DataFrame:
+    return rs.carry_forward_cost(*_t(spark, root, "stock_items", "item_receipts"))
+
+
+def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    return au.check_constraints(load_tables(spark, root))
+
+
+def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return au.stock_reconciliation(*_t(spark, root, "stock_items", "item_receipts", "item_sales"))
+
+
+def rental_status_audit(spark: SparkSession, root: str) -> DataFrame:
+    return au.rental_status_audit(*_t(spark, root, "machines", "rentals"))
+
+
+def duplicate_item_keys(spark: SparkSession, root: str) -> DataFrame:
+    (items,) = _t(spark, root, "stock_items")
+    return au.duplicate_item_keys(items)
+
+
+def counter_regressions(spark: SparkSession, root: str) -> DataFrame:
+    (readings,) = _t(spark, root, "counter_readings")
+    return au.counter_regressions(readings)

@@ -1,7 +1,7 @@
 """Snapshots: a set of tables published together, or not at all.
 
 A snapshot is a folder with one Parquet data set per table, an optional
-``_meta`` row, and a ``_manifest`` of row counts written last.  Readers only
+``meta`` row, and a ``manifest`` of row counts written last.  Readers only
 trust snapshots whose manifest exists, so a job that dies halfway leaves
 nothing visible, and a retried job that finds its manifest does nothing.
 Snapshot names sort in publication order (for example ``batch=000000000012``).
@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from stockbook.schema import BUSINESS_TABLES, Tables
 
-MANIFEST = "_manifest"
-META = "_meta"
+MANIFEST = "manifest"
+META = "meta"
 MANIFEST_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType(), False), T.StructField("row_count", T.LongType(), False)]
 )
@@ -43,7 +43,8 @@ class SnapshotStore:
         self.root = root.rstrip("/")
 
     def path(self, name: str, table: str | None = None) -> str:
-        return f"{self.root}/{name}" if table is None else f"{self.root}/{name}/{table}"
+        """Tables live at ``<snapshot>/<table>.parquet``, so a snapshot is itself a table root."""
+        return f"{self.root}/{name}" if table is None else f"{self.root}/{name}/{table}.parquet"
 
     def is_complete(self, name: str) -> bool:
         return exists(self.spark, self.path(name, MANIFEST))
@@ -82,11 +83,11 @@ class SnapshotStore:
     def latest(self) -> str | None:
         """Name of the newest complete snapshot, or None."""
         try:
-            found = self.spark.read.parquet(f"{self.root}/*/{MANIFEST}").select(
+            found = self.spark.read.parquet(f"{self.root}/*/{MANIFEST}.parquet").select(
                 F.input_file_name().alias("f")
             )
         except AnalysisException:
             return None
-        names = found.select(F.regexp_extract("f", r"/([^/]+)/" + MANIFEST + "/", 1).alias("n")).distinct()
+        names = found.select(F.regexp_extract("f", r"/([^/]+)/" + MANIFEST + r"\.parquet/", 1).alias("n")).distinct()
         row = names.agg(F.max("n").alias("n")).first()
         return row.n if row and row.n else None
