@@ -14,12 +14,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from stockbook.operators import audits as au
+from stockbook.operators import item_ledger as il
 from stockbook.operators import item_reports as ir
+from stockbook.operators import machine_ledger as ml
 from stockbook.operators import machine_reports as mr
 from stockbook.operators import paging as pg
 from stockbook.operators import resolve as rs
 from stockbook.operators import validation as va
-from stockbook.schema import load_tables, read_table
+from stockbook.plans.snapshot import SnapshotStore, batch_name
+from stockbook.plans.workspace import fresh_workspace
+from stockbook.schema import Tables, load_tables, read_table
 
 # Business date used by the service alert job: the first day after the stored history.
 SERVICE_AS_OF = dt.date(2026, 1, 1)
@@ -228,3 +232,82 @@ def duplicate_item_keys(spark: SparkSession, root: str) -> DataFrame:
 def counter_regressions(spark: SparkSession, root: str) -> DataFrame:
     (readings,) = _t(spark, root, "counter_readings")
     return au.counter_regressions(readings)
+
+
+# Command replays: each publishes its next tables and outcomes as one snapshot
+
+
+def _publish_replay(
+    spark: SparkSession, purpose: str, tables: Tables, names: tuple[str, ...], outcomes: DataFrame
+) -> DataFrame:
+    store = SnapshotStore(spark, fresh_workspace(spark, purpose))
+    data = {n: getattr(tables, n) for n in names}
+    data["outcomes"] = outcomes
+    name = batch_name(0)
+    store.publish(name, data)
+    return store.table(name, "outcomes")
+
+
+ITEM_TABLES = ("stock_items", "item_sales", "item_receipts")
+MACHINE_TABLES = ("machines", "machine_sales", "rentals", "maintenance", "counter_readings")
+
+
+def _item_replay(spark: SparkSession, root: str, purpose: str, ops, names, with_op: bool) -> DataFrame:
+    result = il.apply_item_commands(load_tables(spark, root), read_table(spark, root, "item_commands"), ops=ops)
+    cols = il.OUTCOME_COLUMNS if with_op else [c for c in il.OUTCOME_COLUMNS if c != "op"]
+    return _publish_replay(spark, purpose, result.tables, names, result.outcomes.select(*cols))
+
+
+def _machine_replay(spark: SparkSession, root: str, purpose: str, ops, names, with_op: bool) -> DataFrame:
+    result = ml.apply_machine_commands(load_tables(spark, root), read_table(spark, root, "machine_commands"), ops=ops)
+    cols = ml.OUTCOME_COLUMNS if with_op else [c for c in ml.OUTCOME_COLUMNS if c != "op"]
+    return _publish_replay(spark, purpose, result.tables, names, result.outcomes.select(*cols))
+
+
+def replay_item_commands(spark: SparkSession, root: str) -> DataFrame:
+    return _item_replay(spark, root, "replay_item_commands", None, ITEM_TABLES, True)
+
+
+def receive_items(spark: SparkSession, root: str) -> DataFrame:
+    return _item_replay(spark, root, "receive_items", ("receive",), ("stock_items", "item_receipts"), False)
+
+
+def sell_items(spark: SparkSession, root: str) -> DataFrame:
+    return _item_replay(spark, root, "sell_items", ("sell",), ("stock_items", "item_sales"), False)
+
+
+def delete_items(spark: SparkSession, root: str) -> DataFrame:
+    return _item_replay(spark, root, "delete_items", ("delete",), ITEM_TABLES, False)
+
+
+def replay_machine_commands(spark: SparkSession, root: str) -> DataFrame:
+    return _machine_replay(spark, root, "replay_machine_commands", None, MACHINE_TABLES, True)
+
+
+def register_machines(spark: SparkSession, root: str) -> DataFrame:
+    return _machine_replay(spark, root, "register_machines", ("register",), ("machines", "counter_readings"), False)
+
+
+def sell_machines(spark: SparkSession, root: str) -> DataFrame:
+    return _machine_replay(spark, root, "sell_machines", ("sell",), MACHINE_TABLES, False)
+
+
+def rent_machines(spark: SparkSession, root: str) -> DataFrame:
+    return _machine_replay(spark, root, "rent_machines", ("rent",), ("machines", "rentals"), False)
+
+
+def return_machines(spark: SparkSession, root: str) -> DataFrame:
+    names = ("machines", "rentals", "counter_readings")
+    return _machine_replay(spark, root, "return_machines", ("return",), names, False)
+
+
+def record_counters(spark: SparkSession, root: str) -> DataFrame:
+    return _machine_replay(spark, root, "record_counters", ("counter",), ("machines", "counter_readings"), False)
+
+
+def record_maintenance(spark: SparkSession, root: str) -> DataFrame:
+    return _machine_replay(spark, root, "record_maintenance", ("maintain",), ("machines", "maintenance"), False)
+
+
+def delete_machines(spark: SparkSession, root: str) -> DataFrame:
+    return _machine_replay(spark, root, "delete_machines", ("delete",), MACHINE_TABLES, False)
