@@ -24,6 +24,9 @@ from stockbook.operators import validation as va
 from stockbook.plans.snapshot import SnapshotStore, batch_name
 from stockbook.plans.workspace import fresh_workspace
 from stockbook.schema import Tables, load_tables, read_table
+from stockbook.sources import backup as bk
+from stockbook.sources import exports as ex
+from stockbook.sources import tables as st
 
 # Business date used by the service alert job: the first day after the stored history.
 SERVICE_AS_OF = dt.date(2026, 1, 1)
@@ -311,3 +314,49 @@ def record_maintenance(spark: SparkSession, root: str) -> DataFrame:
 
 def delete_machines(spark: SparkSession, root: str) -> DataFrame:
     return _machine_replay(spark, root, "delete_machines", ("delete",), MACHINE_TABLES, False)
+
+
+# Exports, backups and snapshots
+
+
+def _export(spark: SparkSession, purpose: str, report: DataFrame) -> DataFrame:
+    path = fresh_workspace(spark, purpose)
+    ex.export_csv(report, path)
+    return ex.read_csv_export(spark, path, report.schema)
+
+
+def export_items(spark: SparkSession, root: str) -> DataFrame:
+    return _export(spark, "export_items", ex.items_report(*_t(spark, root, "stock_items", "item_receipts")))
+
+
+def export_item_sales(spark: SparkSession, root: str) -> DataFrame:
+    return _export(spark, "export_item_sales", ex.item_sales_report(*_t(spark, root, "item_sales", "stock_items")))
+
+
+def export_machines(spark: SparkSession, root: str) -> DataFrame:
+    (machines,) = _t(spark, root, "machines")
+    return _export(spark, "export_machines", ex.machines_report(machines))
+
+
+def export_machine_sales(spark: SparkSession, root: str) -> DataFrame:
+    (sales,) = _t(spark, root, "machine_sales")
+    return _export(spark, "export_machine_sales", ex.machine_sales_report(sales))
+
+
+def export_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return _export(spark, "export_rentals", ex.rentals_report(*_t(spark, root, "rentals", "machines")))
+
+
+def backup_all(spark: SparkSession, root: str) -> DataFrame:
+    return bk.backup_all(spark, load_tables(spark, root), fresh_workspace(spark, "backup_all"))
+
+
+def clear_all(spark: SparkSession, root: str) -> DataFrame:
+    work = fresh_workspace(spark, "clear_all")
+    store = SnapshotStore(spark, f"{work}/snapshots")
+    return bk.clear_all(spark, load_tables(spark, root), f"{work}/backup", store, batch_name(0))
+
+
+def setup_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    store = SnapshotStore(spark, fresh_workspace(spark, "setup_snapshot"))
+    return st.setup_snapshot(spark, root, store, batch_name(0))
