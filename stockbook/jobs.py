@@ -23,10 +23,11 @@ from stockbook.operators import resolve as rs
 from stockbook.operators import validation as va
 from stockbook.plans.snapshot import SnapshotStore, batch_name
 from stockbook.plans.workspace import fresh_workspace
-from stockbook.schema import Tables, load_tables, read_table
+from stockbook.schema import Tables, load_tables, read_table, table_path
 from stockbook.sources import backup as bk
 from stockbook.sources import exports as ex
 from stockbook.sources import tables as st
+from stockbook.streaming import commands as cs
 
 # Business date used by the service alert job: the first day after the stored history.
 SERVICE_AS_OF = dt.date(2026, 1, 1)
@@ -360,3 +361,25 @@ def clear_all(spark: SparkSession, root: str) -> DataFrame:
 def setup_snapshot(spark: SparkSession, root: str) -> DataFrame:
     store = SnapshotStore(spark, fresh_workspace(spark, "setup_snapshot"))
     return st.setup_snapshot(spark, root, store, batch_name(0))
+
+
+# Streams
+
+
+def _run_stream(spark: SparkSession, root: str, purpose: str, kind, report: bool) -> str:
+    work = fresh_workspace(spark, purpose)
+    query = cs.start_command_stream(spark, kind, cs.file_as_feed(table_path(root, kind.feed)), root, work, report=report)
+    query.awaitTermination()
+    return work
+
+
+def stream_item_commands(spark: SparkSession, root: str) -> DataFrame:
+    return cs.stream_outcomes(spark, _run_stream(spark, root, "stream_item_commands", cs.ITEM_FEED, False))
+
+
+def stream_machine_commands(spark: SparkSession, root: str) -> DataFrame:
+    return cs.stream_outcomes(spark, _run_stream(spark, root, "stream_machine_commands", cs.MACHINE_FEED, False))
+
+
+def stream_profit_by_item_type(spark: SparkSession, root: str) -> DataFrame:
+    return cs.stream_report(spark, _run_stream(spark, root, "stream_profit_by_item_type", cs.ITEM_FEED, True))
