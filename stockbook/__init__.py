@@ -8,6 +8,14 @@ DataFrame, so Catalyst plans the whole pipeline and the work scales with the
 cluster.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python folds and UDFs of this package travel with each task by value, so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 from stockbook.schema import BUSINESS_TABLES, COMMAND_TABLES, Tables, load_tables
 
 __all__ = ["BUSINESS_TABLES", "COMMAND_TABLES", "Tables", "load_tables"]

@@ -23,13 +23,14 @@ import datetime as dt
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from stockbook.operators.validation import parse_item_commands, split_valid
-from stockbook.plans.fold import BatchWriter, columns, sorted_fold
+from stockbook.plans.fold import BatchWriter, columns, materialize, sorted_fold
 from stockbook.schema import ITEM_RECEIPTS, ITEM_SALES, MONEY, STOCK_ITEMS, Tables
 
 NOT_FOUND = "not_found"
@@ -39,7 +40,7 @@ INSUFFICIENT_STOCK = "insufficient_stock"
 ITEM_OPS = ("receive", "sell", "delete")
 OUTCOME_COLUMNS = ["seq", "op", "accepted", "reject_reason", "entity_id"]
 
-KEYED, BY_ID = 0, 1
+KEYED, BY_ID, REJECTED = 0, 1, 2
 STATE_ROW, COMMAND_ROW = 0, 1
 GROUP = ["g_kind", "g_type", "g_supp", "g_id"]
 
@@ -136,6 +137,9 @@ def _make_fold(bases: ItemIdBases):
                     ]
                     continue
                 seq, op, day, qty = c["seq"][i], c["op"][i], c["cmd_date"][i], c["qty"][i]
+                if c["reject_reason"][i] is not None:
+                    out.add(row_kind=COMMAND_ROW, seq=seq, op=op, accepted=False, reject_reason=c["reject_reason"][i])
+                    continue
                 res = dict(
                     row_kind=COMMAND_ROW,
                     seq=seq,
@@ -293,6 +297,8 @@ def apply_item_commands(
     parsed = parse_item_commands(commands)
     if ops is not None:
         parsed = parsed.where(F.col("op").isin(*ops))
+    if checkpoint:
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     valid, rejected = split_valid(parsed)
 
     cmd_rows = _command_groups(valid, tables.stock_items, bases)
@@ -300,19 +306,28 @@ def apply_item_commands(
     stored = _group_of_items(tables.stock_items).join(groups, GROUP, "left_semi")
     costs = _last_costs(tables.item_receipts, stored.select("item_id"))
     state_rows = stored.join(costs, "item_id", "left").withColumn("row_kind", F.lit(STATE_ROW))
+    # Rejected commands pass through the fold untouched, each in a group of its own.
+    passing = rejected.select(
+        F.lit(REJECTED).alias("g_kind"),
+        F.lit("").alias("g_type"),
+        F.lit("").alias("g_supp"),
+        F.col("seq").alias("g_id"),
+        "seq",
+        "op",
+        "reject_reason",
+    )
+    cmd_rows = cmd_rows.withColumn("reject_reason", F.lit(None).cast("string")).unionByName(
+        passing, allowMissingColumns=True
+    )
     cmd_rows = cmd_rows.withColumn("row_kind", F.lit(COMMAND_ROW))
     fold_in = state_rows.unionByName(cmd_rows, allowMissingColumns=True).withColumn(
         "_order", F.coalesce(F.col("seq"), F.col("item_id"))
     )
     decided = sorted_fold(fold_in, GROUP, ["row_kind", "_order"], _make_fold(bases), FOLD_OUT)
     if checkpoint:
-        decided = decided.checkpoint()
+        decided = materialize(decided, parsed)
 
-    outcomes = decided.where(F.col("row_kind") == COMMAND_ROW).select(*OUTCOME_COLUMNS).unionByName(
-        rejected.select(
-            "seq", "op", F.lit(False).alias("accepted"), "reject_reason", F.lit(None).cast("bigint").alias("entity_id")
-        )
-    )
+    outcomes = decided.where(F.col("row_kind") == COMMAND_ROW).select(*OUTCOME_COLUMNS)
     touched = decided.where(F.col("row_kind") == STATE_ROW)
     removed = touched.where(~F.col("alive")).select("item_id")
     accepted = decided.where((F.col("row_kind") == COMMAND_ROW) & F.col("accepted"))

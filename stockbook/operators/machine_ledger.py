@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +33,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from stockbook.operators.item_ledger import _max_id
 from stockbook.operators.validation import parse_machine_commands, split_valid
-from stockbook.plans.fold import BatchWriter, columns, sorted_fold
+from stockbook.plans.fold import BatchWriter, columns, materialize, sorted_fold
 from stockbook.schema import (
     COUNTER_READINGS,
     IN_STOCK,
@@ -54,7 +55,7 @@ DEFAULT_INTERVAL = 90
 
 MACHINE_OPS = ("register", "rent", "return", "sell", "delete", "counter", "maintain")
 OUTCOME_COLUMNS = ["seq", "op", "accepted", "reject_reason", "entity_id"]
-KEYED, BY_ID = 0, 1
+KEYED, BY_ID, REJECTED = 0, 1, 2
 STATE_ROW, COMMAND_ROW = 0, 1
 GROUP = ["g_kind", "g_serial", "g_id"]
 MACHINE_FIELDS = [f.name for f in MACHINES.fields]
@@ -201,6 +202,9 @@ def _make_fold(bases: MachineIdBases):
                     row["alive"] = True
                     machines[row["id"]] = row
                     continue
+                if c["reject_reason"][i] is not None:
+                    out.add(row_kind=COMMAND_ROW, seq=c["seq"][i], op=c["op"][i], accepted=False, reject_reason=c["reject_reason"][i])
+                    continue
                 reason, entity, extra = _decide(machines, c, i, bases)
                 out.add(
                     row_kind=COMMAND_ROW,
@@ -345,25 +349,32 @@ def apply_machine_commands(
     parsed = parse_machine_commands(commands)
     if ops is not None:
         parsed = parsed.where(F.col("op").isin(*ops))
+    if checkpoint:
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     valid, rejected = split_valid(parsed)
 
-    cmd_rows = _command_groups(valid, tables.machines, bases).withColumn("row_kind", F.lit(COMMAND_ROW))
+    cmd_rows = _command_groups(valid, tables.machines, bases)
     groups = cmd_rows.select(*GROUP).distinct()
     state_rows = (
         _group_of_machines(tables.machines).join(groups, GROUP, "left_semi").withColumn("row_kind", F.lit(STATE_ROW))
     )
+    # Rejected commands pass through the fold untouched, each in a group of its own.
+    passing = rejected.select(
+        F.lit(REJECTED).alias("g_kind"), F.lit("").alias("g_serial"), F.col("seq").alias("g_id"), "seq", "op", "reject_reason"
+    )
+    cmd_rows = (
+        cmd_rows.withColumn("reject_reason", F.lit(None).cast("string"))
+        .unionByName(passing, allowMissingColumns=True)
+        .withColumn("row_kind", F.lit(COMMAND_ROW))
+    )
     fold_in = state_rows.unionByName(cmd_rows, allowMissingColumns=True).withColumn(
         "_order", F.coalesce(F.col("seq"), F.col("id"))
     )
     decided = sorted_fold(fold_in, GROUP, ["row_kind", "_order"], _make_fold(bases), FOLD_OUT)
     if checkpoint:
-        decided = decided.checkpoint()
+        decided = materialize(decided, parsed)
 
-    outcomes = decided.where(F.col("row_kind") == COMMAND_ROW).select(*OUTCOME_COLUMNS).unionByName(
-        rejected.select(
-            "seq", "op", F.lit(False).alias("accepted"), "reject_reason", F.lit(None).cast("bigint").alias("entity_id")
-        )
-    )
+    outcomes = decided.where(F.col("row_kind") == COMMAND_ROW).select(*OUTCOME_COLUMNS)
     touched = decided.where(F.col("row_kind") == STATE_ROW)
     removed = touched.where(~F.col("alive")).select("id")
     acc = decided.where((F.col("row_kind") == COMMAND_ROW) & F.col("accepted"))
