@@ -90,11 +90,16 @@ def _max_id(*cols: tuple[DataFrame, str]) -> int:
     return best
 
 
-def item_id_bases(tables: Tables) -> ItemIdBases:
-    """Highest ids in use, including ids still named by history rows."""
+def item_id_bases(tables: Tables, commands: DataFrame | None = None) -> ItemIdBases:
+    """Highest ids in use, including ids named by history rows and by the commands.
+
+    Counting the ids that commands name keeps an id a clerk typed for an
+    unknown item unknown: no new item can take it.
+    """
+    named = [] if commands is None else [(commands, "item_id")]
     return ItemIdBases(
         items=_max_id(
-            (tables.stock_items, "id"), (tables.item_sales, "item_id"), (tables.item_receipts, "item_id")
+            (tables.stock_items, "id"), (tables.item_sales, "item_id"), (tables.item_receipts, "item_id"), *named
         ),
         sales=_max_id((tables.item_sales, "id")),
         receipts=_max_id((tables.item_receipts, "id")),
@@ -293,7 +298,7 @@ def apply_item_commands(
     no outcome.  ``bases`` fixes the id bases (a stream keeps the bases of its
     first batch so its ids equal those of a single batch).
     """
-    bases = bases or item_id_bases(tables)
+    bases = bases or item_id_bases(tables, commands)
     parsed = parse_item_commands(commands)
     if ops is not None:
         parsed = parsed.where(F.col("op").isin(*ops))

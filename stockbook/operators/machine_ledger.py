@@ -101,8 +101,13 @@ class MachineReplay:
     outcomes: DataFrame
 
 
-def machine_id_bases(tables: Tables) -> MachineIdBases:
-    """Highest ids in use, including machine ids still named by history rows."""
+def machine_id_bases(tables: Tables, commands: DataFrame | None = None) -> MachineIdBases:
+    """Highest ids in use, including machine ids named by history rows and by the commands.
+
+    Counting the ids that commands name keeps an id typed for an unknown
+    machine unknown: no newly registered machine can take it.
+    """
+    named = [] if commands is None else [(commands, "machine_id")]
     return MachineIdBases(
         machines=_max_id(
             (tables.machines, "id"),
@@ -110,6 +115,7 @@ def machine_id_bases(tables: Tables) -> MachineIdBases:
             (tables.rentals, "machine_id"),
             (tables.maintenance, "machine_id"),
             (tables.counter_readings, "machine_id"),
+            *named,
         ),
         sales=_max_id((tables.machine_sales, "id")),
         rentals=_max_id((tables.rentals, "id")),
@@ -345,7 +351,7 @@ def apply_machine_commands(
     checkpoint: bool = True,
 ) -> MachineReplay:
     """Apply machine commands in seq order; returns the next tables and one outcome per seq."""
-    bases = bases or machine_id_bases(tables)
+    bases = bases or machine_id_bases(tables, commands)
     parsed = parse_machine_commands(commands)
     if ops is not None:
         parsed = parsed.where(F.col("op").isin(*ops))

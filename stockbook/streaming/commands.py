@@ -86,10 +86,10 @@ class CommandFeedApplier:
         if meta:
             bases = self.kind.bases_type(**{f.name: meta[f.name] for f in fields(self.kind.bases_type)})
             last_seq = meta["last_seq"]
-        else:
-            bases = self.kind.bases_of(tables)
-            last_seq = None
         commands = distinct_commands(batch)
+        if not meta:
+            bases = self.kind.bases_of(tables, commands)
+            last_seq = None
         if last_seq is None:
             fresh, late = commands, None
         else:

@@ -24,7 +24,7 @@ def test_replay_equals_sequential_model(spark, sf):
     root = data_dir(sf)
     tables = load_tables(spark, root)
     commands = read_table(spark, root, "item_commands")
-    bases = item_id_bases(tables)
+    bases = item_id_bases(tables, commands)
     result = apply_item_commands(tables, commands, bases)
 
     items, receipts, cmds = _model_inputs(tables, commands)

@@ -16,7 +16,7 @@ def test_replay_equals_sequential_model(spark, sf):
     root = data_dir(sf)
     tables = load_tables(spark, root)
     commands = read_table(spark, root, "machine_commands")
-    bases = machine_id_bases(tables)
+    bases = machine_id_bases(tables, commands)
     result = apply_machine_commands(tables, commands, bases)
 
     machines = {r.id: r.asDict() for r in tables.machines.collect()}
@@ -61,8 +61,12 @@ def test_replay_equals_sequential_model(spark, sf):
 
 
 def test_lifecycle_interplay(spark):
-    tables = Tables(**{n: spark.createDataFrame([], s) for n, s in BUSINESS_TABLES.items()})
+    empty = {n: spark.createDataFrame([], s) for n, s in BUSINESS_TABLES.items()}
     d = dt.date(2026, 1, 1)
+    machine = spark.createDataFrame(
+        [(1, "mono", "X", 100, "in_stock", d, None, "S1", 90, None)], BUSINESS_TABLES["machines"]
+    )
+    tables = Tables(**{**empty, "machines": machine})
     names = [f.name for f in MACHINE_COMMANDS.fields]
 
     def cmd(seq, op, **kw):
@@ -72,11 +76,11 @@ def test_lifecycle_interplay(spark):
 
     base = dict(customer_name="An", customer_phone="090")
     rows = [
-        cmd(1, "register", serial_number="S1", machine_type="mono", machine_name="X", counter="100", amount="5"),
-        cmd(2, "register", serial_number="S1", machine_type="mono", machine_name="Y", counter="0", amount="5"),
-        cmd(3, "rent", machine_id=1, start_date="2026-1-2", end_date="2026-1-1", amount="10", **base),
-        cmd(4, "counter", machine_id=1, counter="150"),
-        cmd(5, "return", machine_id=1, return_date="2026-1-5", counter="50", **base),
+        cmd(1, "register", serial_number="S1", machine_type="mono", machine_name="Y", counter="0", amount="5"),
+        cmd(2, "rent", machine_id=1, start_date="2026-1-2", end_date="2026-1-1", amount="10", **base),
+        cmd(3, "counter", machine_id=1, counter="150"),
+        cmd(4, "return", machine_id=1, return_date="2026-1-5", counter="50", **base),
+        cmd(5, "counter", machine_id=1, counter="40"),
         cmd(6, "counter", machine_id=1, counter="60"),
         cmd(7, "sell", machine_id=1, quantity="1", amount="9", **base),
         cmd(8, "register", serial_number="S1", machine_type="color", machine_name="Z", counter="0", amount="5"),
@@ -84,18 +88,20 @@ def test_lifecycle_interplay(spark):
     ]
     res = apply_machine_commands(tables, spark.createDataFrame(rows, MACHINE_COMMANDS))
     out = {r.seq: (r.accepted, r.reject_reason, r.entity_id) for r in res.outcomes.collect()}
-    assert out[1] == (True, None, 1)
-    assert out[2] == (False, "duplicate_serial", None)
-    assert out[3] == (True, None, 1)
-    assert out[4] == (False, "wrong_status", None)
-    assert out[5] == (True, None, 1)
+    assert out[1] == (False, "duplicate_serial", None)
+    assert out[2] == (True, None, 1)
+    assert out[3] == (False, "wrong_status", None)
+    assert out[4] == (True, None, 1)
+    assert out[5] == (False, "counter_decreased", None)
     assert out[6] == (True, None, 1)
     assert out[7] == (True, None, 1)
-    assert out[8] == (True, None, 8)
+    assert out[8][0] and out[8][2] not in (None, 1)
     assert out[9] == (False, "not_found", None)
     m = res.tables.machines.collect()
-    assert [(r.id, r.serial_number, r.status) for r in m] == [(8, "S1", "in_stock")]
+    assert [(r.id, r.serial_number, r.status) for r in m] == [(out[8][2], "S1", "in_stock")]
     (rental,) = res.tables.rentals.collect()
     assert rental.return_date == dt.date(2026, 1, 5) and rental.return_counter == 50 and rental.machine_id is None
-    readings = sorted((r.id, r.counter_value, r.machine_id) for r in res.tables.counter_readings.collect())
-    assert readings == [(1, 100, None), (5, 50, None), (6, 60, None), (8, 0, 8)]
+    readings = sorted((r.counter_value, r.machine_id) for r in res.tables.counter_readings.collect())
+    assert readings == [(0, out[8][2]), (50, None), (60, None)]
+    (sale,) = res.tables.machine_sales.collect()
+    assert (sale.machine_id, sale.machine_name, sale.price) == (None, "X", 9)

@@ -45,7 +45,11 @@ def test_stream_equals_batch_and_restarts(spark, scratch_dir, kind, apply):
     q = cs.start_command_stream(spark, kind, feed, root, work, max_files_per_trigger=1)
     q.awaitTermination()
 
-    batch = apply(load_tables(spark, root), read_table(spark, root, kind.feed))
+    # new ids are open: the batch replay takes the id bases the stream fixed in its first batch
+    store = cs.SnapshotStore(spark, os.path.join(work, "snapshots"))
+    meta = store.meta(store.latest())
+    bases = kind.bases_type(**{f: meta[f] for f in kind.bases_type.__dataclass_fields__})
+    batch = apply(load_tables(spark, root), read_table(spark, root, kind.feed), bases)
     got = cs.stream_outcomes(spark, work)
     exp_out = batch.outcomes.select("seq", "op", "accepted", "reject_reason", "entity_id")
     assert 0 < first < exp_out.count()
@@ -73,3 +77,10 @@ def test_late_seq_is_out_of_order(spark, scratch_dir):
     low_seqs = set(low.column("seq").to_pylist())
     assert all(out[s].reject_reason == "out_of_order" and not out[s].accepted for s in low_seqs)
     assert len(out) == len(set(table.column("seq").to_pylist()))
+
+
+def test_whole_feed_stream_equals_batch_replay(spark):
+    from stockbook import jobs
+
+    root = data_dir("sf0.001")
+    assert _rows(jobs.stream_item_commands(spark, root)) == _rows(jobs.replay_item_commands(spark, root))
