@@ -17,34 +17,58 @@ def _violation(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
     )
 
 
+def _row_rules(df: DataFrame, table: str, parent: DataFrame | None, key: str | None) -> DataFrame:
+    """All per-row rules of one table in a single pass: parent, non-null and length checks.
+
+    A history table is left-joined to its parent ids (the planner broadcasts
+    the parent side when it is small), and every rule becomes an optional
+    (rule, column) entry of an array that is exploded into violations.
+    """
+    checks = []
+    if parent is not None:
+        ids = parent.select(F.col("id").alias("_parent_id")).distinct().withColumn("_has_parent", F.lit(True))
+        df = df.join(ids, F.col(key) == F.col("_parent_id"), "left")
+        checks.append((F.col(key).isNotNull() & F.col("_has_parent").isNull(), "missing_parent", key))
+    if table == "machines":
+        checks.append((F.col("status").isNull(), "null_status", "status"))
+    for col, limit in TEXT_LIMITS.items():
+        if col in df.columns:
+            checks.append((F.char_length(col) > limit, "too_long", col))
+    if not checks:
+        return None
+    entries = F.array(
+        *[F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"))) for cond, rule, col in checks]
+    )
+    found = df.select("id", F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("_v"))
+    return found.select(
+        F.lit(table).alias("table_name"), F.col("id").cast("bigint"), F.col("_v.rule").alias("rule"), F.col("_v.column_name").alias("column_name")
+    )
+
+
 def check_constraints(tables: Tables) -> DataFrame:
     """One row per violation of the declared keys, uniqueness, non-null, parent and length rules.
 
-    Duplicate ids and serials are found with aggregates (partial aggregation
-    before the shuffle); parents are checked with anti joins on non-NULL keys.
+    Each table is scanned once for its row rules and once (id column only)
+    for duplicate ids; duplicate ids and serials are found with aggregates,
+    which combine map-side before the shuffle.
     """
-    parts: list[DataFrame] = []
     t = tables.as_dict()
+    parents = {name: ("stock_items", key) for name, key in ITEM_HISTORY.items()}
+    parents.update({name: ("machines", key) for name, key in MACHINE_HISTORY.items()})
+    parts: list[DataFrame] = []
     for name, df in t.items():
         dup = df.groupBy("id").count().where(F.col("count") > 1)
         parts.append(_violation(dup, name, "duplicate_id", "id"))
+        parent, key = parents.get(name, (None, None))
+        rows = _row_rules(df, name, t[parent] if parent else None, key)
+        if rows is not None:
+            parts.append(rows)
     machines = t["machines"]
     serial_counts = (
         machines.where(F.col("serial_number").isNotNull()).groupBy("serial_number").count().where(F.col("count") > 1)
     )
     dup_serial = machines.join(serial_counts.select("serial_number"), "serial_number", "left_semi")
     parts.append(_violation(dup_serial, "machines", "duplicate_serial", "serial_number"))
-    parts.append(_violation(machines.where(F.col("status").isNull()), "machines", "null_status", "status"))
-    for parent, history in (("stock_items", ITEM_HISTORY), ("machines", MACHINE_HISTORY)):
-        ids = t[parent].select(F.col("id").alias("_parent_id"))
-        for name, key in history.items():
-            df = t[name]
-            orphans = df.where(F.col(key).isNotNull()).join(ids, F.col(key) == F.col("_parent_id"), "left_anti")
-            parts.append(_violation(orphans, name, "missing_parent", key))
-    for name, df in t.items():
-        for col, limit in TEXT_LIMITS.items():
-            if col in df.columns:
-                parts.append(_violation(df.where(F.char_length(col) > limit), name, "too_long", col))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

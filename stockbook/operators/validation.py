@@ -136,8 +136,12 @@ def _parsed(rules: dict[str, OpRule], name: str, kind: str) -> Column:
 
 
 def distinct_commands(commands: DataFrame) -> DataFrame:
-    """One row per seq: a feed may deliver the same command twice."""
-    return commands.dropDuplicates(["seq"])
+    """One row per seq: a feed may deliver the same command twice.
+
+    Rows that share a seq are identical copies, so a plain ``distinct`` is
+    exact, and it plans as a hash aggregate with map-side combine.
+    """
+    return commands.distinct()
 
 
 def parse_item_commands(commands: DataFrame) -> DataFrame:
