@@ -85,9 +85,7 @@ def item_sales_history(item_sales: DataFrame, stock_items: DataFrame, n: int | N
     the join, so just ``n`` rows meet the item table.
     """
     order = [F.col("sale_date").desc_nulls_last(), F.col("id").desc()]
-    sales = item_sales.orderBy(*order)
-    if n is not None:
-        sales = sales.limit(n)
+    sales = item_sales if n is None else item_sales.orderBy(*order).limit(n)
     types = _item_type_lookup(stock_items)
     return (
         sales.join(types, sales["item_id"] == types["_item_key"], "left")
@@ -104,9 +102,7 @@ def recent_item_sales(item_sales: DataFrame, stock_items: DataFrame, n: int = 10
 def item_receipt_history(item_receipts: DataFrame, stock_items: DataFrame, n: int | None = None) -> DataFrame:
     """Receipts newest first (NULL dates last, then id descending) with item type."""
     order = [F.col("receipt_date").desc_nulls_last(), F.col("id").desc()]
-    receipts = item_receipts.orderBy(*order)
-    if n is not None:
-        receipts = receipts.limit(n)
+    receipts = item_receipts if n is None else item_receipts.orderBy(*order).limit(n)
     types = _item_type_lookup(stock_items)
     return (
         receipts.join(types, receipts["item_id"] == types["_item_key"], "left")

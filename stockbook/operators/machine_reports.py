@@ -96,9 +96,7 @@ def rental_history(rentals: DataFrame, machines: DataFrame, n: int | None = None
     date does not enter it.
     """
     order = _newest("start_date")
-    top = rentals.orderBy(*order)
-    if n is not None:
-        top = top.limit(n)
+    top = rentals if n is None else rentals.orderBy(*order).limit(n)
     names = _machine_names(machines)
     return (
         top.join(names, top["machine_id"] == names["_machine_key"], "left")
@@ -115,9 +113,7 @@ def recent_rentals(rentals: DataFrame, machines: DataFrame, n: int = 10) -> Data
 def maintenance_history(maintenance: DataFrame, machines: DataFrame, n: int | None = None) -> DataFrame:
     """Service records newest first with machine name."""
     order = _newest("maintenance_date")
-    top = maintenance.orderBy(*order)
-    if n is not None:
-        top = top.limit(n)
+    top = maintenance if n is None else maintenance.orderBy(*order).limit(n)
     names = _machine_names(machines)
     return (
         top.join(names, top["machine_id"] == names["_machine_key"], "left")
@@ -133,10 +129,12 @@ def recent_maintenance(maintenance: DataFrame, machines: DataFrame, n: int = 10)
 def machine_sales_history(machine_sales: DataFrame, n: int | None = None) -> DataFrame:
     """Machine sales newest first with their margin (price minus copied cost)."""
     order = _newest("sale_date")
-    top = machine_sales.orderBy(*order)
-    if n is not None:
-        top = top.limit(n)
-    return top.withColumn("profit", margin(F.col("price"), F.col("cost"))).select(*MACHINE_SALE_COLUMNS)
+    top = machine_sales if n is None else machine_sales.orderBy(*order).limit(n)
+    return (
+        top.withColumn("profit", margin(F.col("price"), F.col("cost")))
+        .select(*MACHINE_SALE_COLUMNS)
+        .orderBy(*order)
+    )
 
 
 def recent_machine_sales(machine_sales: DataFrame, n: int = 10) -> DataFrame:
