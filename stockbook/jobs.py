@@ -383,3 +383,21 @@ def stream_machine_commands(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_profit_by_item_type(spark: SparkSession, root: str) -> DataFrame:
     return cs.stream_report(spark, _run_stream(spark, root, "stream_profit_by_item_type", cs.ITEM_FEED, True))
+
+
+# Further reports of the business
+
+
+def duplicate_sales(spark: SparkSession, root: str) -> DataFrame:
+    (sales,) = _t(spark, root, "item_sales")
+    return au.duplicate_sales(sales)
+
+
+def customer_sales_summary(spark: SparkSession, root: str) -> DataFrame:
+    (sales,) = _t(spark, root, "item_sales")
+    return ir.customer_sales_summary(sales)
+
+
+def monthly_page_volume(spark: SparkSession, root: str) -> DataFrame:
+    (readings,) = _t(spark, root, "counter_readings")
+    return mr.monthly_page_volume(readings)

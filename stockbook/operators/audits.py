@@ -120,14 +120,14 @@ def duplicate_item_keys(stock_items: DataFrame) -> DataFrame:
     return grouped.where(F.col("group_size") > 1).select("id", "canonical_id", F.col("group_size").cast("bigint"))
 
 
-def counter_regressions(counter_readings: DataFrame) -> DataFrame:
-    """Readings lower than the previous reading of the same machine.
+def previous_readings(counter_readings: DataFrame) -> DataFrame:
+    """Each reading with a non-NULL machine and the value of that machine's previous reading.
 
     Readings are ordered per machine by record_date (NULL first), then id.
     Instead of one window over all readings of a machine (one task for a hot
     machine), the lag runs per machine and day, and the first reading of a
-    day compares with the last reading of the machine's previous day, taken
-    from a small per-day aggregate.
+    day takes the last reading of the machine's previous day from a small
+    per-day aggregate.
     """
     r = counter_readings.where(F.col("machine_id").isNotNull()).select("id", "machine_id", "record_date", "counter_value")
     day = Window.partitionBy("machine_id", "record_date").orderBy("id")
@@ -143,9 +143,27 @@ def counter_regressions(counter_readings: DataFrame) -> DataFrame:
         "left",
     )
     previous = F.when(F.col("_rn") == 1, F.col("_prev_tail")).otherwise(F.col("_lag"))
-    return j.withColumn("previous_value", previous).where(F.col("counter_value") < F.col("previous_value")).select(
-        "id", "machine_id", "record_date", "counter_value", "previous_value"
+    return j.select("id", "machine_id", "record_date", "counter_value", previous.alias("previous_value"))
+
+
+def counter_regressions(counter_readings: DataFrame) -> DataFrame:
+    """Readings lower than the previous reading of the same machine (equal values are not)."""
+    return previous_readings(counter_readings).where(F.col("counter_value") < F.col("previous_value"))
+
+
+def duplicate_sales(item_sales: DataFrame) -> DataFrame:
+    """Possible double submissions: sales repeating another sale's full content under a higher id.
+
+    Content is item, quantity, date, price, customer name and phone, with
+    NULLs equal.  Every copy but the lowest id is listed with that id as
+    ``original_id`` and the number of rows sharing the content.
+    """
+    content = ["item_id", "quantity", "sale_date", "unit_price", "customer_name", "customer_phone"]
+    w = Window.partitionBy(*content)
+    marked = item_sales.select(
+        "id", F.min("id").over(w).alias("original_id"), F.count("*").over(w).alias("copies")
     )
+    return marked.where(F.col("id") != F.col("original_id")).select("id", "original_id", F.col("copies").cast("bigint"))
 
 
 STOCK_RECONCILIATION_SQL = """
@@ -223,3 +241,13 @@ UNION ALL SELECT 'rentals', id, 'too_long', 'customer_phone' FROM rentals WHERE
 UNION ALL SELECT 'rentals', id, 'too_long', 'return_customer_name' FROM rentals WHERE length(return_customer_name) > 255
 UNION ALL SELECT 'rentals', id, 'too_long', 'return_customer_phone' FROM rentals WHERE length(return_customer_phone) > 20
 """
+
+DUPLICATE_SALES_SQL = """
+WITH m AS (
+  SELECT id,
+         min(id) OVER (PARTITION BY item_id, quantity, sale_date, unit_price, customer_name, customer_phone) AS original_id,
+         count(*) OVER (PARTITION BY item_id, quantity, sale_date, unit_price, customer_name, customer_phone) AS copies
+  FROM item_sales
+)
+SELECT id, original_id, CAST(copies AS BIGINT) AS copies FROM m WHERE id <> original_id
+"""

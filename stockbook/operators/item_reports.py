@@ -214,6 +214,37 @@ def profit_by_item_type_ci(item_sales: DataFrame, stock_items: DataFrame, item_r
     )
 
 
+def phone_key(phone):
+    """A phone number with its spelling folded: digits only, +84 written as a leading 0.
+
+    Empty results are NULL, so walk-in buyers without a phone form no customer.
+    """
+    digits = F.regexp_replace(phone, r"[^0-9+]", "")
+    local = F.when(digits.startswith("+84"), F.concat(F.lit("0"), F.substring(digits, 4, 1000))).otherwise(
+        F.regexp_replace(digits, r"\+", "")
+    )
+    return F.when(local == "", F.lit(None)).otherwise(local)
+
+
+def customer_sales_summary(item_sales: DataFrame) -> DataFrame:
+    """Purchases per customer, keyed by the folded phone number.
+
+    One row per phone key: number of sales, units, revenue, first and last
+    sale date, and the most recent name used.  Sales without a phone are left
+    out.  The aggregate combines map-side, so a frequent customer does not
+    skew the shuffle.
+    """
+    keyed = item_sales.withColumn("phone_key", phone_key(F.col("customer_phone"))).where(F.col("phone_key").isNotNull())
+    return keyed.groupBy("phone_key").agg(
+        F.count("*").cast("bigint").alias("sales"),
+        F.sum("quantity").cast("bigint").alias("quantity"),
+        money_sum(line_revenue(F.col("unit_price"), F.col("quantity"))).alias("revenue"),
+        F.min("sale_date").alias("first_sale"),
+        F.max("sale_date").alias("last_sale"),
+        F.max_by("customer_name", F.struct(F.col("sale_date").isNotNull(), "sale_date", "id")).alias("latest_name"),
+    )
+
+
 # Reference SQL (DuckDB dialect, tables as views under their own names).
 
 LATEST_RECEIPTS_CTE = """
@@ -319,3 +350,17 @@ LEFT JOIN stock_items v ON s.item_id = v.id
 LEFT JOIN latest i ON s.item_id = i.item_id
 GROUP BY 1
 """
+
+CUSTOMER_SALES_SUMMARY_SQL = """
+WITH k AS (
+  SELECT *, regexp_replace(customer_phone, '[^0-9+]', '', 'g') AS d FROM item_sales
+), p AS (
+  SELECT *, CASE WHEN starts_with(d, '+84') THEN '0' || substr(d, 4) ELSE replace(d, '+', '') END AS pk FROM k
+)
+SELECT pk AS phone_key, CAST(COUNT(*) AS BIGINT) AS sales, CAST(SUM(quantity) AS BIGINT) AS quantity,
+       CAST(SUM(unit_price * quantity) AS DECIMAL(38,2)) AS revenue, min(sale_date) AS first_sale,
+       max(sale_date) AS last_sale,
+       arg_max_null(customer_name, (sale_date IS NOT NULL, sale_date, id)) AS latest_name
+FROM p WHERE pk IS NOT NULL AND pk <> ''
+GROUP BY pk
+"""

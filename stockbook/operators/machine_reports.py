@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockbook.functions.money import contract_value, margin, money_sum, money_sum_or_zero, money_text
+from stockbook.operators.audits import previous_readings
 from stockbook.schema import IN_STOCK, SOLD
 
 MACHINE_COLUMNS = [
@@ -226,6 +227,23 @@ def machines_with_sold(machines: DataFrame, machine_sales: DataFrame) -> DataFra
     )
 
 
+def monthly_page_volume(counter_readings: DataFrame) -> DataFrame:
+    """Pages printed per machine and month: the sum of counter rises between readings.
+
+    Each reading adds its rise over the machine's previous reading; a fall
+    (a reset or a return with a lower counter) adds nothing.  Readings without
+    a date or a previous value add nothing either.  The previous reading is
+    found per machine and day (see ``previous_readings``), so a hot machine is
+    split over its days.
+    """
+    r = previous_readings(counter_readings).where(F.col("record_date").isNotNull())
+    rise = F.col("counter_value").cast("bigint") - F.col("previous_value").cast("bigint")
+    pages = F.when(rise > 0, rise).otherwise(F.lit(0))
+    return r.groupBy("machine_id", F.trunc("record_date", "month").alias("month")).agg(
+        F.coalesce(F.sum(pages), F.lit(0)).cast("bigint").alias("pages"), F.count("*").alias("readings")
+    )
+
+
 # Reference SQL (DuckDB dialect, tables as views under their own names).
 
 AVAILABLE_MACHINES_SQL = """
@@ -323,3 +341,16 @@ SELECT DISTINCT * FROM (
 ) u
 ORDER BY acquired_date DESC NULLS LAST, id DESC NULLS LAST, status NULLS LAST
 """
+
+MONTHLY_PAGE_VOLUME_SQL = """
+WITH o AS (
+  SELECT machine_id, record_date, counter_value,
+         lag(counter_value) OVER (PARTITION BY machine_id ORDER BY record_date ASC NULLS FIRST, id) AS prev
+  FROM counter_readings WHERE machine_id IS NOT NULL
+)
+SELECT machine_id, CAST(date_trunc('month', record_date) AS DATE) AS month,
+       CAST(COALESCE(SUM(CASE WHEN counter_value - prev > 0 THEN counter_value - prev ELSE 0 END), 0) AS BIGINT) AS pages,
+       CAST(COUNT(*) AS BIGINT) AS readings
+FROM o WHERE record_date IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -5,6 +5,8 @@ import pytest
 from stockbook import jobs
 from stockbook.functions.text import fold_accents_text, fold_spacing_text
 from stockbook.operators import audits as au
+from stockbook.operators import item_reports as ir
+from stockbook.operators import machine_reports as mr
 from stockbook.operators import resolve as rs
 from tests.conftest import data_dir
 from tests.oracle import assert_same
@@ -18,6 +20,9 @@ CASES = [
     (jobs.counter_regressions, au.COUNTER_REGRESSIONS_SQL),
     (jobs.duplicate_item_keys, au.DUPLICATE_ITEM_KEYS_SQL),
     (jobs.check_constraints, au.CHECK_CONSTRAINTS_SQL),
+    (jobs.duplicate_sales, au.DUPLICATE_SALES_SQL),
+    (jobs.customer_sales_summary, ir.CUSTOMER_SALES_SUMMARY_SQL),
+    (jobs.monthly_page_volume, mr.MONTHLY_PAGE_VOLUME_SQL),
 ]
 
 
