@@ -58,6 +58,7 @@ def test_replay_equals_sequential_model(spark, sf):
 
 
 def test_stock_guard_is_not_a_running_sum(spark):
+    # made-up items, customers and commands
     items = spark.createDataFrame([(1, "Mực", "NCC", 5)], "id bigint, item_type string, supplier string, stock_qty int")
     from stockbook.schema import BUSINESS_TABLES
 

@@ -7,6 +7,7 @@ from stockbook.sources.jdbc import map_source_table
 
 
 def test_machine_rows_map_to_current_schema(spark):
+    # made-up rows as the operational database would return them
     raw = spark.createDataFrame(
         [
             (1, "mono", "Máy A", 10, "Trong Kho", dt.date(2024, 1, 1), Decimal("5.00")),
@@ -21,6 +22,7 @@ def test_machine_rows_map_to_current_schema(spark):
 
 
 def test_item_rows_keep_their_values(spark):
+    # a made-up receipt row
     raw = spark.createDataFrame(
         [(7, 3, 2, dt.date(2024, 5, 1), Decimal("1.25"))],
         "id bigint, item_id bigint, quantity_imported int, import_date date, import_price decimal(15,2)",

@@ -61,6 +61,7 @@ def test_replay_equals_sequential_model(spark, sf):
 
 
 def test_lifecycle_interplay(spark):
+    # made-up machine, customers and commands
     empty = {n: spark.createDataFrame([], s) for n, s in BUSINESS_TABLES.items()}
     d = dt.date(2026, 1, 1)
     machine = spark.createDataFrame(

@@ -12,6 +12,7 @@ from stockbook.operators.validation import parse_item_commands, parse_machine_co
 from stockbook.schema import BUSINESS_TABLES, ITEM_COMMANDS, MACHINE_COMMANDS, Tables
 from tests import models
 
+# Made-up items, machines, customers and junk command fields for random feeds.
 D0 = dt.date(2026, 1, 1)
 TYPES = ["Mực", "Mực ", "mực", None]
 SUPPLIERS = ["An", "Bình"]

@@ -42,6 +42,7 @@ def test_export_round_trip(spark, job, report):
 
 
 def test_export_keeps_awkward_text_and_refuses_empty(spark, scratch_dir):
+    # made-up rows with awkward text on purpose
     rows = [
         (1, ' Mực, "đỏ"\nloại 2 ', "0123", None, Decimal("1.50")),
         (2, "", "  ", 0, None),
@@ -89,6 +90,7 @@ def test_setup_snapshot_is_idempotent(spark, scratch_dir):
 
 
 def test_setup_creates_missing_and_evolves_old_tables(spark, scratch_dir):
+    # a made-up machine row in the older column layout
     old = spark.createDataFrame(
         [(1, "mono", "X", 5, "in_stock", dt.date(2024, 1, 1), Decimal("1.00"))],
         "id bigint, machine_type string, machine_name string, counter int, status string, acquired_date date, cost decimal(15,2)",

@@ -15,6 +15,7 @@ def _items(spark, rows):
 
 
 def test_item_rules(spark):
+    # made-up clerk input, with junk and padded fields on purpose
     # op, item_id, item_type, supplier, quantity, amount, name, phone
     cases = [
         (("receive", None, "Mực", "NCC", "3", "100", None, None), None, 3, Decimal("100.00")),
@@ -53,6 +54,7 @@ def test_item_rules(spark):
 
 
 def test_machine_rules(spark):
+    # made-up clerk input, with junk dates and amounts on purpose
     base = dict.fromkeys(
         [
             "machine_id",
