@@ -81,13 +81,22 @@ class ItemReplay:
     outcomes: DataFrame
 
 
-def _max_id(*cols: tuple[DataFrame, str]) -> int:
-    best = 0
-    for df, c in cols:
-        v = df.agg(F.max(c)).first()[0]
-        if v is not None:
-            best = max(best, int(v))
-    return best
+def _max_ids(groups: dict[str, list[tuple[DataFrame, str]]]) -> dict[str, int]:
+    """Highest value per named group of (table, column) pairs, 0 when all are empty.
+
+    All maxima are computed in one job: one single-column aggregate per pair,
+    unioned, so each scan reads only its id column.
+    """
+    parts = [
+        df.agg(F.max(F.col(col).cast("bigint")).alias("m")).select(F.lit(name).alias("g"), "m")
+        for name, pairs in groups.items()
+        for df, col in pairs
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    found = {r.g: r.m for r in union.groupBy("g").agg(F.max("m").alias("m")).collect()}
+    return {name: int(found.get(name) or 0) for name in groups}
 
 
 def item_id_bases(tables: Tables, commands: DataFrame | None = None) -> ItemIdBases:
@@ -97,13 +106,14 @@ def item_id_bases(tables: Tables, commands: DataFrame | None = None) -> ItemIdBa
     unknown item unknown: no new item can take it.
     """
     named = [] if commands is None else [(commands, "item_id")]
-    return ItemIdBases(
-        items=_max_id(
-            (tables.stock_items, "id"), (tables.item_sales, "item_id"), (tables.item_receipts, "item_id"), *named
-        ),
-        sales=_max_id((tables.item_sales, "id")),
-        receipts=_max_id((tables.item_receipts, "id")),
+    m = _max_ids(
+        {
+            "items": [(tables.stock_items, "id"), (tables.item_sales, "item_id"), (tables.item_receipts, "item_id"), *named],
+            "sales": [(tables.item_sales, "id")],
+            "receipts": [(tables.item_receipts, "id")],
+        }
     )
+    return ItemIdBases(**m)
 
 
 def _carry_key(day, rid):

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from stockbook.operators.item_ledger import _max_id
+from stockbook.operators.item_ledger import _max_ids
 from stockbook.operators.validation import parse_machine_commands, split_valid
 from stockbook.plans.fold import BatchWriter, columns, materialize, sorted_fold
 from stockbook.schema import (
@@ -108,20 +108,17 @@ def machine_id_bases(tables: Tables, commands: DataFrame | None = None) -> Machi
     machine unknown: no newly registered machine can take it.
     """
     named = [] if commands is None else [(commands, "machine_id")]
-    return MachineIdBases(
-        machines=_max_id(
-            (tables.machines, "id"),
-            (tables.machine_sales, "machine_id"),
-            (tables.rentals, "machine_id"),
-            (tables.maintenance, "machine_id"),
-            (tables.counter_readings, "machine_id"),
-            *named,
-        ),
-        sales=_max_id((tables.machine_sales, "id")),
-        rentals=_max_id((tables.rentals, "id")),
-        maintenance=_max_id((tables.maintenance, "id")),
-        readings=_max_id((tables.counter_readings, "id")),
+    history = [(getattr(tables, t), "machine_id") for t in ("machine_sales", "rentals", "maintenance", "counter_readings")]
+    m = _max_ids(
+        {
+            "machines": [(tables.machines, "id"), *history, *named],
+            "sales": [(tables.machine_sales, "id")],
+            "rentals": [(tables.rentals, "id")],
+            "maintenance": [(tables.maintenance, "id")],
+            "readings": [(tables.counter_readings, "id")],
+        }
     )
+    return MachineIdBases(**m)
 
 
 def _decide(m: dict[int, dict], c: dict, i: int, bases: MachineIdBases) -> tuple[str | None, int | None, dict]:
