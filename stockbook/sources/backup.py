@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from stockbook.plans.snapshot import MANIFEST_SCHEMA, SnapshotStore
+from stockbook.plans.snapshot import MANIFEST_SCHEMA, SnapshotStore, exists
 from stockbook.schema import BUSINESS_TABLES, Tables
 
 PLACEHOLDER = "placeholder"
@@ -21,20 +21,24 @@ def backup_all(spark: SparkSession, tables: Tables, dest: str) -> DataFrame:
 
     Empty tables are skipped; if all are empty a placeholder data set with
     one notice row is written.  Returns the manifest (table_name, row_count),
-    counted on the written copies.
+    counted on the written copies.  A run that died halfway can be repeated
+    into the same folder; a folder that already holds a complete backup (its
+    manifest exists) is refused, so no finished backup is overwritten.
     """
+    manifest_path = f"{dest.rstrip('/')}/manifest.parquet"
+    if exists(spark, manifest_path):
+        raise BackupError(f"{dest} already holds a complete backup")
     written = []
     for name, df in tables.as_dict().items():
         if df.isEmpty():
             continue
         path = f"{dest.rstrip('/')}/{name}.parquet"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("overwrite").parquet(path)
         written.append((name, spark.read.parquet(path).count()))
     if not written:
-        spark.createDataFrame([(PLACEHOLDER_NOTICE,)], "notice string").coalesce(1).write.mode("errorifexists").parquet(
+        spark.createDataFrame([(PLACEHOLDER_NOTICE,)], "notice string").coalesce(1).write.mode("overwrite").parquet(
             f"{dest.rstrip('/')}/{PLACEHOLDER}.parquet"
         )
-    manifest_path = f"{dest.rstrip('/')}/manifest.parquet"
     spark.createDataFrame(written, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(manifest_path)
     return spark.read.parquet(manifest_path)
 

@@ -101,3 +101,10 @@ def test_setup_creates_missing_and_evolves_old_tables(spark, scratch_dir):
     assert manifest == {n: (1 if n == "machines" else 0) for n in BUSINESS_TABLES}
     (m,) = store.table("v1", "machines").collect()
     assert (m.serial_number, m.maintenance_interval, m.last_maintenance_date) == (None, 90, None)
+
+
+def test_backup_refuses_a_finished_backup(spark, scratch_dir):
+    tables = load_tables(spark, data_dir("sf0.001"))
+    bk.backup_all(spark, tables, scratch_dir)
+    with pytest.raises(bk.BackupError):
+        bk.backup_all(spark, tables, scratch_dir)
