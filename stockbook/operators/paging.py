@@ -45,6 +45,18 @@ def available_machines_page(machines: DataFrame, page: int = 1, size: int = MACH
     return page_by_offset(rows, order, page, size)
 
 
+def page_by_key(df: DataFrame, last_id: int | None, n: int, key: str = "id") -> DataFrame:
+    """The ``n`` rows with the smallest ``key`` above ``last_id``, by ``key``; an exhausted cursor wraps.
+
+    ``key`` must be unique.  No cursor means the first page.  Deciding the
+    wrap takes one small job (is the page empty?).
+    """
+    page = _after(df, last_id, key).orderBy(key).limit(n)
+    if last_id is not None and page.isEmpty():
+        return page_by_key(df, None, n, key)
+    return page.orderBy(key)
+
+
 def _after(df: DataFrame, last_id: int | None, col: str = "id") -> DataFrame:
     if last_id is None:
         return df.where(F.col(col).isNotNull())
@@ -59,9 +71,7 @@ def item_catalog_after(
     An exhausted cursor wraps to the first page.  Only the receipts of the
     page's items are ranked for their latest cost.
     """
-    page_items = _after(stock_items, last_id).orderBy("id").limit(n)
-    if last_id is not None and page_items.isEmpty():
-        return item_catalog_after(stock_items, item_receipts, None, n)
+    page_items = page_by_key(stock_items, last_id, n)
     ids = page_items.select(F.col("id").alias("item_id"))
     receipts = item_receipts.join(ids, "item_id", "left_semi")
     return item_catalog(page_items, receipts).select(*CATALOG_COLUMNS).orderBy(*_catalog_order())
@@ -69,11 +79,7 @@ def item_catalog_after(
 
 def available_machines_after(machines: DataFrame, last_id: int | None = None, n: int = KEYSET_PAGE_SIZE) -> DataFrame:
     """The ``n`` in-stock machines with the smallest ids above ``last_id``; wraps when exhausted."""
-    rows = _after(machines.where(F.col("status") == IN_STOCK), last_id).select(*MACHINE_COLUMNS)
-    page = rows.orderBy("id").limit(n)
-    if last_id is not None and page.isEmpty():
-        return available_machines_after(machines, None, n)
-    return page.orderBy("id")
+    return page_by_key(machines.where(F.col("status") == IN_STOCK).select(*MACHINE_COLUMNS), last_id, n)
 
 
 def machines_with_sold_after(

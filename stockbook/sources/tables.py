@@ -43,6 +43,22 @@ def read_or_create(spark: SparkSession, root: str, table: str) -> DataFrame:
     return evolve_schema(stored, table)
 
 
+def create_missing_tables(spark: SparkSession, root: str) -> list[str]:
+    """Create every business table that is absent below ``root`` as an empty table.
+
+    Existing tables are left alone (write mode ``ignore``), so running it
+    again changes nothing.  Returns the names of the tables it created.
+    """
+    created = []
+    for table, schema in BUSINESS_TABLES.items():
+        try:
+            spark.read.parquet(table_path(root, table)).schema
+        except AnalysisException:
+            spark.createDataFrame([], schema).write.mode("ignore").parquet(table_path(root, table))
+            created.append(table)
+    return created
+
+
 def load_current(spark: SparkSession, root: str) -> Tables:
     """All eight tables at the current schema; missing ones are empty."""
     return Tables(**{t: read_or_create(spark, root, t) for t in BUSINESS_TABLES})

@@ -108,3 +108,10 @@ def test_backup_refuses_a_finished_backup(spark, scratch_dir):
     bk.backup_all(spark, tables, scratch_dir)
     with pytest.raises(bk.BackupError):
         bk.backup_all(spark, tables, scratch_dir)
+
+
+def test_create_missing_tables_is_idempotent(spark, scratch_dir):
+    assert sorted(st.create_missing_tables(spark, scratch_dir)) == sorted(BUSINESS_TABLES)
+    assert st.create_missing_tables(spark, scratch_dir) == []
+    tables = load_tables(spark, scratch_dir)
+    assert all(df.count() == 0 for df in tables.as_dict().values())
