@@ -22,7 +22,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +29,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from stockbook.operators.validation import parse_item_commands, split_valid
+from stockbook.plans.changes import LedgerChanges, apply_changes, conform
 from stockbook.plans.fold import BatchWriter, columns, materialize, sorted_fold
-from stockbook.schema import ITEM_RECEIPTS, ITEM_SALES, MONEY, STOCK_ITEMS, Tables
+from stockbook.schema import MONEY, Tables
 
 NOT_FOUND = "not_found"
 COST_REQUIRED = "cost_required"
@@ -79,6 +79,7 @@ class ItemIdBases:
 class ItemReplay:
     tables: Tables
     outcomes: DataFrame
+    changes: LedgerChanges
 
 
 def _max_ids(groups: dict[str, list[tuple[DataFrame, str]]]) -> dict[str, int]:
@@ -280,21 +281,6 @@ def _last_costs(item_receipts: DataFrame, item_ids: DataFrame) -> DataFrame:
     )
 
 
-def _detach(history: DataFrame, removed: DataFrame, key: str) -> DataFrame:
-    """Set ``key`` to NULL on rows that refer to a removed parent; no row is dropped."""
-    gone = removed.select(F.col("item_id").alias("_gone_id")).withColumn("_gone", F.lit(True))
-    cols = history.columns
-    joined = history.join(gone, history[key] == gone["_gone_id"], "left")
-    return joined.select(
-        *[
-            (F.when(F.col("_gone").isNull(), F.col(c)).otherwise(F.lit(None)).cast(history.schema[c].dataType).alias(c))
-            if c == key
-            else F.col(c)
-            for c in cols
-        ]
-    )
-
-
 def apply_item_commands(
     tables: Tables,
     commands: DataFrame,
@@ -370,15 +356,9 @@ def apply_item_commands(
         "customer_name",
         "customer_phone",
     )
-    receipts = _detach(tables.item_receipts.unionByName(new_receipts), removed, "item_id")
-    sales = _detach(tables.item_sales.unionByName(new_sales), removed, "item_id")
-    next_tables = tables.with_(
-        stock_items=_conform(items, STOCK_ITEMS),
-        item_sales=_conform(sales, ITEM_SALES),
-        item_receipts=_conform(receipts, ITEM_RECEIPTS),
+    changes = LedgerChanges(
+        state={"stock_items": conform(items, "stock_items")},
+        appended={"item_sales": conform(new_sales, "item_sales"), "item_receipts": conform(new_receipts, "item_receipts")},
+        removed_items=removed.select(F.col("item_id").alias("id")),
     )
-    return ItemReplay(next_tables, outcomes)
-
-
-def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return ItemReplay(apply_changes(tables, [changes]), outcomes, changes)

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stockbook.functions.money import line_revenue, money_sum, money_sum_or_zero, money_text
 from stockbook.functions.text import fold_accents

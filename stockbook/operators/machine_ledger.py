@@ -33,18 +33,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from stockbook.operators.item_ledger import _max_ids
 from stockbook.operators.validation import parse_machine_commands, split_valid
+from stockbook.plans.changes import LedgerChanges, apply_changes, conform
 from stockbook.plans.fold import BatchWriter, columns, materialize, sorted_fold
-from stockbook.schema import (
-    COUNTER_READINGS,
-    IN_STOCK,
-    MACHINE_SALES,
-    MACHINES,
-    MAINTENANCE,
-    MONEY,
-    RENTALS,
-    RENTED,
-    Tables,
-)
+from stockbook.schema import IN_STOCK, MACHINES, MONEY, RENTED, Tables
 
 NOT_FOUND = "not_found"
 WRONG_STATUS = "wrong_status"
@@ -99,6 +90,7 @@ class MachineIdBases:
 class MachineReplay:
     tables: Tables
     outcomes: DataFrame
+    changes: LedgerChanges
 
 
 def machine_id_bases(tables: Tables, commands: DataFrame | None = None) -> MachineIdBases:
@@ -286,28 +278,19 @@ def _command_groups(valid: DataFrame, machines: DataFrame, bases: MachineIdBases
     return by_serial.unionByName(by_id)
 
 
-def _detach(history: DataFrame, removed: DataFrame) -> DataFrame:
-    gone = removed.select(F.col("id").alias("_gone_id")).withColumn("_gone", F.lit(True))
-    joined = history.join(gone, history["machine_id"] == gone["_gone_id"], "left")
-    return joined.select(
-        *[
-            F.when(F.col("_gone").isNull(), F.col(c)).cast("bigint").alias(c) if c == "machine_id" else F.col(c)
-            for c in history.columns
-        ]
-    )
-
-
-def _close_rentals(rentals: DataFrame, returns: DataFrame) -> DataFrame:
-    """Close every open rental at the first accepted return of its machine after it opened.
+def _rental_closings(rentals: DataFrame, returns: DataFrame) -> DataFrame:
+    """Return fields for every open rental closed by an accepted return of its machine.
 
-    ``rentals`` carries ``_open_seq`` (-1 for stored rows).  Only open rentals
-    of returned machines are windowed; all other rows pass through.
+    A rental opened at seq ``_open_seq`` (-1 for stored rows) is closed by
+    the first accepted return of its machine with a higher seq.  Only open
+    rentals of returned machines are windowed.
     """
     returned = returns.select("machine_id").distinct().withColumn("_returned", F.lit(True))
-    flagged = rentals.join(returned, "machine_id", "left")
-    open_ = F.col("return_date").isNull() & F.col("_returned").isNotNull()
-    keep = flagged.where(~open_ | open_.isNull()).drop("_returned")
-    candidates = flagged.where(open_).drop("_returned")
+    candidates = (
+        rentals.where(F.col("return_date").isNull())
+        .join(returned, "machine_id", "inner")
+        .select("id", "machine_id", "_open_seq")
+    )
     events = candidates.withColumn("_kind", F.lit(0)).withColumn("_seq", F.col("_open_seq")).unionByName(
         returns.select(
             "machine_id",
@@ -323,21 +306,14 @@ def _close_rentals(rentals: DataFrame, returns: DataFrame) -> DataFrame:
         allowMissingColumns=True,
     )
     w = Window.partitionBy("machine_id").orderBy("_seq", "_kind").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    nxt = F.first("_ret", ignorenulls=True).over(w)
-    closed = (
-        events.withColumn("_next", nxt)
-        .where(F.col("_kind") == 0)
-        .withColumn("return_date", F.col("_next.d"))
-        .withColumn("return_counter", F.col("_next.c"))
-        .withColumn("return_customer_name", F.col("_next.n"))
-        .withColumn("return_customer_phone", F.col("_next.p"))
-        .select(*keep.columns)
+    nxt = events.withColumn("_next", F.first("_ret", ignorenulls=True).over(w))
+    return nxt.where((F.col("_kind") == 0) & F.col("_next").isNotNull()).select(
+        "id",
+        F.col("_next.d").alias("return_date"),
+        F.col("_next.c").alias("return_counter"),
+        F.col("_next.n").alias("return_customer_name"),
+        F.col("_next.p").alias("return_customer_phone"),
     )
-    return keep.unionByName(closed)
-
-
-def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def apply_machine_commands(
@@ -412,9 +388,6 @@ def apply_machine_commands(
     returns = acc.where(F.col("op") == "return").select(
         F.col("entity_id").alias("machine_id"), "seq", "return_d", "counter_v", "customer_name", "customer_phone"
     )
-    rentals = _close_rentals(
-        tables.rentals.withColumn("_open_seq", F.lit(-1).cast("bigint")).unionByName(new_rentals), returns
-    ).drop("_open_seq")
     new_service = acc.where(F.col("op") == "maintain").select(
         (F.col("seq") + F.lit(bases.maintenance)).alias("id"),
         F.col("entity_id").alias("machine_id"),
@@ -428,13 +401,18 @@ def apply_machine_commands(
         F.col("counter_v").alias("counter_value"),
         F.when(F.col("op") == "return", F.col("return_d")).otherwise(F.col("cmd_date")).alias("record_date"),
     )
-    next_tables = tables.with_(
-        machines=_conform(machines, MACHINES),
-        machine_sales=_conform(_detach(tables.machine_sales.unionByName(new_sales), removed), MACHINE_SALES),
-        rentals=_conform(_detach(rentals, removed), RENTALS),
-        maintenance=_conform(_detach(tables.maintenance.unionByName(new_service), removed), MAINTENANCE),
-        counter_readings=_conform(
-            _detach(tables.counter_readings.unionByName(new_readings), removed), COUNTER_READINGS
-        ),
+    closings = _rental_closings(
+        tables.rentals.withColumn("_open_seq", F.lit(-1).cast("bigint")).unionByName(new_rentals), returns
+    )
+    changes = LedgerChanges(
+        state={"machines": conform(machines, "machines")},
+        appended={
+            "machine_sales": conform(new_sales, "machine_sales"),
+            "rentals": conform(new_rentals, "rentals"),
+            "maintenance": conform(new_service, "maintenance"),
+            "counter_readings": conform(new_readings, "counter_readings"),
+        },
+        removed_machines=removed,
+        closings=closings,
     )
-    return MachineReplay(next_tables, outcomes)
+    return MachineReplay(apply_changes(tables, [changes]), outcomes, changes)

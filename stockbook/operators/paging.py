@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockbook.operators.item_reports import CATALOG_COLUMNS, item_catalog
-from stockbook.operators.machine_reports import MACHINE_COLUMNS, _sold_rows, available_machines
+from stockbook.operators.machine_reports import MACHINE_COLUMNS, _sold_rows
 from stockbook.schema import IN_STOCK, SOLD
 
 ITEM_PAGE_SIZE = 10

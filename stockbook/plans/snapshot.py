@@ -80,6 +80,19 @@ class SnapshotStore:
     def tables(self, name: str) -> Tables:
         return Tables(**{t: self.table(name, t) for t in BUSINESS_TABLES})
 
+    def complete_names(self) -> list[str]:
+        """Names of all complete snapshots, oldest first."""
+        try:
+            found = self.spark.read.parquet(f"{self.root}/*/{MANIFEST}.parquet").select(F.input_file_name().alias("f"))
+        except AnalysisException:
+            return []
+        names = found.select(F.regexp_extract("f", r"/([^/]+)/" + MANIFEST + r"\.parquet/", 1).alias("n")).distinct()
+        return sorted(r.n for r in names.collect() if r.n)
+
+    def read_all(self, names: list[str], table: str, schema: T.StructType) -> DataFrame:
+        """One data set of every named snapshot, read together."""
+        return self.spark.read.schema(schema).parquet(*[self.path(n, table) for n in names])
+
     def latest(self) -> str | None:
         """Name of the newest complete snapshot, or None."""
         try:

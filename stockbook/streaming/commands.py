@@ -10,12 +10,18 @@ micro-batch runs in ``foreachBatch``:
 3. The rest is replayed on the tables of the newest snapshot (the stored
    tables for the first batch) with the id bases fixed by the first batch, so
    ids equal those of a single batch replay.
-4. The touched tables, the outcomes, a meta row (last seq, id bases) and,
-   optionally, a refreshed report are published as one snapshot named by the
-   batch id, manifest last.
-
-Progress of the source is kept in the Structured Streaming checkpoint, the
-ledger state in the snapshots; a restarted query resumes where it stopped.
+4. The batch's changes are published as one snapshot named by the batch id,
+   manifest last: the state table (items or machines) whole, only the new
+   rows of each history table, the removed parent ids and rental closings,
+   the outcomes, a meta row (last seq, id bases) and optionally a refreshed
+   report.  History is never rewritten, so a micro-batch costs in proportion
+   to its commands, not to the history.
+
+Current tables are the stored tables plus the changes of every complete
+snapshot (``apply_changes``), each kind of change read in one pass over all
+snapshots.  Progress of the source is kept in the Structured Streaming
+checkpoint, the ledger state in the snapshots; a restarted query resumes
+where it stopped.
 """
 
 from __future__ import annotations
@@ -25,14 +31,16 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stockbook.operators import item_ledger as il
 from stockbook.operators import machine_ledger as ml
 from stockbook.operators.item_reports import profit_by_item_type
 from stockbook.operators.validation import distinct_commands
+from stockbook.plans.changes import CLOSING_COLUMNS, LedgerChanges, apply_changes
 from stockbook.plans.snapshot import SnapshotStore, batch_name, exists
-from stockbook.schema import COMMAND_TABLES, Tables, load_tables
+from stockbook.schema import BUSINESS_TABLES, COMMAND_TABLES, Tables, load_tables
 
 OUT_OF_ORDER = "out_of_order"
 OUTCOMES = "outcomes"
@@ -42,22 +50,49 @@ REPORT = "report"
 @dataclass(frozen=True)
 class FeedKind:
     feed: str
-    tables: tuple[str, ...]
+    state: str
+    history: tuple[str, ...]
+    removed: str
     apply: Callable
     bases_of: Callable
     bases_type: type
 
+    @property
+    def tables(self) -> tuple[str, ...]:
+        return (self.state, *self.history)
+
 
 ITEM_FEED = FeedKind(
-    "item_commands", ("stock_items", "item_sales", "item_receipts"), il.apply_item_commands, il.item_id_bases, il.ItemIdBases
+    "item_commands",
+    "stock_items",
+    ("item_sales", "item_receipts"),
+    "removed_items",
+    il.apply_item_commands,
+    il.item_id_bases,
+    il.ItemIdBases,
 )
 MACHINE_FEED = FeedKind(
     "machine_commands",
-    ("machines", "machine_sales", "rentals", "maintenance", "counter_readings"),
+    "machines",
+    ("machine_sales", "rentals", "maintenance", "counter_readings"),
+    "removed_machines",
     ml.apply_machine_commands,
     ml.machine_id_bases,
     ml.MachineIdBases,
 )
+APPENDED = "__appended"
+CLOSINGS = "closings"
+ID_SCHEMA = T.StructType([T.StructField("id", T.LongType())])
+CLOSING_SCHEMA = T.StructType([f for f in BUSINESS_TABLES["rentals"].fields if f.name in CLOSING_COLUMNS])
+OUTCOME_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("op", T.StringType()),
+        T.StructField("accepted", T.BooleanType()),
+        T.StructField("reject_reason", T.StringType()),
+        T.StructField("entity_id", T.LongType()),
+    ]
+)
 
 
 class CommandFeedApplier:
@@ -71,12 +106,19 @@ class CommandFeedApplier:
         self.report = report
 
     def current(self) -> tuple[Tables, dict]:
+        """Stored tables plus the changes of every complete snapshot, and the newest meta row."""
         tables = load_tables(self.spark, self.table_root)
-        last = self.store.latest()
-        if last is None:
+        names = self.store.complete_names()
+        if not names:
             return tables, {}
-        snap = {t: self.store.table(last, t) for t in self.kind.tables}
-        return tables.with_(**snap), self.store.meta(last)
+        k = self.kind
+        changes = LedgerChanges(
+            state={k.state: self.store.table(names[-1], k.state)},
+            appended={t: self.store.read_all(names, t + APPENDED, BUSINESS_TABLES[t]) for t in k.history},
+            **{k.removed: self.store.read_all(names, k.removed, ID_SCHEMA)},
+            closings=self.store.read_all(names, CLOSINGS, CLOSING_SCHEMA) if k is MACHINE_FEED else None,
+        )
+        return apply_changes(tables, [changes]), self.store.meta(names[-1])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         name = batch_name(batch_id)
@@ -98,7 +140,7 @@ class CommandFeedApplier:
         result = self.kind.apply(tables, fresh, bases)
         outcomes = result.outcomes.select(*il.OUTCOME_COLUMNS)
         if late is not None and not late.isEmpty():
-            applied = self.spark.read.parquet(f"{self.store.root}/*/{OUTCOMES}.parquet").select("seq")
+            applied = self.store.read_all(self.store.complete_names(), OUTCOMES, OUTCOME_SCHEMA).select("seq")
             rejected = late.join(applied, "seq", "left_anti").select(
                 "seq",
                 "op",
@@ -107,7 +149,12 @@ class CommandFeedApplier:
                 F.lit(None).cast("bigint").alias("entity_id"),
             )
             outcomes = outcomes.unionByName(rejected)
-        data = {t: getattr(result.tables, t) for t in self.kind.tables}
+        ch = result.changes
+        data = {self.kind.state: ch.state[self.kind.state]}
+        data.update({t + APPENDED: ch.appended[t] for t in self.kind.history})
+        data[self.kind.removed] = getattr(ch, self.kind.removed)
+        if ch.closings is not None:
+            data[CLOSINGS] = ch.closings
         data[OUTCOMES] = outcomes
         if self.report:
             nt = result.tables
@@ -155,8 +202,9 @@ def start_command_stream(
 
 
 def stream_outcomes(spark: SparkSession, work_root: str) -> DataFrame:
-    """All outcome rows written by the stream so far."""
-    return spark.read.parquet(f"{work_root.rstrip('/')}/snapshots/*/{OUTCOMES}.parquet")
+    """All outcome rows of the batches the stream has applied so far."""
+    store = SnapshotStore(spark, f"{work_root.rstrip('/')}/snapshots")
+    return store.read_all(store.complete_names(), OUTCOMES, OUTCOME_SCHEMA)
 
 
 def stream_state(spark: SparkSession, kind: FeedKind, table_root: str, work_root: str) -> Tables:
