@@ -305,8 +305,14 @@ def _rental_closings(rentals: DataFrame, returns: DataFrame) -> DataFrame:
         ),
         allowMissingColumns=True,
     )
-    w = Window.partitionBy("machine_id").orderBy("_seq", "_kind").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    nxt = events.withColumn("_next", F.first("_ret", ignorenulls=True).over(w))
+    # Newest first with a running frame: the last return seen so far is the first one after the
+    # rental.  A running frame is evaluated incrementally, unlike a frame that ends at the last row.
+    w = (
+        Window.partitionBy("machine_id")
+        .orderBy(F.col("_seq").desc(), F.col("_kind").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    nxt = events.withColumn("_next", F.last("_ret", ignorenulls=True).over(w))
     return nxt.where((F.col("_kind") == 0) & F.col("_next").isNotNull()).select(
         "id",
         F.col("_next.d").alias("return_date"),
