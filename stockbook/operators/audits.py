@@ -115,9 +115,14 @@ def duplicate_item_keys(stock_items: DataFrame) -> DataFrame:
     keyed = stock_items.where(F.col("item_type").isNotNull() & F.col("supplier").isNotNull()).select(
         "id", fold_spacing(F.col("item_type")).alias("_ft"), fold_spacing(F.col("supplier")).alias("_fs")
     )
-    w = Window.partitionBy("_ft", "_fs")
-    grouped = keyed.select("id", F.min("id").over(w).alias("canonical_id"), F.count("*").over(w).alias("group_size"))
-    return grouped.where(F.col("group_size") > 1).select("id", "canonical_id", F.col("group_size").cast("bigint"))
+    # Group sizes come from an aggregate (combined map-side), not from a window over a whole
+    # group, so a key shared by very many items does not land in one task's buffer.
+    groups = (
+        keyed.groupBy("_ft", "_fs")
+        .agg(F.min("id").alias("canonical_id"), F.count("*").alias("group_size"))
+        .where(F.col("group_size") > 1)
+    )
+    return keyed.join(groups, ["_ft", "_fs"]).select("id", "canonical_id", F.col("group_size").cast("bigint"))
 
 
 def previous_readings(counter_readings: DataFrame) -> DataFrame:
@@ -159,11 +164,19 @@ def duplicate_sales(item_sales: DataFrame) -> DataFrame:
     ``original_id`` and the number of rows sharing the content.
     """
     content = ["item_id", "quantity", "sale_date", "unit_price", "customer_name", "customer_phone"]
-    w = Window.partitionBy(*content)
-    marked = item_sales.select(
-        "id", F.min("id").over(w).alias("original_id"), F.count("*").over(w).alias("copies")
+    # Only repeated contents survive the aggregate; the join back is then small on one side.
+    groups = (
+        item_sales.groupBy(*content)
+        .agg(F.min("id").alias("original_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+        .select(*[F.col(c).alias(f"_g_{c}") for c in content], "original_id", "copies")
     )
-    return marked.where(F.col("id") != F.col("original_id")).select("id", "original_id", F.col("copies").cast("bigint"))
+    same = None
+    for c in content:
+        cond = item_sales[c].eqNullSafe(groups[f"_g_{c}"])
+        same = cond if same is None else same & cond
+    joined = item_sales.select("id", *content).join(groups, same)
+    return joined.where(F.col("id") != F.col("original_id")).select("id", "original_id", F.col("copies").cast("bigint"))
 
 
 STOCK_RECONCILIATION_SQL = """

@@ -24,6 +24,9 @@ REPORTS = [
     jobs.resolve_item_keys,
     jobs.customer_sales_summary,
     jobs.monthly_page_volume,
+    jobs.duplicate_sales,
+    jobs.rental_status_audit,
+    jobs.carry_forward_cost,
 ]
 
 
