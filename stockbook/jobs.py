@@ -401,3 +401,11 @@ def customer_sales_summary(spark: SparkSession, root: str) -> DataFrame:
 def monthly_page_volume(spark: SparkSession, root: str) -> DataFrame:
     (readings,) = _t(spark, root, "counter_readings")
     return mr.monthly_page_volume(readings)
+
+
+# Period of the utilization job: the last full year of stored history.
+UTILIZATION_PERIOD = (dt.date(2025, 1, 1), dt.date(2025, 12, 31))
+
+
+def machine_utilization(spark: SparkSession, root: str) -> DataFrame:
+    return mr.machine_utilization(*_t(spark, root, "machines", "rentals"), *UTILIZATION_PERIOD)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockbook.functions.money import contract_value, margin, money_sum, money_sum_or_zero, money_text
@@ -244,6 +244,46 @@ def monthly_page_volume(counter_readings: DataFrame) -> DataFrame:
     )
 
 
+def machine_utilization(
+    machines: DataFrame, rentals: DataFrame, start: dt.date | str, end: dt.date | str
+) -> DataFrame:
+    """Share of the days from ``start`` to ``end`` (inclusive) each machine spent rented.
+
+    A rental covers its start date through its return date, or through the
+    period's end while it is still open; overlapping rentals of a machine count
+    each day once.  Intervals are clipped to the period and cut at month
+    boundaries, so the merging of overlaps runs per machine and month and a
+    much-rented machine is spread over many tasks; the running maximum of
+    earlier ends is an incremental frame.  Columns: machine_id, rented_days,
+    period_days, utilization (rented_days / period_days).
+    """
+    s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
+    clipped = rentals.where(F.col("machine_id").isNotNull() & F.col("start_date").isNotNull()).select(
+        "machine_id",
+        F.greatest(F.col("start_date"), s).alias("a"),
+        F.least(F.coalesce(F.col("return_date"), e), e).alias("b"),
+    )
+    clipped = clipped.where(F.col("a") <= F.col("b"))
+    month = F.explode(F.sequence(F.trunc("a", "month"), F.trunc("b", "month"), F.expr("INTERVAL 1 MONTH")))
+    pieces = clipped.select("machine_id", "a", "b", month.alias("m")).select(
+        "machine_id", "m", F.greatest("a", "m").alias("a"), F.least("b", F.last_day("m")).alias("b")
+    )
+    earlier = Window.partitionBy("machine_id", "m").orderBy("a", "b").rowsBetween(Window.unboundedPreceding, -1)
+    prev_end = F.max("b").over(earlier)
+    first_new = F.when(prev_end.isNull(), F.col("a")).otherwise(F.greatest(F.col("a"), F.date_add(prev_end, 1)))
+    new_days = F.greatest(F.lit(0), F.datediff(F.col("b"), first_new) + 1)
+    covered = pieces.select("machine_id", new_days.alias("d")).groupBy("machine_id").agg(F.sum("d").alias("days"))
+    period_days = F.datediff(e, s) + 1
+    out = machines.select(F.col("id").alias("machine_id")).join(covered, "machine_id", "left")
+    days = F.coalesce(F.col("days"), F.lit(0)).cast("bigint")
+    return out.select(
+        "machine_id",
+        days.alias("rented_days"),
+        period_days.alias("period_days"),
+        (days / period_days).alias("utilization"),
+    )
+
+
 # Reference SQL (DuckDB dialect, tables as views under their own names).
 
 AVAILABLE_MACHINES_SQL = """
@@ -354,3 +394,16 @@ SELECT machine_id, CAST(date_trunc('month', record_date) AS DATE) AS month,
 FROM o WHERE record_date IS NOT NULL
 GROUP BY 1, 2
 """
+
+MACHINE_UTILIZATION_SQL = """
+WITH r AS (
+  SELECT machine_id, greatest(start_date, DATE '2025-01-01') AS a,
+         least(COALESCE(return_date, DATE '2025-12-31'), DATE '2025-12-31') AS b
+  FROM rentals WHERE machine_id IS NOT NULL AND start_date IS NOT NULL
+), days AS (
+  SELECT DISTINCT machine_id, d FROM r, generate_series(a, b, INTERVAL 1 DAY) AS g(d) WHERE a <= b
+), c AS (SELECT machine_id, COUNT(*) AS n FROM days GROUP BY machine_id)
+SELECT m.id AS machine_id, CAST(COALESCE(c.n, 0) AS BIGINT) AS rented_days, 365 AS period_days,
+       COALESCE(c.n, 0) / 365.0 AS utilization
+FROM machines m LEFT JOIN c ON m.id = c.machine_id
+"""

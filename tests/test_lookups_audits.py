@@ -23,6 +23,7 @@ CASES = [
     (jobs.duplicate_sales, au.DUPLICATE_SALES_SQL),
     (jobs.customer_sales_summary, ir.CUSTOMER_SALES_SUMMARY_SQL),
     (jobs.monthly_page_volume, mr.MONTHLY_PAGE_VOLUME_SQL),
+    (jobs.machine_utilization, mr.MACHINE_UTILIZATION_SQL),
 ]
 
 
