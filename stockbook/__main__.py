@@ -1,6 +1,6 @@
 """Run one job over a table folder and write its result as Parquet.
 
-    spark-submit -m stockbook profit_by_item_type hdfs:///ledger hdfs:///reports/profit
+    spark-submit --py-files stockbook.zip stockbook/__main__.py profit_by_item_type hdfs:///ledger out/
     python -m stockbook --list
 
 The session comes from the environment (spark-submit settings or a local
