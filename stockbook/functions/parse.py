@@ -50,10 +50,10 @@ def amount_negative(c: Column) -> Column:
 def amount_value(c: Column) -> Column:
     """The amount rounded half away from zero to cents as DECIMAL(15,2).
 
-    NULL when the value is beyond DECIMAL(15,2).
+    NULL when the value is beyond DECIMAL(15,2).  The text is cast straight
+    to cents, so it is rounded once.
     """
-    exact = F.trim(c).try_cast("decimal(38,18)")
-    return exact.try_cast(MONEY)
+    return F.trim(c).try_cast(MONEY)
 
 
 def date_form(c: Column) -> Column:
