@@ -1,9 +1,9 @@
 """Parsing of typed-in command fields, exactly as the clerk's input checks do.
 
-Each parser returns a pair of columns: whether the text has the right form,
-and the parsed value (NULL when the form is wrong or the value does not fit).
-The checks are plain regular expressions and casts, so they run inside
-whole-stage code generation.
+Each rule is a Spark SQL snippet over a column name, so a whole chain of
+checks is handed to Spark as one expression and runs inside whole-stage code
+generation.  The ``*_sql`` functions return snippets; the others return the
+same rule as a Column.
 """
 
 from __future__ import annotations
@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockbook.schema import MONEY
-
 # Integer: optional sign and ASCII digits, white space allowed around.
 INT_FORM = r"^\s*[+-]?[0-9]+\s*$"
 # Amount: optional sign, digits with an optional point and fraction (or a
@@ -24,42 +22,78 @@ DATE_FORM = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 NEGATIVE_AMOUNT = r"^\s*-[0-9.]*[1-9]"
 
 
-def missing(c: Column) -> Column:
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def missing_sql(name: str, text: bool = True) -> str:
     """NULL or empty text is missing; white space alone is present."""
-    return c.isNull() | (c == "")
+    c = _q(name)
+    return f"({c} IS NULL OR {c} = '')" if text else f"({c} IS NULL)"
 
 
-def int_form(c: Column) -> Column:
-    return c.rlike(INT_FORM)
+def int_form_sql(name: str) -> str:
+    return f"({_q(name)} RLIKE r'{INT_FORM}')"
 
 
-def int_value(c: Column) -> Column:
+def int_value_sql(name: str) -> str:
     """The integer, or NULL when it does not fit in INT."""
-    return F.trim(c).try_cast("int")
+    return f"try_cast(trim({_q(name)}) AS INT)"
 
 
-def amount_form(c: Column) -> Column:
-    return c.rlike(AMOUNT_FORM)
+def amount_form_sql(name: str) -> str:
+    return f"({_q(name)} RLIKE r'{AMOUNT_FORM}')"
 
 
-def amount_negative(c: Column) -> Column:
+def amount_negative_sql(name: str) -> str:
     """True when the typed amount is below zero before any rounding."""
-    return c.rlike(NEGATIVE_AMOUNT)
+    return f"({_q(name)} RLIKE r'{NEGATIVE_AMOUNT}')"
 
 
-def amount_value(c: Column) -> Column:
-    """The amount rounded half away from zero to cents as DECIMAL(15,2).
+def amount_value_sql(name: str) -> str:
+    """The amount rounded half away from zero to cents, NULL beyond DECIMAL(15,2).
 
-    NULL when the value is beyond DECIMAL(15,2).  The text is cast straight
-    to cents, so it is rounded once.
+    The text is cast straight to cents, so it is rounded once.
     """
-    return F.trim(c).try_cast(MONEY)
+    return f"try_cast(trim({_q(name)}) AS DECIMAL(15,2))"
 
 
-def date_form(c: Column) -> Column:
-    return c.rlike(DATE_FORM)
+def date_form_sql(name: str) -> str:
+    return f"({_q(name)} RLIKE r'{DATE_FORM}')"
 
 
-def date_value(c: Column) -> Column:
+def date_value_sql(name: str) -> str:
     """The calendar date, or NULL when it does not exist (for example 2026-2-30)."""
-    return F.try_to_date(c, "yyyy-M-d")
+    return f"try_to_date({_q(name)}, 'yyyy-M-d')"
+
+
+def missing(name: str) -> Column:
+    return F.expr(missing_sql(name))
+
+
+def int_form(name: str) -> Column:
+    return F.expr(int_form_sql(name))
+
+
+def int_value(name: str) -> Column:
+    return F.expr(int_value_sql(name))
+
+
+def amount_form(name: str) -> Column:
+    return F.expr(amount_form_sql(name))
+
+
+def amount_negative(name: str) -> Column:
+    return F.expr(amount_negative_sql(name))
+
+
+def amount_value(name: str) -> Column:
+    return F.expr(amount_value_sql(name))
+
+
+def date_form(name: str) -> Column:
+    return F.expr(date_form_sql(name))
+
+
+def date_value(name: str) -> Column:
+    return F.expr(date_value_sql(name))

@@ -2,8 +2,9 @@
 
 Every command gets ``reject_reason`` NULL (valid) or the first failure:
 ``missing_field``, ``bad_format`` or ``out_of_range``.  The rules for each op
-are data (``ITEM_RULES``, ``MACHINE_RULES``) turned into one ordered ``when``
-chain, so the whole check is a single projection in generated code.  Parsed
+are data (``ITEM_RULES``, ``MACHINE_RULES``) turned into one ordered ``CASE``
+expression handed to Spark as SQL text, so the whole check is a single
+projection in generated code and costs one call to build.  Parsed
 values are kept only for valid commands and for the fields their op uses.
 """
 
@@ -69,55 +70,38 @@ MACHINE_RULES: dict[str, OpRule] = {
 }
 
 
-def _any(conds: list[Column]) -> Column:
-    out = F.lit(False)
-    for c in conds:
-        out = out | c
-    return out
+def _any(conds: list[str]) -> str:
+    return "(" + " OR ".join(conds) + ")" if conds else "false"
 
 
-def _present(c: Column) -> Column:
-    return ~P.missing(c)
-
-
-def _failure(rule: OpRule, string_fields: set[str]) -> Column:
-    """The first failing check of one op, or NULL when all pass."""
-
-    def miss(name: str) -> Column:
-        c = F.col(name)
-        return P.missing(c) if name in string_fields else c.isNull()
-
-    missing = _any([miss(f) for f in rule.required])
+def _failure(rule: OpRule, string_fields: set[str]) -> str:
+    """SQL for the first failing check of one op, or NULL when all pass."""
+    missing = _any([P.missing_sql(f, text=f in string_fields) for f in rule.required])
+    present = {f: f"NOT {P.missing_sql(f)}" for f in rule.optional_amounts}
     bad = _any(
-        [~P.int_form(F.col(f)) for f in rule.ints]
-        + [~P.amount_form(F.col(f)) for f in rule.amounts]
-        + [_present(F.col(f)) & ~P.amount_form(F.col(f)) for f in rule.optional_amounts]
-        + [~P.date_form(F.col(f)) | P.date_value(F.col(f)).isNull() for f in rule.dates]
+        [f"NOT {P.int_form_sql(f)}" for f in rule.ints]
+        + [f"NOT {P.amount_form_sql(f)}" for f in rule.amounts]
+        + [f"({present[f]} AND NOT {P.amount_form_sql(f)})" for f in rule.optional_amounts]
+        + [f"(NOT {P.date_form_sql(f)} OR {P.date_value_sql(f)} IS NULL)" for f in rule.dates]
     )
     ranges = []
     for f, low in rule.ints.items():
-        v = P.int_value(F.col(f))
-        ranges.append(v.isNull() if low is None else (v.isNull() | (v < low)))
+        v = P.int_value_sql(f)
+        ranges.append(f"({v} IS NULL)" if low is None else f"({v} IS NULL OR {v} < {low})")
     for f in rule.amounts:
-        ranges.append(P.amount_negative(F.col(f)) | P.amount_value(F.col(f)).isNull())
+        ranges.append(f"({P.amount_negative_sql(f)} OR {P.amount_value_sql(f)} IS NULL)")
     for f in rule.optional_amounts:
-        c = F.col(f)
-        ranges.append(_present(c) & (P.amount_negative(c) | P.amount_value(c).isNull()))
-    out_of_range = _any(ranges)
+        ranges.append(f"({present[f]} AND ({P.amount_negative_sql(f)} OR {P.amount_value_sql(f)} IS NULL))")
     return (
-        F.when(missing, F.lit(MISSING_FIELD))
-        .when(bad, F.lit(BAD_FORMAT))
-        .when(out_of_range, F.lit(OUT_OF_RANGE))
-        .otherwise(F.lit(None).cast("string"))
+        f"CASE WHEN {missing} THEN '{MISSING_FIELD}' WHEN {bad} THEN '{BAD_FORMAT}' "
+        f"WHEN {_any(ranges)} THEN '{OUT_OF_RANGE}' ELSE CAST(NULL AS STRING) END"
     )
 
 
 def _reason(rules: dict[str, OpRule], string_fields: set[str]) -> Column:
-    chain = None
-    for op, rule in rules.items():
-        cond = F.col("op") == op
-        chain = F.when(cond, _failure(rule, string_fields)) if chain is None else chain.when(cond, _failure(rule, string_fields))
-    return chain.otherwise(F.lit(BAD_FORMAT))
+    """One expression: the op's first failing check; unknown ops are bad_format."""
+    branches = " ".join(f"WHEN op = '{op}' THEN {_failure(rule, string_fields)}" for op, rule in rules.items())
+    return F.expr(f"CASE {branches} ELSE '{BAD_FORMAT}' END")
 
 
 def _parsed(rules: dict[str, OpRule], name: str, kind: str) -> Column:
@@ -129,10 +113,11 @@ def _parsed(rules: dict[str, OpRule], name: str, kind: str) -> Column:
         or (kind == "amount" and (name in r.amounts or name in r.optional_amounts))
         or (kind == "date" and name in r.dates)
     ]
-    value = {"int": P.int_value, "amount": P.amount_value, "date": P.date_value}[kind](F.col(name))
+    value = {"int": P.int_value_sql, "amount": P.amount_value_sql, "date": P.date_value_sql}[kind](name)
     if kind == "amount":
-        value = F.when(_present(F.col(name)), value)
-    return F.when(F.col("reject_reason").isNull() & F.col("op").isin(*users), value)
+        value = f"CASE WHEN NOT {P.missing_sql(name)} THEN {value} END"
+    ops = ", ".join(f"'{op}'" for op in users)
+    return F.expr(f"CASE WHEN reject_reason IS NULL AND op IN ({ops}) THEN {value} END")
 
 
 def distinct_commands(commands: DataFrame) -> DataFrame:
@@ -151,8 +136,8 @@ def parse_item_commands(commands: DataFrame) -> DataFrame:
     """
     strings = {"item_type", "supplier", "quantity", "amount", "customer_name", "customer_phone"}
     checked = distinct_commands(commands).withColumn("reject_reason", _reason(ITEM_RULES, strings))
-    return checked.withColumn("qty", _parsed(ITEM_RULES, "quantity", "int")).withColumn(
-        "price", _parsed(ITEM_RULES, "amount", "amount")
+    return checked.select(
+        "*", _parsed(ITEM_RULES, "quantity", "int").alias("qty"), _parsed(ITEM_RULES, "amount", "amount").alias("price")
     )
 
 
@@ -177,13 +162,14 @@ def parse_machine_commands(commands: DataFrame) -> DataFrame:
         "customer_phone",
     }
     checked = distinct_commands(commands).withColumn("reject_reason", _reason(MACHINE_RULES, strings))
-    return (
-        checked.withColumn("counter_v", _parsed(MACHINE_RULES, "counter", "int"))
-        .withColumn("qty", _parsed(MACHINE_RULES, "quantity", "int"))
-        .withColumn("price", _parsed(MACHINE_RULES, "amount", "amount"))
-        .withColumn("start_d", _parsed(MACHINE_RULES, "start_date", "date"))
-        .withColumn("end_d", _parsed(MACHINE_RULES, "end_date", "date"))
-        .withColumn("return_d", _parsed(MACHINE_RULES, "return_date", "date"))
+    return checked.select(
+        "*",
+        _parsed(MACHINE_RULES, "counter", "int").alias("counter_v"),
+        _parsed(MACHINE_RULES, "quantity", "int").alias("qty"),
+        _parsed(MACHINE_RULES, "amount", "amount").alias("price"),
+        _parsed(MACHINE_RULES, "start_date", "date").alias("start_d"),
+        _parsed(MACHINE_RULES, "end_date", "date").alias("end_d"),
+        _parsed(MACHINE_RULES, "return_date", "date").alias("return_d"),
     )
 
 

@@ -73,20 +73,28 @@ def _union(frames: list[DataFrame]) -> DataFrame | None:
 
 
 def apply_changes(tables: Tables, changes: list[LedgerChanges]) -> Tables:
-    """Tables after a sequence of replays: the last state, all appended rows, all detaches and closings."""
+    """Tables after a sequence of replays: the last state, all appended rows, all detaches and closings.
+
+    Only tables that change are rebuilt; the others pass through as they are.
+    """
     out = tables.as_dict()
+    changed: set[str] = set()
     for ch in changes:
         out.update(ch.state)
+        changed.update(ch.state)
     for table in list(ITEM_HISTORY) + list(MACHINE_HISTORY):
         extra = _union([ch.appended.get(table) for ch in changes])
         if extra is not None:
-            out[table] = out[table].unionByName(conform(extra, table))
+            out[table] = out[table].unionByName(extra)
+            changed.add(table)
     closings = _union([ch.closings for ch in changes])
     if closings is not None:
         out["rentals"] = close_rentals(out["rentals"], closings)
+        changed.add("rentals")
     for history, removed in ((ITEM_HISTORY, "removed_items"), (MACHINE_HISTORY, "removed_machines")):
         gone = _union([getattr(ch, removed) for ch in changes])
         if gone is not None:
             for table, key in history.items():
                 out[table] = detach(out[table], gone, key)
-    return Tables(**{t: conform(df, t) for t, df in out.items()})
+                changed.add(table)
+    return Tables(**{t: conform(df, t) if t in changed else df for t, df in out.items()})

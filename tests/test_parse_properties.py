@@ -5,7 +5,6 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from stockbook.functions import parse as P
 
@@ -43,11 +42,11 @@ def test_parsers_follow_the_rules(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     rows = df.select(
         "s",
-        P.int_form(F.col("s")).alias("i_ok"),
-        P.int_value(F.col("s")).alias("i"),
-        P.amount_form(F.col("s")).alias("a_ok"),
-        P.amount_negative(F.col("s")).alias("a_neg"),
-        P.amount_value(F.col("s")).alias("a"),
+        P.int_form("s").alias("i_ok"),
+        P.int_value("s").alias("i"),
+        P.amount_form("s").alias("a_ok"),
+        P.amount_negative("s").alias("a_neg"),
+        P.amount_value("s").alias("a"),
     ).collect()
     for r in rows:
         ik, iv = int_rule(r.s)
