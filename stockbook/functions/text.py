@@ -12,7 +12,6 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
@@ -56,7 +55,3 @@ def fold_accents(c: Column) -> Column:
 def fold_spacing(c: Column) -> Column:
     """Spelling-noise-insensitive key (case and spacing) of a text column."""
     return _fold_spacing_udf(c)
-
-
-def blank_to_null(c: Column) -> Column:
-    return F.when(c == "", F.lit(None)).otherwise(c)

@@ -212,7 +212,3 @@ class Tables:
 def load_tables(spark: SparkSession, root: str) -> Tables:
     """Load the eight business tables stored as ``<root>/<name>.parquet``."""
     return Tables(**{n: read_table(spark, root, n) for n in BUSINESS_TABLES})
-
-
-def load_commands(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, root, name)
