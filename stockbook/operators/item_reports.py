@@ -136,13 +136,43 @@ def _sales_by_item(item_sales: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_item(item_sales: DataFrame) -> DataFrame:
+    """Item-grain sums of sales (``_qty``, ``_rev``, ``_costed_qty``); sums of them stay exact."""
+    return _sales_by_item(item_sales)
+
+
+def merge_sales_by_item(parts: list[DataFrame], removed_ids: DataFrame | None = None) -> DataFrame:
+    """Add item-grain sums; items in ``removed_ids`` (column ``id``) move to the NULL item."""
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    if removed_ids is not None:
+        gone = removed_ids.select(F.col("id").alias("_gone")).distinct()
+        merged = merged.join(gone, merged["item_id"] == gone["_gone"], "left").select(
+            F.when(F.col("_gone").isNull(), F.col("item_id")).alias("item_id"), "_qty", "_rev", "_costed_qty"
+        )
+    return merged.groupBy("item_id").agg(
+        F.sum("_qty").cast("bigint").alias("_qty"),
+        F.sum("_rev").cast("decimal(38,2)").alias("_rev"),
+        F.sum("_costed_qty").cast("bigint").alias("_costed_qty"),
+    )
+
+
+def profit_from_item_sums(per_item: DataFrame, stock_items: DataFrame, costs: DataFrame) -> DataFrame:
+    """The per-type profit report from item-grain sales sums and (item_id, unit_cost) rows."""
+    return _sum_by_type(_profit_terms_from(per_item, stock_items, costs))
+
+
 def _profit_terms(item_sales: DataFrame, stock_items: DataFrame, costs: DataFrame) -> DataFrame:
     """Per item and cost row: item_type, quantity, revenue and profit terms.
 
     ``costs`` has (item_id, unit_cost) with any number of rows per item; a
     sale is counted once per cost row of its item, or once at cost 0.
     """
-    per_item = _sales_by_item(item_sales)
+    return _profit_terms_from(_sales_by_item(item_sales), stock_items, costs)
+
+
+def _profit_terms_from(per_item: DataFrame, stock_items: DataFrame, costs: DataFrame) -> DataFrame:
     types = _item_type_lookup(stock_items)
     costs = costs.select(F.col("item_id").alias("_cost_item"), "unit_cost")
     joined = per_item.join(types, per_item["item_id"] == types["_item_key"], "left").join(

@@ -13,8 +13,9 @@ micro-batch runs in ``foreachBatch``:
 4. The batch's changes are published as one snapshot named by the batch id,
    manifest last: the state table (items or machines) whole, only the new
    rows of each history table, the removed parent ids and rental closings,
-   the outcomes, a meta row (last seq, id bases) and optionally a refreshed
-   report.  History is never rewritten, so a micro-batch costs in proportion
+   the outcomes, a meta row (last seq, id bases) and optionally the profit
+   report, kept current from item-grain sums rather than recomputed over
+   all sales.  History is never rewritten, so a micro-batch costs in proportion
    to its commands, not to the history.
 
 Current tables are the stored tables plus the changes of every complete
@@ -29,14 +30,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stockbook.operators import item_ledger as il
 from stockbook.operators import machine_ledger as ml
-from stockbook.operators.item_reports import profit_by_item_type
+from stockbook.operators import item_reports as ir
 from stockbook.operators.validation import distinct_commands
 from stockbook.plans.changes import CLOSING_COLUMNS, LedgerChanges, apply_changes
 from stockbook.plans.snapshot import SnapshotStore, batch_name, exists
@@ -45,6 +46,8 @@ from stockbook.schema import BUSINESS_TABLES, COMMAND_TABLES, Tables, load_table
 OUT_OF_ORDER = "out_of_order"
 OUTCOMES = "outcomes"
 REPORT = "report"
+SALES_SUMS = "sales_by_item"
+LATEST_COSTS = "latest_costs"
 
 
 @dataclass(frozen=True)
@@ -120,6 +123,34 @@ class CommandFeedApplier:
         )
         return apply_changes(tables, [changes]), self.store.meta(names[-1])
 
+    def _report_state(self, tables: Tables, ch: LedgerChanges) -> dict[str, DataFrame]:
+        """The profit report kept current from the batch's changes only.
+
+        The previous snapshot holds item-grain sales sums and each item's
+        latest-date receipt costs.  New sales add to the sums, removed items'
+        sums move to the NULL item and their costs drop out, and new receipts
+        compete for the latest date; the report is then an item-grain join.
+        """
+        last = self.store.latest()
+        if last is not None and exists(self.spark, self.store.path(last, SALES_SUMS)):
+            sums = self.store.table(last, SALES_SUMS)
+            latest = self.store.table(last, LATEST_COSTS)
+        else:
+            sums = ir.sales_by_item(tables.item_sales)
+            latest = ir.latest_item_cost(tables.item_receipts).select("item_id", "receipt_date", "unit_cost")
+        removed = ch.removed_items
+        sums = ir.merge_sales_by_item([sums, ir.sales_by_item(ch.appended["item_sales"])], removed)
+        new_costs = ch.appended["item_receipts"].where(
+            F.col("item_id").isNotNull() & F.col("receipt_date").isNotNull()
+        ).select("item_id", "receipt_date", "unit_cost")
+        candidates = latest.unionByName(new_costs).join(
+            removed.select(F.col("id").alias("item_id")), "item_id", "left_anti"
+        )
+        newest = Window.partitionBy("item_id").orderBy(F.col("receipt_date").desc())
+        latest = candidates.withColumn("_rank", F.rank().over(newest)).where(F.col("_rank") == 1).drop("_rank")
+        report = ir.profit_from_item_sums(sums, ch.state["stock_items"], latest.select("item_id", "unit_cost"))
+        return {SALES_SUMS: sums, LATEST_COSTS: latest, REPORT: report}
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         name = batch_name(batch_id)
         if self.store.is_complete(name):
@@ -157,8 +188,7 @@ class CommandFeedApplier:
             data[CLOSINGS] = ch.closings
         data[OUTCOMES] = outcomes
         if self.report:
-            nt = result.tables
-            data[REPORT] = profit_by_item_type(nt.item_sales, nt.stock_items, nt.item_receipts)
+            data.update(self._report_state(tables, result.changes))
         top = fresh.agg(F.max("seq")).first()[0]
         new_last = max(x for x in (last_seq, top) if x is not None) if (last_seq, top) != (None, None) else None
         meta_row = {f.name: getattr(bases, f.name) for f in fields(bases)}

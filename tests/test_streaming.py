@@ -27,7 +27,7 @@ def _write_parts(src: str, folder: str, ranges: list[tuple[int, int]], tag: str)
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda row: tuple((v is None, str(v)) for v in row))
 
 
 @pytest.mark.parametrize("kind,apply", [(cs.ITEM_FEED, apply_item_commands), (cs.MACHINE_FEED, apply_machine_commands)])
@@ -84,3 +84,21 @@ def test_whole_feed_stream_equals_batch_replay(spark):
 
     root = data_dir("sf0.001")
     assert _rows(jobs.stream_item_commands(spark, root)) == _rows(jobs.replay_item_commands(spark, root))
+
+
+def test_streamed_report_equals_report_on_replayed_tables(spark, scratch_dir):
+    from stockbook.operators.item_reports import profit_by_item_type
+
+    root = data_dir("odd")
+    src = os.path.join(root, "item_commands.parquet")
+    feed = os.path.join(scratch_dir, "feed")
+    work = os.path.join(scratch_dir, "work")
+    _write_parts(src, feed, [(-1, 2000), (2000, 4000), (4000, 2**62)], "a")
+    cs.start_command_stream(spark, cs.ITEM_FEED, feed, root, work, report=True, max_files_per_trigger=1).awaitTermination()
+    store = cs.SnapshotStore(spark, os.path.join(work, "snapshots"))
+    assert len(store.complete_names()) == 3
+    meta = store.meta(store.latest())
+    bases = cs.ITEM_FEED.bases_type(**{f: meta[f] for f in cs.ITEM_FEED.bases_type.__dataclass_fields__})
+    batch = apply_item_commands(load_tables(spark, root), read_table(spark, root, "item_commands"), bases)
+    t = batch.tables
+    assert _rows(cs.stream_report(spark, work)) == _rows(profit_by_item_type(t.item_sales, t.stock_items, t.item_receipts))
