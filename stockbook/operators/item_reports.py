@@ -48,11 +48,18 @@ def latest_item_cost(item_receipts: DataFrame) -> DataFrame:
 
 
 def latest_item_cost_last(item_receipts: DataFrame) -> DataFrame:
-    """One cost per item: the highest-id receipt on its latest receipt date."""
+    """One cost per item: the highest-id receipt on its latest receipt date.
+
+    ``row_number() == 1`` plans a partial window-group limit before the
+    shuffle, so each map task sends one row per item.
+    """
+    w = Window.partitionBy("item_id").orderBy(F.col("receipt_date").desc(), F.col("id").desc())
     return (
         item_receipts.where(F.col("item_id").isNotNull() & F.col("receipt_date").isNotNull())
-        .groupBy("item_id")
-        .agg(F.max_by("unit_cost", F.struct("receipt_date", "id")).alias("unit_cost"))
+        .select("id", "item_id", "receipt_date", "unit_cost")
+        .withColumn("_rn", F.row_number().over(w))
+        .where(F.col("_rn") == 1)
+        .select("item_id", "unit_cost")
     )
 
 
