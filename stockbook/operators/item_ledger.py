@@ -23,7 +23,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -272,12 +272,12 @@ def _command_groups(valid: DataFrame, stock_items: DataFrame, bases: ItemIdBases
 def _last_costs(item_receipts: DataFrame, item_ids: DataFrame) -> DataFrame:
     """Per item: the last receipt with a non-NULL cost by (receipt_date NULL first, id)."""
     r = item_receipts.where(F.col("unit_cost").isNotNull()).join(item_ids, "item_id", "left_semi")
-    last = F.max_by(F.struct("receipt_date", "id", "unit_cost"), F.struct(F.col("receipt_date").isNotNull(), "receipt_date", "id"))
-    return r.groupBy("item_id").agg(last.alias("_last")).select(
-        "item_id",
-        F.col("_last.receipt_date").alias("c_date"),
-        F.col("_last.id").alias("c_id"),
-        F.col("_last.unit_cost").alias("c_cost"),
+    w = Window.partitionBy("item_id").orderBy(F.col("receipt_date").desc_nulls_last(), F.col("id").desc())
+    return (
+        r.select("id", "item_id", "receipt_date", "unit_cost")
+        .withColumn("_rn", F.row_number().over(w))
+        .where(F.col("_rn") == 1)
+        .select("item_id", F.col("receipt_date").alias("c_date"), F.col("id").alias("c_id"), F.col("unit_cost").alias("c_cost"))
     )
 
 

@@ -7,7 +7,7 @@ query per command, against the stored tables only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockbook.functions.text import fold_accents
@@ -95,12 +95,18 @@ def resolve_machine_keys(machine_commands: DataFrame, machines: DataFrame) -> Da
 
 
 def last_known_costs(item_receipts: DataFrame) -> DataFrame:
-    """Per item: unit_cost of its last receipt with a cost, by receipt_date (NULL first) then id."""
-    order = F.struct(F.col("receipt_date").isNotNull(), "receipt_date", "id")
+    """Per item: unit_cost of its last receipt with a cost, by receipt_date (NULL first) then id.
+
+    ``row_number() == 1`` plans a partial window-group limit before the
+    shuffle, so a much-received item sends one row per map task.
+    """
+    w = Window.partitionBy("item_id").orderBy(F.col("receipt_date").desc_nulls_last(), F.col("id").desc())
     return (
         item_receipts.where(F.col("item_id").isNotNull() & F.col("unit_cost").isNotNull())
-        .groupBy("item_id")
-        .agg(F.max_by("unit_cost", order).alias("carry_cost"))
+        .select("id", "item_id", "receipt_date", "unit_cost")
+        .withColumn("_rn", F.row_number().over(w))
+        .where(F.col("_rn") == 1)
+        .select("item_id", F.col("unit_cost").alias("carry_cost"))
     )
 
 
