@@ -15,10 +15,14 @@ from stockbook.operators.validation import distinct_commands
 
 
 def _lowest_per_key(df: DataFrame, keys: list[str], *carry: str) -> DataFrame:
-    """One row per key: the lowest id and its carried columns."""
-    best = F.min_by(F.struct("id", *carry), F.col("id"))
-    out = df.groupBy(*keys).agg(best.alias("_best"))
-    return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in ["id", *carry]])
+    """One row per key: the lowest id and its carried columns (a limited row_number window)."""
+    w = Window.partitionBy(*keys).orderBy("id")
+    return (
+        df.select(*keys, "id", *carry)
+        .withColumn("_rn", F.row_number().over(w))
+        .where(F.col("_rn") == 1)
+        .select(*keys, "id", *carry)
+    )
 
 
 def resolve_item_keys(item_commands: DataFrame, stock_items: DataFrame) -> DataFrame:
