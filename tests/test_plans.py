@@ -27,6 +27,9 @@ REPORTS = [
     jobs.duplicate_sales,
     jobs.rental_status_audit,
     jobs.carry_forward_cost,
+    jobs.machine_utilization,
+    jobs.profit_by_item_type_last,
+    jobs.resolve_machine_keys,
 ]
 
 
