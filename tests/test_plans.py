@@ -28,7 +28,6 @@ REPORTS = [
     jobs.rental_status_audit,
     jobs.carry_forward_cost,
     jobs.machine_utilization,
-    jobs.profit_by_item_type_last,
     jobs.resolve_machine_keys,
 ]
 
