@@ -15,6 +15,7 @@ then scores every window of every document inside the executors.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -39,7 +40,7 @@ DECAY = 0.5  # of embeddings, by step and learning rate
 
 # Bounds of the training sample: documents per class, and characters of a document.
 SAMPLE_PER_CLASS = 3000
-SAMPLE_CHARS = 4000
+SAMPLE_CHARS = 3000
 
 
 def ngram_ids(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -116,10 +117,15 @@ class Network:
         """Input vectors of words, and how many n-grams each has."""
         w = self.weights
         counts = np.maximum(np.add.reduceat((ids > 0).astype(np.float32), starts), 1)
-        grams = w["ngrams"][ids]
-        grams[ids == 0] = 0
-        vectors = np.add.reduceat(grams, starts, axis=0) / counts[:, None]
-        return vectors + np.where(known[:, None] > 0, w["words"][known], 0), counts
+        vectors = np.where(known[:, None] > 0, w["words"][known], 0)
+        ends = np.append(starts[1:], len(ids))
+        for k in range(0, len(starts), 10_000):  # n-grams of so many words at once
+            part = slice(k, k + 10_000)
+            own = ids[starts[k] : ends[part][-1]]
+            grams = w["ngrams"][own]
+            grams[own == 0] = 0
+            vectors[part] += np.add.reduceat(grams, starts[part] - starts[k], axis=0) / counts[part, None]
+        return vectors, counts
 
     def forward(self, x: np.ndarray, size: np.ndarray, keep: bool = False) -> tuple[np.ndarray, dict]:
         """Logits of windows whose inputs are ``x`` (position, window, input)."""
@@ -208,7 +214,7 @@ def fit(texts: list[str], toxic: np.ndarray, epochs: int = 6, seed: int = 7) ->
     aside to scale document scores to probabilities.
     """
     rng = np.random.default_rng(seed)
-    split = [WORD.findall(t.lower()) for t in texts]
+    split = [[sys.intern(w) for w in WORD.findall(t.lower())] for t in texts]
     seen = Counter(w for words in split for w in set(words))
     vocabulary = {w: k for k, w in enumerate(sorted(w for w, n in seen.items() if n >= 3), 1)}
     net = Network.fresh(vocabulary, rng)
@@ -221,6 +227,7 @@ def fit(texts: list[str], toxic: np.ndarray, epochs: int = 6, seed: int = 7) ->
     ends = np.append(starts[1:], len(grams))
     ids = np.array([number[w] for ws in split for w in ws])
     text, first, size = windows_of(np.array([len(ws) for ws in split]))
+    del split, seen, words, number
     apart = rng.random(len(texts)) < 0.2
     dirty = np.flatnonzero(~apart[text] & (toxic[text] == 1))
     clean = rng.permutation(np.flatnonzero(~apart[text] & (toxic[text] == 0)))
