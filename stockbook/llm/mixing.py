@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockbook.llm.frames import free_name
+from stockbook.llm.frames import free_name, stored
 
 # Without given weights, a source weighs its characters to this power: small sources are seen more often.
 SMOOTHING = 0.7
@@ -66,8 +66,10 @@ def mix_sources(
     as empty, and an empty table stays empty.
     """
     names = {k: free_name(docs, k) for k in ("mix_source", "mix_steps", "mix_copy")}
-    steps = repetition_rates(docs, weights, volume).select(
-        F.col("source").alias(names["mix_source"]), poisson_table(F.col("rate")).alias(names["mix_steps"])
+    rates = repetition_rates(docs, weights, volume)
+    # Stored, so that the planner knows their size before it decides to shuffle the texts.
+    steps = stored(
+        rates.select(F.col("source").alias(names["mix_source"]), poisson_table(F.col("rate")).alias(names["mix_steps"])), "mix_rates"
     )
     drawn = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
     copies = F.size(F.filter(names["mix_steps"], lambda p: p <= drawn))
