@@ -33,7 +33,7 @@ BANDS, BAND_ROWS = 40, 8
 # A band shared by up to so many texts is compared in full, a larger one with so many leaders.
 SMALL_BAND, LEADERS = 8, 6
 # Texts are sketched together up to about so many characters.
-CHUNK_CHARS = 3_000_000
+CHUNK_CHARS = 1_000_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -188,19 +188,18 @@ def common_shingles(a: pd.Series, b: pd.Series) -> pd.Series:
 def candidate_pairs(singles: DataFrame) -> DataFrame:
     """Pairs (a, b) of texts that share a band, as far as they need comparing."""
     bands = singles.select("doc_id", F.explode("bands").alias("band"))
-    order = [F.xxhash64(F.lit(k), "doc_id") for k in range(LEADERS)]
-    shared = bands.groupBy("band").agg(F.count("*").alias("texts"), *[F.min(o).alias(f"lead{k}") for k, o in enumerate(order)])
-    members = stored(bands.join(shared.filter("texts > 1"), "band"), "bands")
+    shared = bands.groupBy("band").agg(F.count("*").alias("texts")).filter("texts > 1")
+    members = stored(bands.join(shared, "band"), "bands")
     few = members.filter(F.col("texts") <= SMALL_BAND).select("band", "doc_id")
     full = few.select("band", F.col("doc_id").alias("a")).join(few.select("band", F.col("doc_id").alias("b")), "band").filter("a < b")
-    many = members.filter(F.col("texts") > SMALL_BAND)
-    leads = F.array_distinct(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"lead{k}").alias("order")) for k in range(LEADERS)]))
-    stars = many.select(F.col("doc_id").alias("a"), F.explode(leads).alias("lead")).select("a", "lead.*").distinct()
-    named = None
-    for k, o in enumerate(order):
-        own = many.filter(o == F.col(f"lead{k}")).select(F.lit(k).alias("k"), o.alias("order"), F.col("doc_id").alias("b"))
-        named = own if named is None else named.union(own)
-    starred = stars.join(named.distinct(), ["k", "order"]).filter("a != b")
+    many = members.filter(F.col("texts") > SMALL_BAND).select("band", "doc_id")
+    # A leader is the first of its band in one of several random orders, kept as the hash that orders it.
+    order = [F.xxhash64(F.lit(k), "doc_id") for k in range(LEADERS)]
+    leads = many.groupBy("band").agg(*[F.min(o).alias(f"lead{k}") for k, o in enumerate(order)])
+    led = many.join(leads, "band").select("doc_id", F.array(*[f"lead{k}" for k in range(LEADERS)]).alias("leads"))
+    stars = led.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set("leads"))).alias("leads"))
+    named = many.select("doc_id").distinct().select(F.col("doc_id").alias("b"), F.explode(F.array(*[F.xxhash64(F.lit(k), "doc_id") for k in range(LEADERS)])).alias("lead"))
+    starred = stars.select(F.col("doc_id").alias("a"), F.explode("leads").alias("lead")).join(named, "lead").filter("a != b")
     return full.select("a", "b").union(starred.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct()
 
 
@@ -248,7 +247,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     texts = sketches.groupBy("text_key").agg(F.min("doc_id").alias("first_id"))
     same = stored(sketches.select("doc_id", "text_key").join(texts, "text_key").select("doc_id", "first_id"), "equal_texts")
     singles = sketches.join(same.filter("doc_id = first_id").select("doc_id").distinct(), "doc_id", "left_semi")
-    found = components(links(singles, candidate_pairs(singles), similarity))
+    found = components(links(sketches, stored(candidate_pairs(singles), "pairs"), similarity))
     named = same.join(found.select(F.col("doc_id").alias("first_id"), "class_id"), "first_id", "left")
     return named.groupBy("doc_id").agg(F.min(F.coalesce("class_id", "first_id")).alias("class_id"))
 
