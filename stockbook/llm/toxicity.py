@@ -33,7 +33,7 @@ WINDOW, STRIDE = 64, 48
 INPUT, HIDDEN = 16, 16
 NGRAMS = (3, 4, 5)
 NGRAM_BUCKETS = 1 << 15
-CHUNK = 2048  # windows computed at once
+CHUNK = 1024  # windows computed at once
 CACHED_WORDS = 200_000
 STEPS = 40  # of an epoch at least, about; small samples are shown several times
 DECAY = 0.5  # of embeddings, by step and learning rate
@@ -325,7 +325,7 @@ class Scorer:
                 group.append(words)
                 at.append(k)
                 held += len(words)
-            if group and (held > 500_000 or k == len(texts) - 1):
+            if group and (held > 200_000 or k == len(texts) - 1):
                 ids = self.number([w for words in group for w in words])
                 text_of, first, size = windows_of(np.array([len(words) for words in group]))
                 top = np.full(len(group), -np.inf)
@@ -342,13 +342,14 @@ def training_sample(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_
     Texts of over ``SAMPLE_CHARS`` characters aren't taken: their label says
     little about a single window, and the sample's size stays bounded.
     """
-    rows = labels.select("doc_id", F.col("toxic").alias("is_toxic")).filter("is_toxic IN (0, 1)").join(
-        docs.select("doc_id", "text").filter(F.length("text").between(1, SAMPLE_CHARS)), "doc_id"
-    )
+    order = F.xxhash64("doc_id")
     found = []
     for kind in (0, 1):
-        found += rows.filter(F.col("is_toxic") == kind).orderBy(F.xxhash64("doc_id"), "text").limit(per_class).collect()
-    return [r.text for r in found], np.array([r.is_toxic for r in found], np.float32)
+        known = labels.filter(F.col("toxic") == kind).select("doc_id").distinct().orderBy(order).limit(2 * per_class)
+        ids = docs.sparkSession.createDataFrame(known.collect(), known.schema)  # so few that they reach every task
+        texts = docs.select("doc_id", "text").filter(F.length("text").between(1, SAMPLE_CHARS)).join(ids, "doc_id")
+        found += [(r.text, kind) for r in texts.orderBy(order, "text").limit(per_class).collect()]
+    return [text for text, _ in found], np.array([kind for _, kind in found], np.float32)
 
 
 def score_toxicity(docs: DataFrame, net: Network, score: str = "score") -> DataFrame:
