@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockbook.llm import mixing, packing, toxicity
 from stockbook.llm import near_duplicates as nd
+from stockbook.llm.exact_search import exact_top_k
 from stockbook.llm.frames import read_table
+from stockbook.llm.multi_index import nearest_neighbours
+from stockbook.llm.token_files import token_files_read_back
+from stockbook.llm.warc import archives_read_back
 
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -27,3 +31,25 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return nd.near_duplicate_classes(read_table(spark, root, "documents"))
+
+
+def exact_search(spark: SparkSession, root: str) -> DataFrame:
+    """The five best integer inner products of every fiftieth vector."""
+    vectors = read_table(spark, root, "embeddings")
+    return exact_top_k(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Twenty near neighbours of every twentieth vector, from the multi-index."""
+    vectors = read_table(spark, root, "embeddings")
+    return nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """All documents written to binary token files, and what the files hold."""
+    return token_files_read_back(read_table(spark, root, "documents"))
+
+
+def web_archives(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written to web archives, and what the archives hold."""
+    return archives_read_back(read_table(spark, root, "pages"))

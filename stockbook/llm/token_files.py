@@ -31,7 +31,7 @@ from stockbook.plans.workspace import fresh_workspace
 
 CHUNK = 1 << 16
 END = b"\1\0\0\0"  # id 1 ends each document
-TAIL = struct.Struct("<QQ8s")  # where the documents and the index begin, and a mark
+TAIL = "<QQ8s"  # where the documents and the index begin, and a mark
 MARK = b"IDPLANES"
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id
 
@@ -73,7 +73,7 @@ class PlaneWriter:
         self.put(self.packer.compress(np.array([self.ids, self.lengths], "<i8").tobytes()))
         index = self.at
         self.put(self.packer.compress(json.dumps(self.index).encode()))
-        self.put(TAIL.pack(documents, index, MARK))
+        self.put(struct.pack(TAIL, documents, index, MARK))
 
 
 class PlaneReader:
@@ -82,8 +82,8 @@ class PlaneReader:
     def __init__(self, found: pa.NativeFile):
         self.found = found
         self.unpacker = zstandard.ZstdDecompressor()
-        end = found.size() - TAIL.size
-        documents, index, mark = TAIL.unpack(self.part(end, TAIL.size))
+        end = found.size() - struct.calcsize(TAIL)
+        documents, index, mark = struct.unpack(TAIL, self.part(end, struct.calcsize(TAIL)))
         if mark != MARK:
             raise ValueError("not a token file")
         self.index = json.loads(self.unpacker.decompress(self.part(index, end - index)))
