@@ -23,6 +23,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockbook.llm.frames import free_name, stored
 
@@ -173,7 +174,7 @@ def sketch(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL").mapInArrow(run, SKETCH)
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(T.LongType())
 def common_shingles(a: pd.Series, b: pd.Series) -> pd.Series:
     """Size of the multiset overlap of two texts' shingles."""
     out, last, held = [], None, None
