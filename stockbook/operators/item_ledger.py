@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from stockbook.operators.validation import parse_item_commands, split_valid
+from stockbook.operators.validation import OUT_OF_RANGE, parse_item_commands, split_valid
 from stockbook.plans.changes import LedgerChanges, apply_changes, conform
 from stockbook.plans.fold import BatchWriter, columns, materialize, sorted_fold
 from stockbook.schema import MONEY, Tables
@@ -100,21 +100,31 @@ def _max_ids(groups: dict[str, list[tuple[DataFrame, str]]]) -> dict[str, int]:
     return {name: int(found.get(name) or 0) for name in groups}
 
 
-def item_id_bases(tables: Tables, commands: DataFrame | None = None) -> ItemIdBases:
-    """Highest ids in use, including ids named by history rows and by the commands.
+MAX_STOCK = 2**31 - 1  # what the stock column holds
 
-    Counting the ids that commands name keeps an id a clerk typed for an
-    unknown item unknown: no new item can take it.
+# New ids lie this far above the ids that a ledger starts with, so an id mistyped by a clerk stays unknown.
+ID_GAP = 10**12
+
+
+def id_base(highest: int) -> int:
+    """What new ids add to their command's seq, given the highest id in use.
+
+    The base stays the same as new ids come in, so it doesn't matter how a
+    feed is split into batches.  An empty ledger's ids start at its first seq.
     """
-    named = [] if commands is None else [(commands, "item_id")]
+    return max(1, highest // ID_GAP) * ID_GAP if highest else 0
+
+
+def item_id_bases(tables: Tables) -> ItemIdBases:
+    """Bases of new ids, from the stored tables alone, including ids that only history names."""
     m = _max_ids(
         {
-            "items": [(tables.stock_items, "id"), (tables.item_sales, "item_id"), (tables.item_receipts, "item_id"), *named],
+            "items": [(tables.stock_items, "id"), (tables.item_sales, "item_id"), (tables.item_receipts, "item_id")],
             "sales": [(tables.item_sales, "id")],
             "receipts": [(tables.item_receipts, "id")],
         }
     )
-    return ItemIdBases(**m)
+    return ItemIdBases(**{name: id_base(highest) for name, highest in m.items()})
 
 
 def _carry_key(day, rid):
@@ -169,7 +179,9 @@ def _make_fold(bases: ItemIdBases):
                     price = c["price"][i]
                     rkey = (1, day, bases.receipts + seq)
                     alive = [k for k, v in items.items() if v[1]]
-                    if alive:
+                    if alive and (items[min(alive)][0] or 0) + qty > MAX_STOCK:
+                        out.add(**res, accepted=False, reject_reason=OUT_OF_RANGE)
+                    elif alive:
                         target = min(alive)
                         st = items[target]
                         st[0] = (st[0] or 0) + qty
@@ -294,7 +306,7 @@ def apply_item_commands(
     no outcome.  ``bases`` fixes the id bases (a stream keeps the bases of its
     first batch so its ids equal those of a single batch).
     """
-    bases = bases or item_id_bases(tables, commands)
+    bases = bases or item_id_bases(tables)
     parsed = parse_item_commands(commands)
     if ops is not None:
         parsed = parsed.where(F.col("op").isin(*ops))

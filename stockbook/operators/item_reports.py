@@ -256,7 +256,7 @@ def phone_key(phone):
     Empty results are NULL, so walk-in buyers without a phone form no customer.
     """
     digits = F.regexp_replace(phone, r"[^0-9+]", "")
-    local = F.when(digits.startswith("+84"), F.concat(F.lit("0"), F.substring(digits, 4, 1000))).otherwise(
+    local = F.when(digits.startswith("+84"), F.regexp_replace(digits, r"^\+84", "0")).otherwise(
         F.regexp_replace(digits, r"\+", "")
     )
     return F.when(local == "", F.lit(None)).otherwise(local)
@@ -297,28 +297,6 @@ WITH {LATEST_RECEIPTS_CTE}
 SELECT receipt_id, item_id, receipt_date, unit_cost FROM latest
 """
 
-ITEM_CATALOG_SQL = f"""
-WITH {LATEST_RECEIPTS_CTE}
-SELECT v.id, v.item_type, v.supplier, v.stock_qty, i.unit_cost
-FROM stock_items v LEFT JOIN latest i ON v.id = i.item_id
-"""
-
-LOW_STOCK_SQL = f"""
-WITH {LATEST_RECEIPTS_CTE}
-SELECT v.id, v.item_type, v.supplier, v.stock_qty, i.unit_cost
-FROM stock_items v LEFT JOIN latest i ON v.id = i.item_id
-WHERE v.stock_qty < 10
-"""
-
-ITEM_SALES_HISTORY_SQL = """
-SELECT s.id, v.item_type, s.quantity, s.sale_date, s.unit_price,
-       CAST(s.unit_price * s.quantity AS DECIMAL(26,2)) AS revenue, s.customer_name, s.customer_phone
-FROM item_sales s LEFT JOIN stock_items v ON s.item_id = v.id
-ORDER BY s.sale_date DESC NULLS LAST, s.id DESC
-"""
-
-RECENT_ITEM_SALES_SQL = ITEM_SALES_HISTORY_SQL + "LIMIT 10\n"
-
 ITEM_RECEIPT_HISTORY_SQL = """
 SELECT r.id, v.item_type, r.quantity, r.receipt_date, r.unit_cost
 FROM item_receipts r LEFT JOIN stock_items v ON r.item_id = v.id
@@ -333,17 +311,6 @@ SELECT CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS total_quantity,
 FROM item_sales
 """
 
-PROFIT_BY_ITEM_TYPE_SQL = f"""
-WITH {LATEST_RECEIPTS_CTE}
-SELECT v.item_type, CAST(SUM(s.quantity) AS BIGINT) AS quantity,
-       CAST(SUM(s.unit_price * s.quantity) AS DECIMAL(38,2)) AS revenue,
-       CAST(SUM((s.unit_price - COALESCE(i.unit_cost, 0)) * s.quantity) AS DECIMAL(38,2)) AS profit
-FROM item_sales s
-LEFT JOIN stock_items v ON s.item_id = v.id
-LEFT JOIN latest i ON s.item_id = i.item_id
-GROUP BY v.item_type
-"""
-
 PROFIT_BY_ITEM_TYPE_LAST_SQL = """
 WITH last_cost AS (
   SELECT item_id, arg_max_null(unit_cost, (receipt_date, id)) AS unit_cost
@@ -358,35 +325,6 @@ LEFT JOIN last_cost c ON s.item_id = c.item_id
 GROUP BY v.item_type
 """
 
-ITEM_STATS_FORMATTED_SQL = f"""
-WITH {LATEST_RECEIPTS_CTE},
-report AS (
-  SELECT v.item_type, CAST(SUM(s.quantity) AS BIGINT) AS quantity,
-         CAST(SUM(s.unit_price * s.quantity) AS DECIMAL(38,2)) AS revenue,
-         CAST(SUM((s.unit_price - COALESCE(i.unit_cost, 0)) * s.quantity) AS DECIMAL(38,2)) AS profit
-  FROM item_sales s
-  LEFT JOIN stock_items v ON s.item_id = v.id
-  LEFT JOIN latest i ON s.item_id = i.item_id
-  GROUP BY v.item_type
-)
-SELECT item_type, quantity,
-       format('{{:,.2f}} VND', COALESCE(revenue, 0)) AS revenue,
-       format('{{:,.2f}} VND', COALESCE(profit, 0)) AS profit
-FROM report
-"""
-
-PROFIT_BY_ITEM_TYPE_CI_SQL = f"""
-WITH {LATEST_RECEIPTS_CTE}
-SELECT lower(replace(replace(strip_accents(v.item_type), 'đ', 'd'), 'Đ', 'd')) AS item_type_key,
-       CAST(SUM(s.quantity) AS BIGINT) AS quantity,
-       CAST(SUM(s.unit_price * s.quantity) AS DECIMAL(38,2)) AS revenue,
-       CAST(SUM((s.unit_price - COALESCE(i.unit_cost, 0)) * s.quantity) AS DECIMAL(38,2)) AS profit
-FROM item_sales s
-LEFT JOIN stock_items v ON s.item_id = v.id
-LEFT JOIN latest i ON s.item_id = i.item_id
-GROUP BY 1
-"""
-
 CUSTOMER_SALES_SUMMARY_SQL = """
 WITH k AS (
   SELECT *, regexp_replace(customer_phone, '[^0-9+]', '', 'g') AS d FROM item_sales

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from stockbook.operators.item_ledger import _max_ids
+from stockbook.operators.item_ledger import _max_ids, id_base
 from stockbook.operators.validation import parse_machine_commands, split_valid
 from stockbook.plans.changes import LedgerChanges, apply_changes, conform
 from stockbook.plans.fold import BatchWriter, columns, materialize, sorted_fold
@@ -93,24 +93,19 @@ class MachineReplay:
     changes: LedgerChanges
 
 
-def machine_id_bases(tables: Tables, commands: DataFrame | None = None) -> MachineIdBases:
-    """Highest ids in use, including machine ids named by history rows and by the commands.
-
-    Counting the ids that commands name keeps an id typed for an unknown
-    machine unknown: no newly registered machine can take it.
-    """
-    named = [] if commands is None else [(commands, "machine_id")]
+def machine_id_bases(tables: Tables) -> MachineIdBases:
+    """Bases of new ids, from the stored tables alone, including machine ids that only history names."""
     history = [(getattr(tables, t), "machine_id") for t in ("machine_sales", "rentals", "maintenance", "counter_readings")]
     m = _max_ids(
         {
-            "machines": [(tables.machines, "id"), *history, *named],
+            "machines": [(tables.machines, "id"), *history],
             "sales": [(tables.machine_sales, "id")],
             "rentals": [(tables.rentals, "id")],
             "maintenance": [(tables.maintenance, "id")],
             "readings": [(tables.counter_readings, "id")],
         }
     )
-    return MachineIdBases(**m)
+    return MachineIdBases(**{name: id_base(highest) for name, highest in m.items()})
 
 
 def _decide(m: dict[int, dict], c: dict, i: int, bases: MachineIdBases) -> tuple[str | None, int | None, dict]:
@@ -330,7 +325,7 @@ def apply_machine_commands(
     checkpoint: bool = True,
 ) -> MachineReplay:
     """Apply machine commands in seq order; returns the next tables and one outcome per seq."""
-    bases = bases or machine_id_bases(tables, commands)
+    bases = bases or machine_id_bases(tables)
     parsed = parse_machine_commands(commands)
     if ops is not None:
         parsed = parsed.where(F.col("op").isin(*ops))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockbook.functions.money import contract_value, margin, money_sum, money_sum_or_zero, money_text
-from stockbook.operators.audits import previous_readings
 from stockbook.schema import IN_STOCK, SOLD
 
 MACHINE_COLUMNS = [
@@ -228,19 +227,39 @@ def machines_with_sold(machines: DataFrame, machine_sales: DataFrame) -> DataFra
 
 
 def monthly_page_volume(counter_readings: DataFrame) -> DataFrame:
-    """Pages printed per machine and month: the sum of counter rises between readings.
-
-    Each reading adds its rise over the machine's previous reading; a fall
-    (a reset or a return with a lower counter) adds nothing.  Readings without
-    a date or a previous value add nothing either.  The previous reading is
-    found per machine and day (see ``previous_readings``), so a hot machine is
-    split over its days.
+    """Pages printed per machine and month, from the rises between readings.
+
+    A rise is spread evenly over the days since the machine's previous
+    reading, so a reading taken once a quarter bills each of its months.  A
+    fall (a reset or a return with a lower counter) adds nothing.  Readings
+    without a machine, date or value say nothing.  ``readings`` counts those
+    taken in the month.  Rises within a day are summed per machine and day,
+    so only one row per day meets in a machine's window.
     """
-    r = previous_readings(counter_readings).where(F.col("record_date").isNotNull())
-    rise = F.col("counter_value").cast("bigint") - F.col("previous_value").cast("bigint")
-    pages = F.when(rise > 0, rise).otherwise(F.lit(0))
-    return r.groupBy("machine_id", F.trunc("record_date", "month").alias("month")).agg(
-        F.coalesce(F.sum(pages), F.lit(0)).cast("bigint").alias("pages"), F.count("*").alias("readings")
+    r = counter_readings.where("machine_id IS NOT NULL AND record_date IS NOT NULL AND counter_value IS NOT NULL").select(
+        "id", "machine_id", "record_date", F.col("counter_value").cast("bigint").alias("value")
+    )
+    in_day = Window.partitionBy("machine_id", "record_date").orderBy("id")
+    rise = F.greatest(F.col("value") - F.lag("value").over(in_day), F.lit(0))
+    days = r.withColumn("rise", rise).groupBy("machine_id", "record_date").agg(
+        F.coalesce(F.sum("rise"), F.lit(0)).alias("pages"),
+        F.min_by("value", "id").alias("first_value"),
+        F.max_by("value", "id").alias("last_value"),
+        F.count("*").alias("readings"),
+    )
+    by_day = Window.partitionBy("machine_id").orderBy("record_date")
+    days = days.withColumn("since", F.lag("record_date").over(by_day)).withColumn(
+        "between", F.greatest(F.col("first_value") - F.lag("last_value").over(by_day), F.lit(0))
+    )
+    own = days.select("machine_id", F.trunc("record_date", "month").alias("month"), "pages", "readings")
+    months = F.expr("explode(sequence(trunc(date_add(since, 1), 'month'), trunc(record_date, 'month'), interval 1 month))")
+    spread = days.where("between > 0").select("machine_id", "record_date", "since", "between", months.alias("month"))
+    # Whole pages up to a day, so that a rise's months add up to the rise.
+    upto = "between * datediff({}, since) div datediff(record_date, since)"
+    until, before = upto.format("least(last_day(month), record_date)"), upto.format("greatest(date_sub(month, 1), since)")
+    shares = spread.select("machine_id", "month", F.expr(f"{until} - {before}").alias("pages"), F.lit(0).alias("readings"))
+    return own.unionByName(shares).groupBy("machine_id", "month").agg(
+        F.sum("pages").cast("bigint").alias("pages"), F.sum("readings").cast("bigint").alias("readings")
     )
 
 
@@ -310,16 +329,6 @@ FROM maintenance m LEFT JOIN machines p ON m.machine_id = p.id
 WHERE m.machine_id = 1
 """
 
-RENTAL_HISTORY_SQL = """
-SELECT r.id, p.machine_name, r.customer_name, r.customer_phone, r.start_date, r.end_date, r.daily_rate,
-       CAST(r.daily_rate * date_diff('day', r.start_date, r.end_date) AS DECIMAL(26,2)) AS profit,
-       r.return_date, r.return_counter, r.return_customer_name, r.return_customer_phone
-FROM rentals r LEFT JOIN machines p ON r.machine_id = p.id
-ORDER BY r.start_date DESC NULLS LAST, r.id DESC
-"""
-
-RECENT_RENTALS_SQL = RENTAL_HISTORY_SQL + "LIMIT 10\n"
-
 MAINTENANCE_HISTORY_SQL = """
 SELECT m.id, p.machine_name, m.maintenance_date, m.description, m.cost
 FROM maintenance m LEFT JOIN machines p ON m.machine_id = p.id
@@ -350,51 +359,6 @@ SELECT CAST(COUNT(id) AS BIGINT) AS total_sales,
 FROM machine_sales
 """
 
-_SUMMARY_CTE = """
-summary AS (
-  SELECT 'sale' AS line, CAST(COUNT(id) AS BIGINT) AS deals,
-         CAST(SUM(price) AS DECIMAL(38,2)) AS revenue,
-         CAST(SUM(price - COALESCE(cost, 0)) AS DECIMAL(38,2)) AS profit
-  FROM machine_sales
-  UNION ALL
-  SELECT 'rental', CAST(COUNT(id) AS BIGINT),
-         CAST(SUM(daily_rate * date_diff('day', start_date, end_date)) AS DECIMAL(38,2)),
-         CAST(SUM(daily_rate * date_diff('day', start_date, end_date)) AS DECIMAL(38,2))
-  FROM rentals
-)"""
-
-MACHINE_BUSINESS_SUMMARY_SQL = f"WITH {_SUMMARY_CTE}\nSELECT line, deals, revenue, profit FROM summary\n"
-
-MACHINE_STATS_FORMATTED_SQL = f"""WITH {_SUMMARY_CTE}
-SELECT line, deals, format('{{:,.2f}} VND', COALESCE(revenue, 0)) AS revenue,
-       format('{{:,.2f}} VND', COALESCE(profit, 0)) AS profit
-FROM summary
-"""
-
-MACHINES_WITH_SOLD_SQL = """
-SELECT DISTINCT * FROM (
-  SELECT id, machine_type, machine_name, counter, status, acquired_date, cost, serial_number
-  FROM machines WHERE status = 'in_stock'
-  UNION ALL
-  SELECT s.machine_id, p.machine_type, p.machine_name, p.counter, 'sold', s.sale_date, p.cost, p.serial_number
-  FROM machine_sales s LEFT JOIN machines p ON s.machine_id = p.id
-) u
-ORDER BY acquired_date DESC NULLS LAST, id DESC NULLS LAST, status NULLS LAST
-"""
-
-MONTHLY_PAGE_VOLUME_SQL = """
-WITH o AS (
-  SELECT machine_id, record_date, counter_value,
-         lag(counter_value) OVER (PARTITION BY machine_id ORDER BY record_date ASC NULLS FIRST, id) AS prev
-  FROM counter_readings WHERE machine_id IS NOT NULL
-)
-SELECT machine_id, CAST(date_trunc('month', record_date) AS DATE) AS month,
-       CAST(COALESCE(SUM(CASE WHEN counter_value - prev > 0 THEN counter_value - prev ELSE 0 END), 0) AS BIGINT) AS pages,
-       CAST(COUNT(*) AS BIGINT) AS readings
-FROM o WHERE record_date IS NOT NULL
-GROUP BY 1, 2
-"""
-
 MACHINE_UTILIZATION_SQL = """
 WITH r AS (
   SELECT machine_id, greatest(start_date, DATE '2025-01-01') AS a,

@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 
 from stockbook.schema import BUSINESS_TABLES, Tables
 
+# What Spark reports for a path that isn't there, or that a job left before it wrote any data.
+ABSENT = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 MANIFEST = "manifest"
 META = "meta"
 MANIFEST_SCHEMA = T.StructType(
@@ -28,10 +31,13 @@ def batch_name(batch_id: int) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a data set is there; one that can't be read raises."""
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ABSENT:
+            raise
         return False
 
 
@@ -58,7 +64,8 @@ class SnapshotStore:
             df.write.mode("overwrite").parquet(self.path(name, table))
             counts.append((table, self.spark.read.parquet(self.path(name, table)).count()))
         if meta:
-            self.spark.createDataFrame([tuple(meta.values())], list(meta.keys())).coalesce(1).write.mode(
+            kinds = [T.StructField(k, T.StringType() if isinstance(v, str) else T.LongType()) for k, v in meta.items()]
+            self.spark.createDataFrame([tuple(meta.values())], T.StructType(kinds)).coalesce(1).write.mode(
                 "overwrite"
             ).parquet(self.path(name, META))
         self.spark.createDataFrame(counts, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
@@ -84,7 +91,9 @@ class SnapshotStore:
         """Names of all complete snapshots, oldest first."""
         try:
             found = self.spark.read.parquet(f"{self.root}/*/{MANIFEST}.parquet").select(F.input_file_name().alias("f"))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() not in ABSENT:
+                raise
             return []
         names = found.select(F.regexp_extract("f", r"/([^/]+)/" + MANIFEST + r"\.parquet/", 1).alias("n")).distinct()
         return sorted(r.n for r in names.collect() if r.n)
@@ -99,7 +108,9 @@ class SnapshotStore:
             found = self.spark.read.parquet(f"{self.root}/*/{MANIFEST}.parquet").select(
                 F.input_file_name().alias("f")
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() not in ABSENT:
+                raise
             return None
         names = found.select(F.regexp_extract("f", r"/([^/]+)/" + MANIFEST + r"\.parquet/", 1).alias("n")).distinct()
         row = names.agg(F.max("n").alias("n")).first()

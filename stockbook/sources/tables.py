@@ -35,10 +35,15 @@ def evolve_schema(df: DataFrame, table: str) -> DataFrame:
 
 
 def read_or_create(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The stored table evolved to the current schema, or an empty one if it does not exist."""
+    """The stored table evolved to the current schema, or an empty one if it does not exist.
+
+    A table that exists but cannot be read raises.
+    """
     try:
         stored = spark.read.parquet(table_path(root, table))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], BUSINESS_TABLES[table])
     return evolve_schema(stored, table)
 
@@ -53,7 +58,9 @@ def create_missing_tables(spark: SparkSession, root: str) -> list[str]:
     for table, schema in BUSINESS_TABLES.items():
         try:
             spark.read.parquet(table_path(root, table)).schema
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             spark.createDataFrame([], schema).write.mode("ignore").parquet(table_path(root, table))
             created.append(table)
     return created

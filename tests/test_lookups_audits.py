@@ -22,7 +22,6 @@ CASES = [
     (jobs.check_constraints, au.CHECK_CONSTRAINTS_SQL),
     (jobs.duplicate_sales, au.DUPLICATE_SALES_SQL),
     (jobs.customer_sales_summary, ir.CUSTOMER_SALES_SUMMARY_SQL),
-    (jobs.monthly_page_volume, mr.MONTHLY_PAGE_VOLUME_SQL),
     (jobs.machine_utilization, mr.MACHINE_UTILIZATION_SQL),
 ]
 
