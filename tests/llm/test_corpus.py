@@ -71,7 +71,8 @@ def test_two_pieces_replace_a_smaller_one_that_fills_less():
     lengths = np.random.default_rng(0).integers(1, 101, 3000)
     packed = best_two_fit(lengths, 100)
     assert sorted(k for b in packed for k in b) == list(range(3000))
-    assert len(packed) <= 1.01 * lengths.sum() / 100 + 1
+    # No two pieces of over half a sequence fit together.
+    assert len(packed) <= 1.01 * max(lengths.sum() / 100, (lengths > 50).sum()) + 1
 
 
 def overlap(a, b):
