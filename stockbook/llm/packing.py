@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockbook.llm.frames import stored
-from stockbook.llm.tokens import WordEncoder, default_tokenizer, shared_tokenizer
+from stockbook.llm.tokens import default_tokenizer, shared_tokenizer, word_encoder
 
 SEQUENCE = 2048
 END = b"\0\0\0\0"  # id 0 ends each document
@@ -84,11 +84,12 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE)
     shared = shared_tokenizer(docs.sparkSession.sparkContext, tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
+        encoder = word_encoder(shared.value)
         for batch in batches:
             rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = encoder.encode(text) + END
+            texts = (text.as_py() for text in batch.column(1))
+            for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(texts)):
+                ids += END
                 for piece, start in enumerate(range(0, len(ids), 4 * sequence)):
                     part = ids[start : start + 4 * sequence]
                     rows.append((doc, piece, start // 4, len(part) // 4, zlib.crc32(part)))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from stockbook.llm.files import committed, opened
 from stockbook.llm.frames import stored
-from stockbook.llm.tokens import WordEncoder, default_tokenizer, shared_tokenizer
+from stockbook.llm.tokens import default_tokenizer, shared_tokenizer, word_encoder
 from stockbook.plans.workspace import fresh_workspace
 
 CHUNK = 1 << 16
@@ -137,13 +137,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
             return
         number = TaskContext.get().partitionId()
         path = f"{folder}/{number:06d}.ids"
-        encoder = WordEncoder(shared.value)
+        encoder = word_encoder(shared.value)
         with committed(path) as out:
             writer = PlaneWriter(out)
             batch: pa.RecordBatch | None = first
             while batch is not None:
-                for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                    writer.add(doc, encoder.encode(text) + END)
+                texts = (text.as_py() for text in batch.column(1))
+                for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(texts)):
+                    writer.add(doc, ids + END)
                 batch = next(held, None)
             writer.close()
         yield pa.RecordBatch.from_pydict(

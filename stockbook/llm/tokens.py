@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 from pyspark import Broadcast, SparkContext
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
+# Words of the texts encoded together, and new words handed to the tokenizer as one text.
+GROUPED_WORDS, JOINED_WORDS = 200_000, 1000
+BETWEEN = "0"
+# A single punctuation mark after a letter or digit, at a word's end.
+ENDING = re.compile(r"[.,;:!?](?=\s|$)(?<=[^\W_].)")
 
 
 def default_tokenizer() -> str:
@@ -25,23 +33,58 @@ def shared_tokenizer(sc: SparkContext, path: str) -> Broadcast:
 class WordEncoder:
     """Encodes texts word by word and remembers each word's ids.
 
-    The tokenizer drops white space and begins anew after it, so a text's ids
-    are those of its parts between blanks, one after another.
+    The tokenizer drops white space and begins anew after it, as it does at a
+    punctuation mark that ends a word, so a text's ids are those of its words
+    and marks, one after another.  New words are encoded many at a time with
+    a digit between them, whose id shows where each word's ids end; words
+    that hold this digit themselves are encoded singly.
     """
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.between = self.ids([BETWEEN])[0]
         self.known: dict[str, bytes] = {"": b""}
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers; null texts have none."""
-        words = (text or "").replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if len(self.known) > CACHED_WORDS:
-                self.known = {"": b""}
-                new = list(set(words) - {""})
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: set[str]) -> None:
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known = {"": b""}
+            new = [w for w in words if w]
+        single = [w for w in new if BETWEEN in w]
+        self.known.update(zip(single, (found.tobytes() for found in self.ids(single))))
+        joined = [w for w in new if BETWEEN not in w]
+        for k in range(0, len(joined), JOINED_WORDS):
+            part = joined[k : k + JOINED_WORDS]
+            found = self.ids([f" {BETWEEN} ".join(part)])[0]
+            ends = np.append(np.flatnonzero(found == self.between), len(found)).tolist()
+            held, start = found.tobytes(), 0
+            for word, end in zip(part, ends, strict=True):
+                self.known[word] = held[4 * start : 4 * end]
+                start = end + 1
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers; null texts have none."""
+        group: list[list[str]] = []
+        held = 0
+        for text in texts:
+            group.append(ENDING.sub(r" \g<0>", text or "").replace("\n", " ").split(" "))
+            held += len(group[-1])
+            if held > GROUPED_WORDS:
+                yield from self.encoded(group)
+                group, held = [], 0
+        yield from self.encoded(group)
+
+    def encoded(self, group: list[list[str]]) -> Iterator[bytes]:
+        self.learn(set().union(*group))
+        for words in group:
+            yield b"".join(map(self.known.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """The Python worker's encoder; its words are still known in the worker's next task."""
+    return WordEncoder(tokenizer)

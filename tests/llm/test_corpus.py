@@ -21,7 +21,7 @@ from stockbook.llm.near_duplicates import near_duplicate_classes, without_near_d
 from stockbook.llm.packing import best_two_fit, pack_documents
 from stockbook.llm.preferences import format_preferences
 from stockbook.llm.token_files import token_files_read_back
-from stockbook.llm.tokens import default_tokenizer
+from stockbook.llm.tokens import default_tokenizer, word_encoder
 from stockbook.llm.url_filters import filter_urls
 from stockbook.llm.warc import archives_read_back, read_archives, write_archives
 
@@ -240,3 +240,11 @@ def test_preferences_share_a_prompt_and_mark_answers(spark):
     assert [rows[1].rejected[s.start : s.start + s.length] for s in rows[1].rejected_learnt] == ["What?<|end|>"]
     assert (rows[2].prompt, rows[2].chosen, rows[2].rejected) == ("<|user|>\nSame<|end|>\n", "", "")
     assert rows[3].prompt == "" and rows[3].rejected == "" and len(rows[3].chosen_learnt) == 1
+
+
+def test_word_by_word_ids_are_those_of_the_whole_text():
+    texts = ["It's 10. a0b, no... x!! ok? a_.", "é́. ², ½. ΣΑΣ. İs", "a .b\n.\tc.\r\nd", "<|endoftext|>. a<|endoftext|>b", "x." * 5, "0", "", None]
+    encoder = word_encoder(open(default_tokenizer(), encoding="utf-8").read())
+    whole = encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    for _ in range(2):  # new words first, then known ones
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [found.ids for found in whole]
