@@ -245,8 +245,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     that share an id are one document; rows without an id aren't returned.
     """
     sketches = stored(sketch(docs), "sketches")
-    texts = sketches.groupBy("text_key").agg(F.min("doc_id").alias("first_id"))
-    same = stored(sketches.select("doc_id", "text_key").join(texts, "text_key").select("doc_id", "first_id"), "equal_texts")
+    repeated = sketches.groupBy("text_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")).filter("rows > 1")
+    # Stored, so that the join deals out the documents anew and can split the copies of one text.
+    texts = stored(repeated.select("text_key", "first"), "repeated_texts")
+    same = stored(
+        sketches.select("doc_id", "text_key").join(texts, "text_key", "left").select("doc_id", F.coalesce("first", "doc_id").alias("first_id")),
+        "equal_texts",
+    )
     singles = sketches.join(same.filter("doc_id = first_id").select("doc_id").distinct(), "doc_id", "left_semi")
     found = components(links(sketches, stored(candidate_pairs(singles), "pairs"), similarity))
     named = same.join(found.select(F.col("doc_id").alias("first_id"), "class_id"), "first_id", "left")
