@@ -20,7 +20,7 @@ Plan:
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -31,6 +31,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from stockbook.operators.validation import OUT_OF_RANGE, parse_item_commands, split_valid
 from stockbook.plans.changes import LedgerChanges, apply_changes, conform
 from stockbook.plans.fold import BatchWriter, columns, materialize, sorted_fold
+from stockbook.plans.numbering import numbered
 from stockbook.schema import MONEY, Tables
 
 NOT_FOUND = "not_found"
@@ -68,7 +69,12 @@ FOLD_OUT = T.StructType(
 
 @dataclass(frozen=True)
 class ItemIdBases:
-    """New ids are ``base + seq``: unique, above all stored ids, stable on retry."""
+    """Where new ids start.
+
+    ``items`` is the last item id given; each valid receive with a price takes
+    the next one, in seq order.  History rows get their base plus the
+    command's seq.
+    """
 
     items: int
     sales: int
@@ -80,6 +86,7 @@ class ItemReplay:
     tables: Tables
     outcomes: DataFrame
     changes: LedgerChanges
+    bases: ItemIdBases  # for the next part of the feed
 
 
 def _max_ids(groups: dict[str, list[tuple[DataFrame, str]]]) -> dict[str, int]:
@@ -102,12 +109,12 @@ def _max_ids(groups: dict[str, list[tuple[DataFrame, str]]]) -> dict[str, int]:
 
 MAX_STOCK = 2**31 - 1  # what the stock column holds
 
-# New ids lie this far above the ids that a ledger starts with, so an id mistyped by a clerk stays unknown.
+# New history ids lie this far above the ids that a ledger starts with.
 ID_GAP = 10**12
 
 
 def id_base(highest: int) -> int:
-    """What new ids add to their command's seq, given the highest id in use.
+    """What new history ids add to their command's seq, given the highest id in use.
 
     The base stays the same as new ids come in, so it doesn't matter how a
     feed is split into batches.  An empty ledger's ids start at its first seq.
@@ -116,15 +123,15 @@ def id_base(highest: int) -> int:
 
 
 def item_id_bases(tables: Tables) -> ItemIdBases:
-    """Bases of new ids, from the stored tables alone, including ids that only history names."""
+    """Bases of new ids, from the stored tables alone."""
     m = _max_ids(
         {
-            "items": [(tables.stock_items, "id"), (tables.item_sales, "item_id"), (tables.item_receipts, "item_id")],
+            "items": [(tables.stock_items, "id")],
             "sales": [(tables.item_sales, "id")],
             "receipts": [(tables.item_receipts, "id")],
         }
     )
-    return ItemIdBases(**{name: id_base(highest) for name, highest in m.items()})
+    return ItemIdBases(items=m["items"], sales=id_base(m["sales"]), receipts=id_base(m["receipts"]))
 
 
 def _carry_key(day, rid):
@@ -138,11 +145,11 @@ def _make_fold(bases: ItemIdBases):
     def fold(batches):
         out = BatchWriter(FOLD_OUT, arrow_schema)
         group = None
-        items: dict[int, list] = {}  # id -> [stock, alive, carry_key, carry_cost, type, supplier]
+        items: dict[int, list] = {}  # id -> [stock, carry_key, carry_cost, type, supplier]
 
         def flush_items():
             for iid, st in items.items():
-                out.add(row_kind=STATE_ROW, item_id=iid, stock=st[0], alive=st[1], item_type=st[4], supplier=st[5])
+                out.add(row_kind=STATE_ROW, item_id=iid, stock=st[0], alive=True, item_type=st[3], supplier=st[4])
 
         for batch in batches:
             c = columns(batch)
@@ -155,7 +162,6 @@ def _make_fold(bases: ItemIdBases):
                 if c["row_kind"][i] == STATE_ROW:
                     items[c["item_id"][i]] = [
                         c["stock"][i],
-                        True,
                         None if c["c_id"][i] is None else _carry_key(c["c_date"][i], c["c_id"][i]),
                         c["c_cost"][i],
                         c["item_type"][i],
@@ -178,27 +184,26 @@ def _make_fold(bases: ItemIdBases):
                 if op == "receive":
                     price = c["price"][i]
                     rkey = (1, day, bases.receipts + seq)
-                    alive = [k for k, v in items.items() if v[1]]
-                    if alive and (items[min(alive)][0] or 0) + qty > MAX_STOCK:
+                    target = min(items, default=None)
+                    if items and (items[target][0] or 0) + qty > MAX_STOCK:
                         out.add(**res, accepted=False, reject_reason=OUT_OF_RANGE)
-                    elif alive:
-                        target = min(alive)
+                    elif items:
                         st = items[target]
                         st[0] = (st[0] or 0) + qty
-                        cost = price if price is not None else (st[3] if st[3] is not None else zero)
-                        if st[2] is None or rkey > st[2]:
-                            st[2], st[3] = rkey, cost
+                        cost = price if price is not None else (st[2] if st[2] is not None else zero)
+                        if st[1] is None or rkey > st[1]:
+                            st[1], st[2] = rkey, cost
                         out.add(**res, accepted=True, entity_id=target, cost=cost)
                     elif price is None:
                         out.add(**res, accepted=False, reject_reason=COST_REQUIRED)
                     else:
-                        new_id = bases.items + seq
-                        items[new_id] = [qty, True, rkey, price, c["g_type"][i], c["g_supp"][i]]
+                        new_id = c["new_id"][i]
+                        items[new_id] = [qty, rkey, price, c["g_type"][i], c["g_supp"][i]]
                         out.add(**res, accepted=True, entity_id=new_id, cost=price)
                 elif op == "sell":
                     target = c["target"][i]
                     st = items.get(target)
-                    if st is None or not st[1]:
+                    if st is None:
                         out.add(**res, accepted=False, reject_reason=NOT_FOUND)
                     elif (st[0] or 0) < qty:
                         out.add(**res, accepted=False, reject_reason=INSUFFICIENT_STOCK)
@@ -207,9 +212,8 @@ def _make_fold(bases: ItemIdBases):
                         out.add(**res, accepted=True, entity_id=target, cost=c["price"][i])
                 else:  # delete: accepted whatever the stock, even for unknown ids
                     target = c["target"][i]
-                    st = items.get(target)
-                    if st is not None and st[1]:
-                        st[1] = False
+                    if items.pop(target, None):
+                        out.add(row_kind=STATE_ROW, item_id=target, alive=False)
                     out.add(**res, accepted=True, entity_id=target)
             if len(out):
                 yield out.flush()
@@ -234,8 +238,9 @@ def _group_of_items(items: DataFrame) -> DataFrame:
     )
 
 
-def _command_groups(valid: DataFrame, stock_items: DataFrame, bases: ItemIdBases) -> DataFrame:
-    """Fold input rows for valid commands, each with its group."""
+def _command_groups(valid: DataFrame, stock_items: DataFrame, new_ids: DataFrame) -> DataFrame:
+    """Fold input rows for valid commands, each with its group and the new id it may use."""
+    valid = valid.join(new_ids, "seq", "left")
     receives = valid.where(F.col("op") == "receive")
     by_key = receives.select(
         F.lit(KEYED).alias("g_kind"),
@@ -244,6 +249,7 @@ def _command_groups(valid: DataFrame, stock_items: DataFrame, bases: ItemIdBases
         F.lit(0).cast("bigint").alias("g_id"),
         "seq",
         "op",
+        "new_id",
         F.lit(None).cast("bigint").alias("target"),
         "qty",
         "price",
@@ -255,8 +261,8 @@ def _command_groups(valid: DataFrame, stock_items: DataFrame, bases: ItemIdBases
     stored = stock_items.where(F.col("item_type").isNotNull() & F.col("supplier").isNotNull()).select(
         F.col("id").alias("_sid"), F.col("item_type").alias("_st"), F.col("supplier").alias("_ss")
     )
-    created = receives.select(
-        (F.col("seq") + F.lit(bases.items)).alias("_nid"), F.col("item_type").alias("_nt"), F.col("supplier").alias("_ns")
+    created = receives.where("new_id IS NOT NULL").select(
+        F.col("new_id").alias("_nid"), F.col("item_type").alias("_nt"), F.col("supplier").alias("_ns")
     )
     named = named.join(stored, named["item_id"] == stored["_sid"], "left").join(
         created, named["item_id"] == created["_nid"], "left"
@@ -271,6 +277,7 @@ def _command_groups(valid: DataFrame, stock_items: DataFrame, bases: ItemIdBases
         F.when(keyed, F.lit(0).cast("bigint")).otherwise(F.col("item_id")).alias("g_id"),
         "seq",
         "op",
+        "new_id",
         F.col("item_id").alias("target"),
         "qty",
         "price",
@@ -303,8 +310,9 @@ def apply_item_commands(
     """Apply item commands in seq order; returns the next tables and one outcome per seq.
 
     ``ops`` restricts the replay to some ops; the others are ignored and get
-    no outcome.  ``bases`` fixes the id bases (a stream keeps the bases of its
-    first batch so its ids equal those of a single batch).
+    no outcome.  ``bases`` says where new ids start; pass the result's
+    ``bases`` along with the next part of a feed, and its ids equal those of
+    the whole feed at once.
     """
     bases = bases or item_id_bases(tables)
     parsed = parse_item_commands(commands)
@@ -314,7 +322,9 @@ def apply_item_commands(
         parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     valid, rejected = split_valid(parsed)
 
-    cmd_rows = _command_groups(valid, tables.stock_items, bases)
+    priced = valid.where((F.col("op") == "receive") & F.col("price").isNotNull())
+    new_ids, last_item = numbered(priced, "seq", bases.items, "new_id")
+    cmd_rows = _command_groups(valid, tables.stock_items, new_ids)
     groups = cmd_rows.select(*GROUP).distinct()
     stored = _group_of_items(tables.stock_items).join(groups, GROUP, "left_semi")
     costs = _last_costs(tables.item_receipts, stored.select("item_id"))
@@ -373,4 +383,4 @@ def apply_item_commands(
         appended={"item_sales": conform(new_sales, "item_sales"), "item_receipts": conform(new_receipts, "item_receipts")},
         removed_items=removed.select(F.col("item_id").alias("id")),
     )
-    return ItemReplay(apply_changes(tables, [changes]), outcomes, changes)
+    return ItemReplay(apply_changes(tables, [changes]), outcomes, changes, replace(bases, items=last_item))

@@ -23,7 +23,7 @@ Plan, as for consumables:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -35,6 +35,7 @@ from stockbook.operators.item_ledger import _max_ids, id_base
 from stockbook.operators.validation import parse_machine_commands, split_valid
 from stockbook.plans.changes import LedgerChanges, apply_changes, conform
 from stockbook.plans.fold import BatchWriter, columns, materialize, sorted_fold
+from stockbook.plans.numbering import numbered
 from stockbook.schema import IN_STOCK, MACHINES, MONEY, RENTED, Tables
 
 NOT_FOUND = "not_found"
@@ -79,6 +80,8 @@ FOLD_OUT = T.StructType(
 
 @dataclass(frozen=True)
 class MachineIdBases:
+    """Where new ids start: the last machine id given, and for history rows what is added to the command's seq."""
+
     machines: int
     sales: int
     rentals: int
@@ -91,31 +94,31 @@ class MachineReplay:
     tables: Tables
     outcomes: DataFrame
     changes: LedgerChanges
+    bases: MachineIdBases  # for the next part of the feed
 
 
 def machine_id_bases(tables: Tables) -> MachineIdBases:
-    """Bases of new ids, from the stored tables alone, including machine ids that only history names."""
-    history = [(getattr(tables, t), "machine_id") for t in ("machine_sales", "rentals", "maintenance", "counter_readings")]
+    """Bases of new ids, from the stored tables alone."""
     m = _max_ids(
         {
-            "machines": [(tables.machines, "id"), *history],
+            "machines": [(tables.machines, "id")],
             "sales": [(tables.machine_sales, "id")],
             "rentals": [(tables.rentals, "id")],
             "maintenance": [(tables.maintenance, "id")],
             "readings": [(tables.counter_readings, "id")],
         }
     )
-    return MachineIdBases(**{name: id_base(highest) for name, highest in m.items()})
+    return MachineIdBases(machines=m.pop("machines"), **{name: id_base(highest) for name, highest in m.items()})
 
 
-def _decide(m: dict[int, dict], c: dict, i: int, bases: MachineIdBases) -> tuple[str | None, int | None, dict]:
+def _decide(m: dict[int, dict], c: dict, i: int) -> tuple[str | None, int | None, dict]:
     """Apply one valid command to the group's machines; returns (reason, entity, extra)."""
     op = c["op"][i]
     if op == "register":
         serial = c["serial_number"][i]
-        if any(r["alive"] and r["serial_number"] == serial for r in m.values()):
+        if any(r["serial_number"] == serial for r in m.values()):
             return DUPLICATE_SERIAL, None, {}
-        new_id = bases.machines + c["seq"][i]
+        new_id = c["new_id"][i]
         m[new_id] = {
             "id": new_id,
             "machine_type": c["machine_type"][i],
@@ -132,7 +135,7 @@ def _decide(m: dict[int, dict], c: dict, i: int, bases: MachineIdBases) -> tuple
         return None, new_id, {}
     target = c["target"][i]
     r = m.get(target)
-    if r is None or not r["alive"]:
+    if r is None:
         return NOT_FOUND, None, {}
     status = r["status"]
     if op == "rent":
@@ -166,7 +169,7 @@ def _decide(m: dict[int, dict], c: dict, i: int, bases: MachineIdBases) -> tuple
     return None, target, {}
 
 
-def _make_fold(bases: MachineIdBases):
+def _make_fold():
     arrow_schema = to_arrow_schema(FOLD_OUT)
     cmd_names = [f.name for f in _CMD_FIELDS if f.name not in ("accepted", "reject_reason", "entity_id", "sale_name", "sale_cost")]
 
@@ -195,7 +198,9 @@ def _make_fold(bases: MachineIdBases):
                 if c["reject_reason"][i] is not None:
                     out.add(row_kind=COMMAND_ROW, seq=c["seq"][i], op=c["op"][i], accepted=False, reject_reason=c["reject_reason"][i])
                     continue
-                reason, entity, extra = _decide(machines, c, i, bases)
+                reason, entity, extra = _decide(machines, c, i)
+                if reason is None and not machines[entity]["alive"]:
+                    out.add(row_kind=STATE_ROW, **machines.pop(entity))
                 out.add(
                     row_kind=COMMAND_ROW,
                     accepted=reason is None,
@@ -225,6 +230,7 @@ def _group_of_machines(machines: DataFrame) -> DataFrame:
 
 _PAYLOAD = [
     "seq",
+    "new_id",
     "op",
     "cmd_date",
     "counter_v",
@@ -242,7 +248,8 @@ _PAYLOAD = [
 ]
 
 
-def _command_groups(valid: DataFrame, machines: DataFrame, bases: MachineIdBases) -> DataFrame:
+def _command_groups(valid: DataFrame, machines: DataFrame, new_ids: DataFrame) -> DataFrame:
+    valid = valid.join(new_ids, "seq", "left")
     registers = valid.where(F.col("op") == "register")
     by_serial = registers.select(
         F.lit(KEYED).alias("g_kind"),
@@ -256,7 +263,7 @@ def _command_groups(valid: DataFrame, machines: DataFrame, bases: MachineIdBases
         F.col("id").alias("_sid"), F.col("serial_number").alias("_ss")
     )
     created = registers.select(
-        (F.col("seq") + F.lit(bases.machines)).alias("_nid"), F.col("serial_number").alias("_ns")
+        F.col("new_id").alias("_nid"), F.col("serial_number").alias("_ns")
     )
     named = named.join(stored, named["machine_id"] == stored["_sid"], "left").join(
         created, named["machine_id"] == created["_nid"], "left"
@@ -333,7 +340,8 @@ def apply_machine_commands(
         parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     valid, rejected = split_valid(parsed)
 
-    cmd_rows = _command_groups(valid, tables.machines, bases)
+    new_ids, last_machine = numbered(valid.where(F.col("op") == "register"), "seq", bases.machines, "new_id")
+    cmd_rows = _command_groups(valid, tables.machines, new_ids)
     groups = cmd_rows.select(*GROUP).distinct()
     state_rows = (
         _group_of_machines(tables.machines).join(groups, GROUP, "left_semi").withColumn("row_kind", F.lit(STATE_ROW))
@@ -350,7 +358,7 @@ def apply_machine_commands(
     fold_in = state_rows.unionByName(cmd_rows, allowMissingColumns=True).withColumn(
         "_order", F.coalesce(F.col("seq"), F.col("id"))
     )
-    decided = sorted_fold(fold_in, GROUP, ["row_kind", "_order"], _make_fold(bases), FOLD_OUT)
+    decided = sorted_fold(fold_in, GROUP, ["row_kind", "_order"], _make_fold(), FOLD_OUT)
     if checkpoint:
         decided = materialize(decided, parsed)
 
@@ -416,4 +424,4 @@ def apply_machine_commands(
         removed_machines=removed,
         closings=closings,
     )
-    return MachineReplay(apply_changes(tables, [changes]), outcomes, changes)
+    return MachineReplay(apply_changes(tables, [changes]), outcomes, changes, replace(bases, machines=last_machine))

@@ -8,8 +8,8 @@ micro-batch runs in ``foreachBatch``:
 2. Rows at or below the last applied seq are late: a repeat of an applied
    seq is ignored, any other late seq is rejected as ``out_of_order``.
 3. The rest is replayed on the tables of the newest snapshot (the stored
-   tables for the first batch) with the id bases fixed by the first batch, so
-   ids equal those of a single batch replay.
+   tables for the first batch); new ids go on where the last batch stopped, so
+   they equal those of a single batch replay.
 4. The batch's changes are published as one snapshot named by the batch id,
    manifest last: the state table (items or machines) whole, only the new
    rows of each history table, the removed parent ids and rental closings,
@@ -191,7 +191,7 @@ class CommandFeedApplier:
             data.update(self._report_state(tables, result.changes))
         top = fresh.agg(F.max("seq")).first()[0]
         new_last = max(x for x in (last_seq, top) if x is not None) if (last_seq, top) != (None, None) else None
-        meta_row = {f.name: getattr(bases, f.name) for f in fields(bases)}
+        meta_row = {f.name: getattr(result.bases, f.name) for f in fields(result.bases)}
         meta_row["last_seq"] = new_last
         self.store.publish(name, data, meta=meta_row)
 

@@ -26,12 +26,14 @@ def replay_items(items, receipts, commands, bases):
         if iid not in carry or key > carry[iid][0]:
             carry[iid] = (key, cost)
     outcomes, new_receipts, new_sales, removed = {}, [], [], set()
+    last_id = bases["items"]
     for c in sorted(commands, key=lambda c: c["seq"]):
         seq, op = c["seq"], c["op"]
         if c["reject_reason"] is not None:
             outcomes[seq] = (op, False, c["reject_reason"], None)
             continue
         if op == "receive":
+            last_id += c["price"] is not None
             matches = [k for k, v in items.items() if v[0] == c["item_type"] and v[1] == c["supplier"]]
             rid = bases["receipts"] + seq
             if matches:
@@ -42,7 +44,7 @@ def replay_items(items, receipts, commands, bases):
                 outcomes[seq] = (op, False, "cost_required", None)
                 continue
             else:
-                t = bases["items"] + seq
+                t = last_id
                 items[t] = [c["item_type"], c["supplier"], c["qty"]]
                 cost = c["price"]
             key = (1, c["cmd_date"], rid)
@@ -79,6 +81,7 @@ def replay_machines(machines, commands, bases):
     """
     machines = {k: dict(v) for k, v in machines.items()}
     outcomes, events = {}, []
+    last_id = bases["machines"]
     for c in sorted(commands, key=lambda c: c["seq"]):
         seq, op = c["seq"], c["op"]
         if c["reject_reason"] is not None:
@@ -86,10 +89,11 @@ def replay_machines(machines, commands, bases):
             continue
         reason, entity, extra = None, None, {}
         if op == "register":
+            last_id += 1
             if any(m["serial_number"] == c["serial_number"] for m in machines.values()):
                 reason = "duplicate_serial"
             else:
-                entity = bases["machines"] + seq
+                entity = last_id
                 machines[entity] = {
                     "id": entity,
                     "machine_type": c["machine_type"],

@@ -2,7 +2,7 @@
 
 import pytest
 
-from stockbook.operators.item_ledger import ID_GAP, apply_item_commands
+from stockbook.operators.item_ledger import apply_item_commands
 from stockbook.plans.snapshot import SnapshotStore
 from stockbook.schema import BUSINESS_TABLES, COMMAND_TABLES, Tables
 from stockbook.sources.tables import read_or_create
@@ -31,13 +31,12 @@ def outcomes(result):
 def test_splitting_a_feed_changes_nothing(spark):
     start = tables(spark, [(10, "ink", "s", 5)])
     sell = {"seq": 2, "cmd_date": "2026-01-01", "op": "sell", "item_id": 11, "quantity": "1", "amount": "9", "customer_name": "A", "customer_phone": "1"}
-    new = {**sell, "seq": 3, "item_id": ID_GAP + 1}
-    rows = [receive(1, "drum", "3"), sell, new]
+    rows = [receive(1, "ink", "3"), sell, receive(3, "drum", "3"), {**sell, "seq": 4, "item_id": 12}]
     whole = outcomes(apply_item_commands(start, feed(spark, *rows)))
     first = apply_item_commands(start, feed(spark, rows[0]))
-    second = apply_item_commands(first.tables, feed(spark, *rows[1:]))
+    second = apply_item_commands(first.tables, feed(spark, *rows[1:]), first.bases)
     assert {**outcomes(first), **outcomes(second)} == whole
-    assert (whole[1][0], whole[2][0], whole[3][0]) == (True, False, True)
+    assert [whole[seq][0] for seq in (1, 2, 3, 4)] == [True, False, True, True]
 
 
 def test_a_stock_overflow_is_rejected_and_the_rest_goes_on(spark):

@@ -45,11 +45,7 @@ def test_stream_equals_batch_and_restarts(spark, scratch_dir, kind, apply):
     q = cs.start_command_stream(spark, kind, feed, root, work, max_files_per_trigger=1)
     q.awaitTermination()
 
-    # new ids are open: the batch replay takes the id bases the stream fixed in its first batch
-    store = cs.SnapshotStore(spark, os.path.join(work, "snapshots"))
-    meta = store.meta(store.latest())
-    bases = kind.bases_type(**{f: meta[f] for f in kind.bases_type.__dataclass_fields__})
-    batch = apply(load_tables(spark, root), read_table(spark, root, kind.feed), bases)
+    batch = apply(load_tables(spark, root), read_table(spark, root, kind.feed))
     got = cs.stream_outcomes(spark, work)
     exp_out = batch.outcomes.select("seq", "op", "accepted", "reject_reason", "entity_id")
     assert 0 < first < exp_out.count()
@@ -97,8 +93,6 @@ def test_streamed_report_equals_report_on_replayed_tables(spark, scratch_dir):
     cs.start_command_stream(spark, cs.ITEM_FEED, feed, root, work, report=True, max_files_per_trigger=1).awaitTermination()
     store = cs.SnapshotStore(spark, os.path.join(work, "snapshots"))
     assert len(store.complete_names()) == 3
-    meta = store.meta(store.latest())
-    bases = cs.ITEM_FEED.bases_type(**{f: meta[f] for f in cs.ITEM_FEED.bases_type.__dataclass_fields__})
-    batch = apply_item_commands(load_tables(spark, root), read_table(spark, root, "item_commands"), bases)
+    batch = apply_item_commands(load_tables(spark, root), read_table(spark, root, "item_commands"))
     t = batch.tables
     assert _rows(cs.stream_report(spark, work)) == _rows(profit_by_item_type(t.item_sales, t.stock_items, t.item_receipts))
