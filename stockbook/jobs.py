@@ -19,6 +19,7 @@ from stockbook.operators import item_reports as ir
 from stockbook.operators import machine_ledger as ml
 from stockbook.operators import machine_reports as mr
 from stockbook.operators import paging as pg
+from stockbook.operators import planning as pn
 from stockbook.operators import resolve as rs
 from stockbook.operators import validation as va
 from stockbook.plans.snapshot import SnapshotStore, batch_name
@@ -409,3 +410,11 @@ UTILIZATION_PERIOD = (dt.date(2025, 1, 1), dt.date(2025, 12, 31))
 
 def machine_utilization(spark: SparkSession, root: str) -> DataFrame:
     return mr.machine_utilization(*_t(spark, root, "machines", "rentals"), *UTILIZATION_PERIOD)
+
+
+def overdue_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return pn.overdue_rentals(*_t(spark, root, "rentals", "machines"), SERVICE_AS_OF)
+
+
+def reorder_plan(spark: SparkSession, root: str) -> DataFrame:
+    return pn.reorder_plan(*_t(spark, root, "stock_items", "item_sales", "item_receipts"), SERVICE_AS_OF)
