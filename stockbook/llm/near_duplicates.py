@@ -9,8 +9,10 @@ Documents that agree in a band of the signature are candidates, and the exact
 multiset overlap of their shingles decides.
 
 Equal texts are one class from the start.  A band that few texts share is
-compared in full; in a band that many share, every text is compared with a
-few leaders, so work grows with the number of texts and not with its square.
+compared in full; in a band that many share, every text is first compared with
+a few leaders, which joins most of its texts into classes.  Texts of such a band
+that are still in different classes are then compared exactly, in blocks of
+similar length.
 """
 
 from __future__ import annotations
@@ -31,8 +33,10 @@ WORDS = 5
 SIMILARITY = 0.8
 COMPONENTS = 128
 BANDS, BAND_ROWS = 40, 8
-# A band shared by up to so many texts is compared in full, a larger one with so many leaders.
+# A band shared by up to so many texts is compared in full, a larger one with so many leaders first.
 SMALL_BAND, LEADERS = 8, 6
+# Texts of a block, and shingles looked at together, when the classes of large bands are compared.
+BLOCK_TEXTS, BLOCK_SHINGLES = 512, 4096
 # Texts are sketched together up to about so many characters.
 CHUNK_CHARS = 1_000_000
 
@@ -186,11 +190,15 @@ def common_shingles(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="int64")
 
 
-def candidate_pairs(singles: DataFrame) -> DataFrame:
-    """Pairs (a, b) of texts that share a band, as far as they need comparing."""
+def shared_bands(singles: DataFrame) -> DataFrame:
+    """(band, doc_id, texts) for every band that several texts share."""
     bands = singles.select("doc_id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("texts")).filter("texts > 1")
-    members = stored(bands.join(shared, "band"), "bands")
+    return bands.join(shared, "band")
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts: all that share a small band, and those of large bands with their leaders."""
     few = members.filter(F.col("texts") <= SMALL_BAND).select("band", "doc_id")
     full = few.select("band", F.col("doc_id").alias("a")).join(few.select("band", F.col("doc_id").alias("b")), "band").filter("a < b")
     many = members.filter(F.col("texts") > SMALL_BAND).select("band", "doc_id")
@@ -238,6 +246,87 @@ def components(edges: DataFrame) -> DataFrame:
         state = now
 
 
+def unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """(doc_id, class_id, family) for the texts of large bands that hold several classes.
+
+    Classes that meet in such a band are of one family, so texts of different
+    families have no large band in common.
+    """
+    many = members.filter(F.col("texts") > SMALL_BAND).select("band", "doc_id").join(classes, "doc_id", "left")
+    many = many.select("band", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    mixed = many.groupBy("band").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most")).filter("least < most")
+    met = stored(many.join(mixed, "band").select("doc_id", "class_id", "least").distinct(), "unsettled")
+    families = components(met.select(F.col("class_id").alias("a"), F.col("least").alias("b")))
+    families = families.select(F.col("doc_id").alias("class_id"), F.col("class_id").alias("family"))
+    return met.select("doc_id", "class_id").distinct().join(families, "class_id", "left").select(
+        "doc_id", "class_id", F.coalesce("family", "class_id").alias("family")
+    )
+
+
+def linked_classes(n: np.ndarray, classes: np.ndarray, packed: list[bytes], right: np.ndarray, similarity: float) -> np.ndarray:
+    """Pairs of different classes that a link joins, of texts left and ``right`` of a block pair, or all if none is right.
+
+    A text can only have a link if enough of its shingles occur in other texts
+    too; the overlaps of those that remain are products of 0/1 matrices.
+    """
+    keys, row = np.concatenate([np.frombuffer(p, np.uint32) for p in packed]), np.repeat(np.arange(len(n)), n)
+    while True:
+        _, column, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        common = counts[column] > 1
+        able = np.bincount(row[common], minlength=len(n)) >= similarity * n
+        keep = common & able[row]
+        if keep.all():
+            break
+        keys, row = keys[keep], row[keep]
+    a = np.flatnonzero(able & ~right)
+    b = np.flatnonzero(able & right) if right.any() else a
+    if not len(a) or not len(b):
+        return np.empty((0, 2), np.int64)
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    both = np.zeros((len(a), len(b)), np.float32)
+    for low in range(0, len(counts), BLOCK_SHINGLES):
+        part = slice(*np.searchsorted(column, [low, low + BLOCK_SHINGLES]))
+        has = np.zeros((len(n), BLOCK_SHINGLES), np.float32)
+        has[row[part], column[part] - low] = 1
+        both += has[a] @ has[b].T
+    x, y = np.nonzero((both >= similarity * (n[a][:, None] + n[b] - both)) & (classes[a][:, None] != classes[b]))
+    return np.unique(np.sort(np.stack([classes[a[x]], classes[b[y]]], axis=1), axis=1), axis=0)
+
+
+def class_links(sketches: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Pairs (a, b) of classes of one family that have a link between their texts.
+
+    A family's texts are dealt into blocks by length, so that linked texts are
+    in blocks of the same level or the next.  Each pair of such blocks is
+    compared by itself, however large the family is.
+    """
+    step = float(np.log(max(1 / similarity, 1.01)))
+    sized = stored(
+        texts.join(sketches.select("doc_id", "n", "shingles"), "doc_id").withColumn("level", F.floor(F.log("n") / step)), "unsettled_texts"
+    )
+    sizes = sized.groupBy("family", "level").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("parts"))
+    blocks = sizes.select("family", "level", F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1)).alias("part"))
+    other = blocks.select("family", F.col("level").alias("level_b"), F.col("part").alias("part_b"))
+    near = "level_b = level + 1 OR level_b = level AND part_b >= part"
+    pairs = blocks.join(other, "family").filter(near).withColumn("pair", F.struct("level", "part", "level_b", "part_b"))
+    left = pairs.select("family", "level", "part", "pair", F.lit(False).alias("right"))
+    right = pairs.filter("level != level_b OR part != part_b").select(
+        "family", F.col("level_b").alias("level"), F.col("part_b").alias("part"), "pair", F.lit(True).alias("right")
+    )
+    dealt = sized.join(sizes, ["family", "level"]).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+    placed = dealt.join(left.union(right), ["family", "level", "part"]).select(
+        "family", F.to_json("pair").alias("pair"), "right", "class_id", "n", "shingles"
+    )
+
+    def compare(block: pa.Table) -> pa.Table:
+        n, classes, right = (block.column(c).to_numpy() for c in ("n", "class_id", "right"))
+        found = linked_classes(n, classes, block.column("shingles").to_pylist(), right.astype(bool), similarity)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    return placed.groupBy("family", "pair").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id) for every document: the smallest id among its near duplicates.
 
@@ -253,7 +342,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         "equal_texts",
     )
     singles = sketches.join(same.filter("doc_id = first_id").select("doc_id").distinct(), "doc_id", "left_semi")
-    found = components(links(sketches, stored(candidate_pairs(singles), "pairs"), similarity))
+    members = stored(shared_bands(singles), "bands")
+    first = components(links(sketches, stored(candidate_pairs(members), "pairs"), similarity))
+    joined = components(stored(class_links(sketches, unsettled(members, first), similarity), "class_links"))
+    # The text that names a class has no row of its own in ``first``.
+    joined = stored(joined.select(F.col("doc_id").alias("old"), F.col("class_id").alias("new")), "joined_classes")
+    moved = first.join(joined, F.col("class_id") == F.col("old"), "left").select("doc_id", F.coalesce("new", "class_id").alias("class_id"))
+    found = moved.union(joined.select("old", "new"))
     named = same.join(found.select(F.col("doc_id").alias("first_id"), "class_id"), "first_id", "left")
     return named.groupBy("doc_id").agg(F.min(F.coalesce("class_id", "first_id")).alias("class_id"))
 

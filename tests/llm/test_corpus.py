@@ -114,6 +114,18 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(classes.values()))
 
 
+def test_pairs_within_a_large_family_are_found(spark):
+    # All texts share a template and overlap by 0.78; the two of each pair share two shingles more and overlap by 0.802.
+    rng = random.Random(6)
+    template = words(rng, 164)
+    texts = []
+    for _ in range(40):
+        own = words(rng, 2)
+        texts += [f"{template} {own} {words(rng, 20)}" for _ in range(2)]
+    classes = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(spark, texts)).collect()}
+    assert classes == {k: k - k % 2 for k in range(len(texts))}
+
+
 def test_a_repeated_document_and_one_without_an_id(spark):
     rows = [(1, "some words that are here twice", None, None, None, None)] * 2 + [(None, "no id", None, None, None, None)] * 2
     kept = without_near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
