@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockbook.llm.frames import free_name
+from stockbook.llm.frames import free_name, stored
 
 WORD = re.compile(r"\w+")
 WINDOW, STRIDE = 64, 48
@@ -38,9 +38,10 @@ CACHED_WORDS = 200_000
 STEPS = 40  # of an epoch at least, about; small samples are shown several times
 DECAY = 0.5  # of embeddings, by step and learning rate
 
-# Bounds of the training sample: documents per class, and characters of a document.
+# Bounds of the training sample for each class: documents, and characters of them all.
 SAMPLE_PER_CLASS = 3000
-SAMPLE_CHARS = 3000
+SAMPLE_CHARS = 9_000_000
+SHOWN = 8  # windows of a document in an epoch, until the network can tell which ones matter
 
 
 def ngram_ids(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -204,14 +205,23 @@ def add_rows(ids: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     return np.stack([np.bincount(ids, weights=rows[:, d], minlength=size) for d in range(rows.shape[1])], axis=1).astype(np.float32)
 
 
+def some_windows(windows: np.ndarray, text: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Up to ``SHOWN`` of the windows of each text, at random."""
+    mixed = rng.permutation(windows)
+    mixed = mixed[np.argsort(text[mixed], kind="stable")]
+    _, first, counts = np.unique(text[mixed], return_index=True, return_counts=True)
+    return mixed[np.arange(len(mixed)) - np.repeat(first, counts) < SHOWN]
+
+
 def fit(texts: list[str], toxic: np.ndarray, epochs: int = 6, seed: int = 7) -> Network:
     """Fit the network to labelled texts.
 
     A label is about the document, not about each window: after two epochs,
     windows of toxic documents that the network finds clean are left out,
     except for the most toxic one of each document, and the clean windows
-    that it finds most toxic are shown again.  A fifth of the texts is set
-    aside to scale document scores to probabilities.
+    that it finds most toxic are shown again.  Until then a long document
+    shows some of its windows, drawn anew in each epoch.  A fifth of the texts
+    is set aside to scale document scores to probabilities.
     """
     rng = np.random.default_rng(seed)
     split = [[sys.intern(w) for w in WORD.findall(t.lower())] for t in texts]
@@ -231,9 +241,10 @@ def fit(texts: list[str], toxic: np.ndarray, epochs: int = 6, seed: int = 7) ->
     apart = rng.random(len(texts)) < 0.2
     dirty = np.flatnonzero(~apart[text] & (toxic[text] == 1))
     clean = rng.permutation(np.flatnonzero(~apart[text] & (toxic[text] == 0)))
-    few = 1 + len(dirty) * 3 // 2
-    use = np.concatenate([dirty, clean[:few]])
+    few = 1 + len(some_windows(dirty, text, rng)) * 3 // 2
     for epoch in range(epochs):
+        if epoch < 2:
+            use = np.concatenate([some_windows(dirty, text, rng), clean[:few]])
         if epoch in (2, 4):
             table = np.concatenate([np.zeros((1, INPUT), np.float32), net.embed(known[1:], grams, starts)[0]])
             logits = score_windows(net, table, ids, first, size)
@@ -339,16 +350,29 @@ class Scorer:
 def training_sample(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> tuple[list[str], np.ndarray]:
     """Up to ``per_class`` labelled texts of each class, in an order that hashing the ids gives.
 
-    Texts of over ``SAMPLE_CHARS`` characters aren't taken: their label says
-    little about a single window, and the sample's size stays bounded.
+    Texts of every length are taken whole, until a class has ``SAMPLE_CHARS``
+    characters; its first text is always taken.  Labels of both classes with
+    texts for only one are an error, as nothing could be learnt from them.
     """
     order = F.xxhash64("doc_id")
-    found = []
+    known = labels.filter("toxic IN (0, 1)").select("doc_id", "toxic").distinct()
+    sizes = docs.select("doc_id", F.length("text").alias("chars")).filter("chars > 0").groupBy("doc_id").agg(F.sum("chars").alias("chars"))
+    sizes = stored(known.join(sizes, "doc_id"), "labelled_sizes")
+    chosen = []
     for kind in (0, 1):
-        known = labels.filter(F.col("toxic") == kind).select("doc_id").distinct().orderBy(order).limit(2 * per_class)
-        ids = docs.sparkSession.createDataFrame(known.collect(), known.schema)  # so few that they reach every task
-        texts = docs.select("doc_id", "text").filter(F.length("text").between(1, SAMPLE_CHARS)).join(ids, "doc_id")
-        found += [(r.text, kind) for r in texts.orderBy(order, "text").limit(per_class).collect()]
+        held = 0
+        for row in sizes.filter(F.col("toxic") == kind).orderBy(order, "doc_id").limit(per_class).collect():
+            held += row.chars
+            if held > SAMPLE_CHARS and held > row.chars:
+                break
+            chosen.append((row.doc_id, kind))
+    kinds = {kind for _, kind in chosen}
+    if len(kinds) == 1 and known.select("toxic").distinct().count() == 2:
+        raise ValueError(f"no document with a text is labelled toxic = {1 - kinds.pop()}, though such labels exist")
+    ids = docs.sparkSession.createDataFrame(chosen, T.StructType([known.schema["doc_id"], T.StructField("kind", T.IntegerType())]))
+    texts = docs.select("doc_id", "text").filter(F.length("text") > 0).join(F.broadcast(ids), "doc_id")
+    found = sorted((r.kind, r.doc_id, r.text) for r in texts.collect())
+    found = [(text, kind) for kind, _, text in found]
     return [text for text, _ in found], np.array([kind for _, kind in found], np.float32)
 
 

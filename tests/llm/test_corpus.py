@@ -223,6 +223,18 @@ def test_toxicity_learns_words_and_stems():
     assert toxicity.Scorer(toxicity.fit([], np.zeros(0, np.float32))).scores(["word"])[0] < 0.5
 
 
+def test_toxicity_is_learnt_from_long_texts(spark):
+    rng = random.Random(8)
+    # Made-up insults in every third text; no text is under 3,000 characters.
+    texts = [words(rng, 700) + (" zorgon vexil " + words(rng, 50)) * (k % 3 == 0) for k in range(240)]
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(240)], "doc_id long, toxic int")
+    sample, kinds = toxicity.training_sample(documents(spark, texts), labels)
+    assert sorted(sample) == sorted(texts) and kinds.sum() == 80
+    assert len(toxicity.training_sample(documents(spark, texts), labels, 10)[0]) == 20
+    with pytest.raises(ValueError, match="toxic = 1"):
+        toxicity.training_sample(documents(spark, texts).filter("doc_id % 3 != 0"), labels)
+
+
 def test_urls_are_judged_by_the_lists_of_their_day(spark):
     notes = [
         ("l", "Bad.example", "2024-01-10", True), ("l", "bad.example", "2024-02-10", False), ("l", "http://ok.example/ads/", "2024-01-01", True),
