@@ -20,14 +20,21 @@ def plain_address(url: Column) -> Column:
     return F.rtrim(F.concat(F.rtrim(host, F.lit(".")), F.regexp_replace(rest, r"^[^/]*", "")), F.lit("/"))
 
 
+def full_address(url: Column) -> Column:
+    """The plain address with its query, if it has one."""
+    address = plain_address(url)
+    query = F.regexp_extract(F.regexp_replace(F.trim(url), r"#[\s\S]*$", ""), r"\?[\s\S]+$", 0)
+    return F.when(address == "", address).otherwise(F.concat(address, query))
+
+
 def match_keys(url: Column) -> Column:
-    """What an entry may say to match an address: its host, the domains above it, and each path prefix."""
+    """What an entry may say to match an address: its host, the domains above it, each path prefix, and all of it with its query."""
     address = plain_address(url)
     labels = F.split(F.split(address, "/")[0], r"\.")
     steps = F.split(address, "/")
     domains = F.transform(labels, lambda x, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
     paths = F.transform(steps, lambda x, i: F.array_join(F.slice(steps, 1, i + 1), "/"))
-    return F.filter(F.array_distinct(F.concat(domains, paths)), lambda x: x != "")
+    return F.filter(F.array_distinct(F.concat(domains, paths, F.array(full_address(url)))), lambda x: x != "")
 
 
 def validity(entries: DataFrame) -> DataFrame:
@@ -35,10 +42,11 @@ def validity(entries: DataFrame) -> DataFrame:
 
     ``entries`` has list_name, value, noted_at and listed (true: added, false:
     removed).  Of notes at the same time, an addition wins.  Notes without a
-    value, a time or a direction say nothing.
+    value, a time or a direction say nothing.  A value with a query is about
+    that one address, not about the others of its path.
     """
     notes = entries.select(
-        plain_address(F.col("value")).alias("key"), F.coalesce("list_name", F.lit("")).alias("list_name"), "noted_at", "listed"
+        full_address(F.col("value")).alias("key"), F.coalesce("list_name", F.lit("")).alias("list_name"), "noted_at", "listed"
     ).filter("key != '' AND noted_at IS NOT NULL AND listed IS NOT NULL")
     states = notes.groupBy("key", "list_name", "noted_at").agg(F.max("listed").alias("listed"))
     times = Window.partitionBy("key", "list_name").orderBy("noted_at")

@@ -235,6 +235,19 @@ def test_toxicity_is_learnt_from_long_texts(spark):
         toxicity.training_sample(documents(spark, texts).filter("doc_id % 3 != 0"), labels)
 
 
+def test_an_entry_with_a_query_blocks_only_that_address(spark):
+    entries = spark.createDataFrame(
+        [("l", "http://a.example/view?id=7", "2024-01-01", True), ("l", "a.example/all/", "2024-01-01", True)],
+        "list_name string, value string, noted_at string, listed boolean",
+    )
+    seen = {
+        "https://A.example/view/?id=7#top": 1, "http://a.example/view?id=8": 0, "http://a.example/view": 0, "http://a.example/view?id=7/8": 0,
+        "http://a.example/all?id=7": 1, "http://a.example/all": 1, "?id=7": 0,
+    }
+    captures = spark.createDataFrame([(k, u, "2024-02-01") for k, u in enumerate(seen)], "page_id long, url string, fetched_at string")
+    assert {r.url: r.matches for r in filter_urls(captures, entries).collect()} == seen
+
+
 def test_urls_are_judged_by_the_lists_of_their_day(spark):
     notes = [
         ("l", "Bad.example", "2024-01-10", True), ("l", "bad.example", "2024-02-10", False), ("l", "http://ok.example/ads/", "2024-01-01", True),
