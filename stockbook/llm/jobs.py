@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockbook.llm import mixing, packing, toxicity
 from stockbook.llm import near_duplicates as nd
 from stockbook.llm.exact_search import exact_top_k
+from stockbook.llm.filter_audit import audit_filters
 from stockbook.llm.frames import read_table
 from stockbook.llm.multi_index import nearest_neighbours
 from stockbook.llm.token_files import token_files_read_back
@@ -53,3 +54,8 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
 def web_archives(spark: SparkSession, root: str) -> DataFrame:
     """All pages written to web archives, and what the archives hold."""
     return archives_read_back(read_table(spark, root, "pages"))
+
+
+def filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How five quality filters interact over all documents, by language and order."""
+    return audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))

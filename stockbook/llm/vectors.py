@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 SLAB = 8192  # queries sent to the executors at once, on average
 
 
-def usable(vectors: DataFrame) -> DataFrame:
-    """(vec_id, embedding) of the rows whose vector has components, all of them finite."""
+def usable(vectors: DataFrame, *more: str) -> DataFrame:
+    """(vec_id, embedding) and ``more`` columns of the rows whose vector has components, all of them finite."""
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)) & ~F.isnan(x.cast("double")))
-    return vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).filter(
+    return vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), *more).filter(
         F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite
     )
 
