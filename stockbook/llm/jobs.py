@@ -9,6 +9,7 @@ from stockbook.llm import near_duplicates as nd
 from stockbook.llm.exact_search import exact_top_k
 from stockbook.llm.filter_audit import audit_filters
 from stockbook.llm.frames import read_table
+from stockbook.llm.language_model import score_documents
 from stockbook.llm.multi_index import nearest_neighbours
 from stockbook.llm.token_files import token_files_read_back
 from stockbook.llm.warc import archives_read_back
@@ -59,3 +60,8 @@ def web_archives(spark: SparkSession, root: str) -> DataFrame:
 def filter_audit(spark: SparkSession, root: str) -> DataFrame:
     """How five quality filters interact over all documents, by language and order."""
     return audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def document_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """The log-probability of every document, learnt from the documents outside the held-out tenth."""
+    return score_documents(read_table(spark, root, "documents"))
