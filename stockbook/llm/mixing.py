@@ -9,7 +9,12 @@ has to be counted out row by row.  The copies are then shuffled globally.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockbook.llm.frames import free_name, stored
@@ -18,27 +23,35 @@ from stockbook.llm.frames import free_name, stored
 SMOOTHING = 0.7
 
 
-def poisson_table(mean: Column) -> Column:
-    """P(X <= k) for k = 0, 1, ... as far as doubles tell it from 1."""
-    last = F.ceil(mean + 12 * F.sqrt(mean) + 20)
-    start = F.struct((-mean).alias("log_p"), F.exp(-mean).alias("total"), F.array(F.exp(-mean)).alias("steps"))
+def poisson_steps(mean: float) -> tuple[int, np.ndarray]:
+    """The least number of copies that a mean makes likely at all, and P(X <= k) from there on."""
+    if mean <= 0:
+        return 0, np.ones(1)
+    spread = 12 * math.sqrt(mean) + 20
+    first = max(0, math.floor(mean - spread))
+    later = np.arange(first + 1, math.ceil(mean + spread) + 1)
+    log_p = first * math.log(mean) - mean - math.lgamma(first + 1) + np.concatenate([[0], np.cumsum(math.log(mean) - np.log(later))])
+    total = np.cumsum(np.exp(log_p))
+    return first, total / total[-1]
 
-    def add(state: Column, k: Column) -> Column:
-        log_p = state["log_p"] + F.log(mean) - F.log(k.cast("double"))
-        total = state["total"] + F.exp(log_p)
-        return F.struct(log_p.alias("log_p"), total.alias("total"), F.array_append(state["steps"], total).alias("steps"))
 
-    counted = F.aggregate(F.sequence(F.lit(1).cast("long"), last), start, add, lambda s: s["steps"])
-    return F.when(mean > 0, counted).otherwise(F.array(F.lit(1.0)))
+def poisson_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(source, first, steps) for each source's rate; a source without text keeps its documents single."""
+    for batch in batches:
+        source, characters, rates = (column.to_pylist() for column in batch.columns)
+        found = [poisson_steps(rate) if n else (1, np.ones(1)) for n, rate in zip(characters, rates)]
+        steps = pa.array([s for _, s in found], pa.list_(pa.float64()))
+        yield pa.RecordBatch.from_arrays([pa.array(source, pa.string()), pa.array([f for f, _ in found], pa.int64()), steps], names=["source", "first", "steps"])
 
 
 def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, volume: float = 1.0) -> DataFrame:
     """Mean number of copies of a document, by source: (source, characters, rate).
 
     The mix is to hold ``volume`` times the corpus's characters, shared out by
-    ``weights``; sources missing there weigh nothing.  Documents without a
-    source are a source of their own (None in ``weights``).  A source that
-    holds no text can't reach any share; its documents stay single.
+    ``weights``; sources missing there weigh nothing, so nothing is left if
+    no source has a weight.  Documents without a source are a source of their
+    own (None in ``weights``).  A source that holds no text can't reach any
+    share; its documents stay single.
     """
     sizes = docs.groupBy("source").agg(F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("characters"))
     if weights is None:
@@ -49,7 +62,7 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, v
             if name is not None:
                 weight = F.when(F.col("source") == name, float(value)).otherwise(weight)
     every = Window.partitionBy()
-    share = F.col("weight") / F.sum("weight").over(every)
+    share = F.col("weight") / F.nullif(F.sum("weight").over(every), F.lit(0.0))
     rate = share * volume * F.sum("characters").over(every) / F.col("characters")
     return sizes.withColumn("weight", weight).select(
         "source", "characters", F.when(F.col("characters") > 0, F.coalesce(rate, F.lit(0.0))).otherwise(1.0).alias("rate")
@@ -65,19 +78,18 @@ def mix_sources(
     Rows equal in id and text are repeated equally often.  Null texts count
     as empty, and an empty table stays empty.
     """
-    names = {k: free_name(docs, k) for k in ("mix_source", "mix_steps", "mix_copy")}
+    names = {k: free_name(docs, k) for k in ("mix_source", "mix_first", "mix_steps", "mix_copy")}
     rates = repetition_rates(docs, weights, volume)
     # Stored, so that the planner knows their size before it decides to shuffle the texts.
-    steps = stored(
-        rates.select(F.col("source").alias(names["mix_source"]), poisson_table(F.col("rate")).alias(names["mix_steps"])), "mix_rates"
-    )
+    tables = rates.select(F.col("source").cast("string"), "characters", "rate").mapInArrow(poisson_tables, "source string, first long, steps array<double>")
+    steps = stored(tables.toDF(names["mix_source"], names["mix_first"], names["mix_steps"]), "mix_rates")
     drawn = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
-    copies = F.size(F.filter(names["mix_steps"], lambda p: p <= drawn))
+    copies = F.col(names["mix_first"]) + F.size(F.filter(names["mix_steps"], lambda p: p <= drawn))
     repeated = (
         docs.join(steps, F.col("source").eqNullSafe(F.col(names["mix_source"])))
         .withColumn(names["mix_copy"], copies)
         .filter(F.col(names["mix_copy"]) > 0)
-        .withColumn(names["mix_copy"], F.explode(F.sequence(F.lit(1), F.col(names["mix_copy"]))))
+        .withColumn(names["mix_copy"], F.explode(F.sequence(F.lit(1), F.col(names["mix_copy"]).cast("int"))))
     )
     place = F.xxhash64(F.lit(seed + 1), "doc_id", names["mix_copy"], F.crc32("text"))
     shuffled = repeated.repartition(place).sortWithinPartitions(F.xxhash64(place))
