@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 SLAB = 8192  # queries sent to the executors at once, on average
@@ -30,20 +30,31 @@ def matrices(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield ids[rows], values[starts[rows][:, None] + np.arange(size)]
 
 
+def single(queries: DataFrame) -> DataFrame:
+    """One row for each id; if an id repeats, its first vector in the order of arrays asks."""
+    return queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+
+
+def lengths(queries: DataFrame) -> list[tuple[int, int]]:
+    """(components, rows) for every length of vector."""
+    return sorted(map(tuple, queries.groupBy(F.size("embedding")).count().collect()))
+
+
+def dealt(queries: DataFrame, count: int, size: int = SLAB) -> Iterator[list[Row]]:
+    """``count`` rows in lists of about ``size``, ids ascending."""
+    parts = -(-count // size)
+    for k in range(parts):
+        rows = queries.filter(F.pmod(F.xxhash64("vec_id"), F.lit(parts)) == k).collect()
+        if rows:
+            yield sorted(rows, key=lambda r: r.vec_id)
+
+
 def slabs(queries: DataFrame, size: int = SLAB) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The queries as (ids, matrix), ids ascending and distinct, about ``size`` at a time.
-
-    The vectors of a slab have one length.  If an id repeats, its first
-    vector in the order of arrays asks.
-    """
-    single = queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    for (length, count) in sorted(map(tuple, single.groupBy(F.size("embedding")).count().collect())):
-        parts = -(-count // size)
-        for k in range(parts):
-            rows = single.filter((F.size("embedding") == length) & (F.pmod(F.xxhash64("vec_id"), F.lit(parts)) == k)).collect()
-            if rows:
-                rows.sort(key=lambda r: r.vec_id)
-                yield np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows], float)
+    """The queries as (ids, matrix), ids ascending and distinct, about ``size`` at a time; a slab's vectors have one length."""
+    asking = single(queries)
+    for length, count in lengths(asking):
+        for rows in dealt(asking.filter(F.size("embedding") == length), count, size):
+            yield np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows], float)
 
 
 def own_rows(queries: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

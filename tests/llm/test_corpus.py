@@ -183,6 +183,26 @@ def test_neighbours_of_a_small_table_are_complete_and_recall_is_high(spark):
     assert len(got & want) >= 0.9 * len(want)
 
 
+def test_neighbours_of_odd_vectors(spark):
+    rows = [(k, [float(k % 5 - 2)]) for k in range(40)] + [(3, [1.0]), (3, [1.0]), (90, [0.0]), (91, None), (92, []), (93, [1.0, 2.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = nearest_neighbours(vectors, vectors.filter("vec_id IN (4, 90, 93)"), k=3).collect()
+    assert [(r.query_id, r.rank, r.vec_id, r.score) for r in got] == [(4, 1, 9, 4.0), (4, 2, 14, 4.0), (4, 3, 19, 4.0)]
+    empty = vectors.filter("vec_id < 0")
+    assert nearest_neighbours(empty, empty).count() == nearest_neighbours(empty, vectors).count() == nearest_neighbours(vectors, empty).count() == 0
+
+
+def test_mixing_at_the_edges(spark):
+    blank = documents(spark, [None] * 300, "blank")
+    assert mix_sources(blank).count() == 300  # no text can reach a share, so each stays once
+    texts = documents(spark, ["some words"] * 50)
+    assert mix_sources(texts, {"elsewhere": 1.0}).count() == 0
+    tiny = documents(spark, ["ab"], "tiny").union(documents(spark, ["x" * 1000] * 200, "large"))
+    copies = {r.source: r["count"] for r in mix_sources(tiny, {"tiny": 1.0, "large": 1.0}).groupBy("source").count().collect()}
+    assert abs(copies["tiny"] - 50_000) < 1500 and 50 < copies["large"] < 150
+    assert mix_sources(documents(spark, [])).count() == 0
+
+
 def test_archives_round_trip_and_roll(spark):
     long = "<p>" + "shared " * 30
     pages = [(3, "http://a/", long), (1, "http://b/ x\r\n", long), (2, None, None), (5, "", "short"), (4, "http://c/", "short"), (6, "http://d/é", long + "é\r\n\r\n")]
