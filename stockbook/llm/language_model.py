@@ -45,7 +45,7 @@ TRAINER_TOKENS = 400_000  # for one trainer, at least
 TURNS, STEPS = 3, 100  # averaging turns, and steps of a trainer in each, at least
 
 GROUPED_WORDS = 200_000
-CHUNK_TOKENS = 4_000_000  # scored side by side
+CHUNK_TOKENS = 2_000_000  # scored side by side
 
 
 def split_words(text: bytes | None) -> list[bytes]:
@@ -74,6 +74,18 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The words above the lowest count, in steps of a few per cent, that no more than ``most`` words exceed."""
+    step = F.floor(F.log2("n") * 32)
+    held, least = 0, 0
+    for row in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > most:
+            least = row.step + 1
+            break
+    return counts.filter(step >= least)
+
+
 def letter_triples(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of three neighbouring bytes, ends included: (flat buckets, first of each word)."""
     codes = np.frombuffer(b"\n" + b"\n".join(words) + b"\n", np.uint8).astype(np.uint32)
@@ -226,7 +238,7 @@ def learnt(docs: DataFrame) -> tuple[DataFrame, Lexicon, net.Weights]:
     texts = docs.filter(~held_out()).select("doc_id", F.col("text").cast("binary").alias("text"))
     counts = stored(word_counts(texts.select("text")), "word_counts")
     tokens, distinct, documents = counts.agg(F.sum("n"), F.count("*"), F.max(F.when(F.col("word") == END, F.col("n")))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(LOOKED_UP).toArrow()
+    top = most_frequent(counts, LOOKED_UP).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     some = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, (documents or 0) // LETTER_DOCUMENTS))) == 0)
     lexicon = Lexicon(top["word"].to_pylist(), top["n"].to_numpy().astype(float), tokens or 0, distinct, letter_table(some.select("text")))
     own = lexicon.words[: lexicon.frequent]
