@@ -11,7 +11,7 @@ import numpy as np
 from pyspark import Broadcast, SparkContext
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 # Words of the texts encoded together, and new words handed to the tokenizer as one text.
 GROUPED_WORDS, JOINED_WORDS = 200_000, 1000
 BETWEEN = "0"

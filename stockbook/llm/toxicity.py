@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 import sys
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -27,14 +27,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockbook.llm.frames import free_name, stored
+from stockbook.llm.tokens import word_encoder
 
 WORD = re.compile(r"\w+")
 WINDOW, STRIDE = 64, 48
 INPUT, HIDDEN = 16, 16
 NGRAMS = (3, 4, 5)
 NGRAM_BUCKETS = 1 << 15
-CHUNK = 1024  # windows computed at once
-CACHED_WORDS = 200_000
+CHUNK = 512  # windows computed at once
+CACHED_WORDS = 100_000
+NUMBERED_WORDS = 20_000  # words whose n-grams are numbered or embedded at once
+SCORED_ROWS, GROUPED_WORDS = 2000, 100_000  # of the texts scored together
 STEPS = 40  # of an epoch at least, about; small samples are shown several times
 DECAY = 0.5  # of embeddings, by step and learning rate
 
@@ -45,7 +48,18 @@ SHOWN = 8  # windows of a document in an epoch, until the network can tell which
 
 
 def ngram_ids(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the character n-grams of ``words``: (flat ids, first position of each word).
+    """Buckets of the character n-grams of ``words``: (flat ids, first position of each word)."""
+    ids, starts, length = [np.empty(0, np.uint16)], [np.empty(0, np.int64)], 0
+    for k in range(0, len(words), NUMBERED_WORDS):
+        found, first = some_ngram_ids(words[k : k + NUMBERED_WORDS])
+        ids.append(found)
+        starts.append(first + length)
+        length += len(found)
+    return np.concatenate(ids), np.concatenate(starts)
+
+
+def some_ngram_ids(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """``ngram_ids`` of some thousand words.
 
     Words are laid out in one array with a line break around each; an n-gram
     may touch the breaks but not cross them.  Bucket 0 marks the ones that do.
@@ -55,7 +69,7 @@ def ngram_ids(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     padded = np.concatenate([codes, np.full(max(NGRAMS), 10, np.uint64)])
     inside = np.concatenate([breaks, np.ones(max(NGRAMS), bool)])
     n = len(codes) - 1
-    ids = np.zeros((n, len(NGRAMS)), np.int64)
+    ids = np.zeros((n, len(NGRAMS)), np.uint16)
     for k, size in enumerate(NGRAMS):
         mixed = np.full(n, size, np.uint64)
         crossed = np.zeros(n, bool)
@@ -117,12 +131,14 @@ class Network:
     def embed(self, known: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Input vectors of words, and how many n-grams each has."""
         w = self.weights
-        counts = np.maximum(np.add.reduceat((ids > 0).astype(np.float32), starts), 1)
-        vectors = np.where(known[:, None] > 0, w["words"][known], 0)
+        vectors = w["words"][known]
+        vectors[known == 0] = 0
+        counts = np.empty(len(starts), np.float32)
         ends = np.append(starts[1:], len(ids))
-        for k in range(0, len(starts), 10_000):  # n-grams of so many words at once
-            part = slice(k, k + 10_000)
+        for k in range(0, len(starts), NUMBERED_WORDS):
+            part = slice(k, k + NUMBERED_WORDS)
             own = ids[starts[k] : ends[part][-1]]
+            counts[part] = np.maximum(np.add.reduceat((own > 0).astype(np.float32), starts[part] - starts[k]), 1)
             grams = w["ngrams"][own]
             grams[own == 0] = 0
             vectors[part] += np.add.reduceat(grams, starts[part] - starts[k], axis=0) / counts[part, None]
@@ -324,7 +340,7 @@ class Scorer:
             self.ids.update(zip(new, range(len(self.ids) + 1, len(self.ids) + 1 + len(new))))
         return np.fromiter(map(self.ids.__getitem__, words), np.int64, len(words))
 
-    def scores(self, texts: list[str | None]) -> np.ndarray:
+    def scores(self, texts: Sequence[str | None]) -> np.ndarray:
         """Probability that each text is toxic; 0 for texts without a word."""
         out = np.zeros(len(texts))
         group: list[list[str]] = []
@@ -336,7 +352,7 @@ class Scorer:
                 group.append(words)
                 at.append(k)
                 held += len(words)
-            if group and (held > 200_000 or k == len(texts) - 1):
+            if group and (held > GROUPED_WORDS or k == len(texts) - 1):
                 ids = self.number([w for words in group for w in words])
                 text_of, first, size = windows_of(np.array([len(words) for words in group]))
                 top = np.full(len(group), -np.inf)
@@ -386,9 +402,11 @@ def score_toxicity(docs: DataFrame, net: Network, score: str = "score") -> DataF
     shared = docs.sparkSession.sparkContext.broadcast((net.weights, net.vocabulary, net.scale))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_encoder.cache_clear()  # an earlier stage's words, if this Python worker ran it
         scorer = Scorer(Network(*shared.value))
         for batch in batches:
-            scores = pa.array(scorer.scores(batch.column(at).to_pylist()), pa.float64())
+            parts = (batch.column(at).slice(k, SCORED_ROWS).to_pylist() for k in range(0, batch.num_rows, SCORED_ROWS))
+            scores = pa.array(np.concatenate([np.empty(0), *map(scorer.scores, parts)]), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, score])
 
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(score, T.DoubleType())]))
