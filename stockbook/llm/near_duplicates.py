@@ -11,8 +11,8 @@ multiset overlap of their shingles decides.
 Equal texts are one class from the start.  A band that few texts share is
 compared in full; in a band that many share, every text is first compared with
 a few leaders, which joins most of its texts into classes.  Texts of such a band
-that are still in different classes are then compared exactly, if they share one
-of their rarest shingles, as texts that are similar enough must.
+that are still in different classes are then compared exactly, in blocks of
+similar length.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,7 +35,8 @@ COMPONENTS = 128
 BANDS, BAND_ROWS = 40, 8
 # A band shared by up to so many texts is compared in full, a larger one with so many leaders first.
 SMALL_BAND, LEADERS = 8, 6
-SPREAD_TEXTS = 500  # whose shingles are laid out together
+# When the classes of large bands are compared: texts of a block, shingles of all of them, and shingles looked at together.
+BLOCK_TEXTS, BLOCK_SIZE, BLOCK_SHINGLES = 512, 2_000_000, 4096
 # Texts are sketched together up to about so many characters.
 CHUNK_CHARS = 1_000_000
 
@@ -246,54 +247,85 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """(doc_id, class_id) for the texts of large bands that hold several classes."""
+    """(doc_id, class_id, family) for the texts of large bands that hold several classes.
+
+    Classes that meet in such a band are of one family, so texts of different
+    families have no large band in common.
+    """
     many = members.filter(F.col("texts") > SMALL_BAND).select("band", "doc_id").join(classes, "doc_id", "left")
     many = many.select("band", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
     mixed = many.groupBy("band").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most")).filter("least < most")
-    return many.join(mixed, "band").select("doc_id", "class_id").distinct()
+    met = stored(many.join(mixed, "band").select("doc_id", "class_id", "least").distinct(), "unsettled")
+    families = components(met.select(F.col("class_id").alias("a"), F.col("least").alias("b")))
+    families = families.select(F.col("doc_id").alias("class_id"), F.col("class_id").alias("family"))
+    return met.select("doc_id", "class_id").distinct().join(families, "class_id", "left").select(
+        "doc_id", "class_id", F.coalesce("family", "class_id").alias("family")
+    )
 
 
-def single_shingles(texts: DataFrame) -> DataFrame:
-    """(doc_id, class_id, n, shingle): one row for each occurrence in a text."""
+def linked_classes(n: np.ndarray, classes: np.ndarray, packed: list[bytes], right: np.ndarray, similarity: float) -> np.ndarray:
+    """Pairs of different classes that a link joins, of texts left and ``right`` of a block pair, or all if none is right.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(0, batch.num_rows, SPREAD_TEXTS):
-                part = batch.slice(k, SPREAD_TEXTS)
-                n = part.column(2).to_numpy()
-                columns = [np.repeat(part.column(c).to_numpy(), n) for c in range(3)]
-                keys = np.frombuffer(b"".join(part.column(3).to_pylist()), np.int32)
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(keys)], names=["doc_id", "class_id", "n", "shingle"])
-
-    return texts.select("doc_id", "class_id", "n", "shingles").mapInArrow(run, "doc_id long, class_id long, n long, shingle int")
+    A text can only have a link if enough of its shingles occur in other texts
+    too; the overlaps of those that remain are products of 0/1 matrices.
+    """
+    keys, row = np.concatenate([np.frombuffer(p, np.uint32) for p in packed]), np.repeat(np.arange(len(n)), n)
+    while True:
+        _, column, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        common = counts[column] > 1
+        able = np.bincount(row[common], minlength=len(n)) >= similarity * n
+        keep = common & able[row]
+        if keep.all():
+            break
+        keys, row = keys[keep], row[keep]
+    a = np.flatnonzero(able & ~right)
+    b = np.flatnonzero(able & right) if right.any() else a
+    if not len(a) or not len(b):
+        return np.empty((0, 2), np.int64)
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    both = np.zeros((len(a), len(b)), np.float32)
+    for low in range(0, len(counts), BLOCK_SHINGLES):
+        part = slice(*np.searchsorted(column, [low, low + BLOCK_SHINGLES]))
+        has = np.zeros((len(n), BLOCK_SHINGLES), np.float32)
+        has[row[part], column[part] - low] = 1
+        both += has[a] @ has[b].T
+    x, y = np.nonzero((both >= similarity * (n[a][:, None] + n[b] - both)) & (classes[a][:, None] != classes[b]))
+    return np.unique(np.sort(np.stack([classes[a[x]], classes[b[y]]], axis=1), axis=1), axis=0)
 
 
-def rare_pairs(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs (a, b) of ``texts`` of different classes that can be similar enough.
+def class_links(sketches: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Pairs (a, b) of classes of one family that have a link between their texts.
 
-    With all shingles in one common order, the rarest first, a text shares one
-    of its first n - ceil(similarity * n) + 1 with every text it has a link to.
-    Shingles of a single text are skipped, though they count; those of a single
-    class can't join classes.
+    A family's texts are dealt into blocks by length, so that linked texts are
+    in blocks of the same level or the next.  Each pair of such blocks is
+    compared by itself, however large the family is.
     """
-    every = stored(single_shingles(texts), "single_shingles")
-    common = every.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("class_id").alias("least"), F.max("class_id").alias("most"))
-    by_text = Window.partitionBy("doc_id")
-    first = F.count("*").over(by_text) - F.ceil(F.col("n") * similarity) + 1
-    shared = every.join(common.filter("texts > 1"), "shingle").withColumn("first", first)
-    ranked = shared.filter("first > 0").withColumn("rank", F.row_number().over(by_text.orderBy("texts", "shingle")))
-    kept = stored(ranked.filter("rank <= first AND least < most").select("shingle", "doc_id", "class_id", "n"), "rare_shingles")
-    other = kept.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "class_id", "n")])
-    near = (F.col("class_id") < F.col("class_id_b")) & (F.least("n", "n_b") >= similarity * F.greatest("n", "n_b"))
-    return kept.join(other, "shingle").filter(near).select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+    step = float(np.log(max(1 / similarity, 1.01)))
+    sized = stored(
+        texts.join(sketches.select("doc_id", "n", "shingles"), "doc_id").withColumn("level", F.floor(F.log("n") / step)), "unsettled_texts"
+    )
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n") / BLOCK_SIZE))
+    sizes = sized.groupBy("family", "level").agg(parts.alias("parts"))
+    blocks = sizes.select("family", "level", F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1)).alias("part"))
+    other = blocks.select("family", F.col("level").alias("level_b"), F.col("part").alias("part_b"))
+    near = "level_b = level + 1 OR level_b = level AND part_b >= part"
+    pairs = blocks.join(other, "family").filter(near).withColumn("pair", F.struct("level", "part", "level_b", "part_b"))
+    left = pairs.select("family", "level", "part", "pair", F.lit(False).alias("right"))
+    right = pairs.filter("level != level_b OR part != part_b").select(
+        "family", F.col("level_b").alias("level"), F.col("part_b").alias("part"), "pair", F.lit(True).alias("right")
+    )
+    dealt = sized.join(sizes, ["family", "level"]).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+    placed = dealt.join(left.union(right), ["family", "level", "part"]).select(
+        "family", F.to_json("pair").alias("pair"), "right", "class_id", "n", "shingles"
+    )
 
+    def compare(block: pa.Table) -> pa.Table:
+        n, classes, right = (block.column(c).to_numpy() for c in ("n", "class_id", "right"))
+        found = linked_classes(n, classes, block.column("shingles").to_pylist(), right.astype(bool), similarity)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
-def class_links(sketches: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs (a, b) of classes that have a link between their texts."""
-    held = stored(texts.join(sketches.select("doc_id", "n", "shingles"), "doc_id"), "unsettled_texts")
-    found = links(held, stored(rare_pairs(held, similarity), "rare_pairs"), similarity)
-    own = lambda x: held.select(F.col("doc_id").alias(x), F.col("class_id").alias(f"class_{x}"))
-    return found.join(own("a"), "a").join(own("b"), "b").select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct()
+    return placed.groupBy("family", "pair").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -328,8 +360,8 @@ def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) ->
     Of rows that share an id one stays; rows without an id all stay.
     """
     spare = free_name(docs, "spare_id")
-    classes = stored(near_duplicate_classes(docs, similarity), "classes")
-    gone = classes.filter("doc_id != class_id").select(F.col("doc_id").alias(spare))
+    # Stored, so that the texts are only shuffled if more ids go than can be sent to every executor.
+    gone = stored(near_duplicate_classes(docs, similarity).filter("doc_id != class_id").select(F.col("doc_id").alias(spare)), "gone")
     kept = docs.join(gone, F.col("doc_id") == F.col(spare), "left_anti")
     repeated = docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1")
     if repeated.isEmpty():
