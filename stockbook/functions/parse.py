@@ -20,6 +20,10 @@ AMOUNT_FORM = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 DATE_FORM = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 # Mantissa of a negative amount with a non-zero digit: below zero before rounding.
 NEGATIVE_AMOUNT = r"^\s*-[0-9.]*[1-9]"
+# Amounts that are zero whatever their exponent, and ones too small for it to matter.
+ZERO_AMOUNT = r"^\s*[+-]?[0.]+([eE].*)?$"
+TINY_AMOUNT = r"[eE]-0*[1-9][0-9]{3,}\s*$"
+TINY_LENGTH = 900  # a longer mantissa could still make up for the exponent
 
 
 def _q(name: str) -> str:
@@ -55,7 +59,9 @@ def amount_value_sql(name: str) -> str:
 
     The text is cast straight to cents, so it is rounded once.
     """
-    return f"try_cast(trim({_q(name)}) AS DECIMAL(15,2))"
+    c = _q(name)
+    zero = f"{c} RLIKE r'{ZERO_AMOUNT}' OR ({c} RLIKE r'{TINY_AMOUNT}' AND length({c}) < {TINY_LENGTH})"
+    return f"CASE WHEN {zero} THEN CAST(0 AS DECIMAL(15,2)) ELSE try_cast(trim({c}) AS DECIMAL(15,2)) END"
 
 
 def date_form_sql(name: str) -> str:

@@ -13,11 +13,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockbook.functions.text import fold_accents
+from stockbook.operators import advance as ad
 from stockbook.operators import audits as au
+from stockbook.operators import costing as co
 from stockbook.operators import item_ledger as il
 from stockbook.operators import item_reports as ir
 from stockbook.operators import machine_ledger as ml
 from stockbook.operators import machine_reports as mr
+from stockbook.operators import merging as mg
 from stockbook.operators import paging as pg
 from stockbook.operators import planning as pn
 from stockbook.operators import resolve as rs
@@ -277,6 +281,14 @@ def receive_items(spark: SparkSession, root: str) -> DataFrame:
     return _item_replay(spark, root, "receive_items", ("receive",), ("stock_items", "item_receipts"), False)
 
 
+def receive_items_ci(spark: SparkSession, root: str) -> DataFrame:
+    """Receipts of goods, whatever the case and accents of their type and supplier."""
+    feed = read_table(spark, root, "item_commands")
+    result = il.apply_item_commands(load_tables(spark, root), feed, ops=("receive",), same=fold_accents)
+    outcomes = result.outcomes.drop("op")
+    return _publish_replay(spark, "receive_items_ci", result.tables, ("stock_items", "item_receipts"), outcomes)
+
+
 def sell_items(spark: SparkSession, root: str) -> DataFrame:
     return _item_replay(spark, root, "sell_items", ("sell",), ("stock_items", "item_sales"), False)
 
@@ -418,3 +430,32 @@ def overdue_rentals(spark: SparkSession, root: str) -> DataFrame:
 
 def reorder_plan(spark: SparkSession, root: str) -> DataFrame:
     return pn.reorder_plan(*_t(spark, root, "stock_items", "item_sales", "item_receipts"), SERVICE_AS_OF)
+
+
+# Costs over time, and the ledger as a whole
+
+
+def stock_valuation(spark: SparkSession, root: str) -> DataFrame:
+    return co.stock_valuation(*_t(spark, root, "stock_items", "item_receipts"))
+
+
+def below_cost_sales(spark: SparkSession, root: str) -> DataFrame:
+    return co.below_cost_sales(*_t(spark, root, "item_sales", "item_receipts"))
+
+
+def machine_payback(spark: SparkSession, root: str) -> DataFrame:
+    return co.machine_payback(*_t(spark, root, "machines", "rentals", "maintenance"))
+
+
+def merge_duplicate_items(spark: SparkSession, root: str) -> DataFrame:
+    result = mg.merge_duplicate_items(load_tables(spark, root))
+    store = SnapshotStore(spark, fresh_workspace(spark, "merge_duplicate_items"))
+    tables = {name: getattr(result.tables, name) for name in ITEM_TABLES}
+    store.publish(batch_name(0), {**tables, "merged": result.merged})
+    return store.table(batch_name(0), "merged")
+
+
+def advance_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Both command feeds applied; the next ledger lies in a new folder below the checkpoint folder."""
+    feeds = _t(spark, root, "item_commands", "machine_commands")
+    return ad.advance_ledger(spark, root, *feeds, fresh_workspace(spark, "advance_ledger"))

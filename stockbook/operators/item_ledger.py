@@ -20,10 +20,11 @@ Plan:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -109,17 +110,17 @@ def _max_ids(groups: dict[str, list[tuple[DataFrame, str]]]) -> dict[str, int]:
 
 MAX_STOCK = 2**31 - 1  # what the stock column holds
 
-# New history ids lie this far above the ids that a ledger starts with.
+# New history ids start at a multiple of this, above all ids in use; a command's seq is smaller.
 ID_GAP = 10**12
 
 
 def id_base(highest: int) -> int:
-    """What new history ids add to their command's seq, given the highest id in use.
+    """What the history ids of a new feed add to their command's seq, given the highest id in use.
 
-    The base stays the same as new ids come in, so it doesn't matter how a
-    feed is split into batches.  An empty ledger's ids start at its first seq.
+    Feeds may number their commands alike, so each one starts above all ids
+    before it.  The parts of one feed share a base if it is passed along.
     """
-    return max(1, highest // ID_GAP) * ID_GAP if highest else 0
+    return (highest // ID_GAP + 1) * ID_GAP if highest else 0
 
 
 def item_id_bases(tables: Tables) -> ItemIdBases:
@@ -198,7 +199,7 @@ def _make_fold(bases: ItemIdBases):
                         out.add(**res, accepted=False, reject_reason=COST_REQUIRED)
                     else:
                         new_id = c["new_id"][i]
-                        items[new_id] = [qty, rkey, price, c["g_type"][i], c["g_supp"][i]]
+                        items[new_id] = [qty, rkey, price, c["item_type"][i], c["supplier"][i]]
                         out.add(**res, accepted=True, entity_id=new_id, cost=price)
                 elif op == "sell":
                     target = c["target"][i]
@@ -224,12 +225,16 @@ def _make_fold(bases: ItemIdBases):
     return fold
 
 
-def _group_of_items(items: DataFrame) -> DataFrame:
+def _as_typed(text: Column) -> Column:
+    return text
+
+
+def _group_of_items(items: DataFrame, same: Callable[[Column], Column]) -> DataFrame:
     keyed = F.col("item_type").isNotNull() & F.col("supplier").isNotNull()
     return items.select(
         F.when(keyed, F.lit(KEYED)).otherwise(F.lit(BY_ID)).alias("g_kind"),
-        F.when(keyed, F.col("item_type")).otherwise(F.lit("")).alias("g_type"),
-        F.when(keyed, F.col("supplier")).otherwise(F.lit("")).alias("g_supp"),
+        F.when(keyed, same(F.col("item_type"))).otherwise(F.lit("")).alias("g_type"),
+        F.when(keyed, same(F.col("supplier"))).otherwise(F.lit("")).alias("g_supp"),
         F.when(keyed, F.lit(0).cast("bigint")).otherwise(F.col("id")).alias("g_id"),
         F.col("id").alias("item_id"),
         F.col("stock_qty").alias("stock"),
@@ -238,15 +243,17 @@ def _group_of_items(items: DataFrame) -> DataFrame:
     )
 
 
-def _command_groups(valid: DataFrame, stock_items: DataFrame, new_ids: DataFrame) -> DataFrame:
+def _command_groups(valid: DataFrame, stock_items: DataFrame, new_ids: DataFrame, same: Callable[[Column], Column]) -> DataFrame:
     """Fold input rows for valid commands, each with its group and the new id it may use."""
     valid = valid.join(new_ids, "seq", "left")
     receives = valid.where(F.col("op") == "receive")
     by_key = receives.select(
         F.lit(KEYED).alias("g_kind"),
-        F.col("item_type").alias("g_type"),
-        F.col("supplier").alias("g_supp"),
+        same(F.col("item_type")).alias("g_type"),
+        same(F.col("supplier")).alias("g_supp"),
         F.lit(0).cast("bigint").alias("g_id"),
+        "item_type",
+        "supplier",
         "seq",
         "op",
         "new_id",
@@ -259,10 +266,10 @@ def _command_groups(valid: DataFrame, stock_items: DataFrame, new_ids: DataFrame
     )
     named = valid.where(F.col("op") != "receive")
     stored = stock_items.where(F.col("item_type").isNotNull() & F.col("supplier").isNotNull()).select(
-        F.col("id").alias("_sid"), F.col("item_type").alias("_st"), F.col("supplier").alias("_ss")
+        F.col("id").alias("_sid"), same(F.col("item_type")).alias("_st"), same(F.col("supplier")).alias("_ss")
     )
     created = receives.where("new_id IS NOT NULL").select(
-        F.col("new_id").alias("_nid"), F.col("item_type").alias("_nt"), F.col("supplier").alias("_ns")
+        F.col("new_id").alias("_nid"), same(F.col("item_type")).alias("_nt"), same(F.col("supplier")).alias("_ns")
     )
     named = named.join(stored, named["item_id"] == stored["_sid"], "left").join(
         created, named["item_id"] == created["_nid"], "left"
@@ -285,7 +292,7 @@ def _command_groups(valid: DataFrame, stock_items: DataFrame, new_ids: DataFrame
         "customer_name",
         "customer_phone",
     )
-    return by_key.unionByName(by_id)
+    return by_key.unionByName(by_id, allowMissingColumns=True)
 
 
 def _last_costs(item_receipts: DataFrame, item_ids: DataFrame) -> DataFrame:
@@ -306,13 +313,16 @@ def apply_item_commands(
     bases: ItemIdBases | None = None,
     ops: tuple[str, ...] | None = None,
     checkpoint: bool = True,
+    same: Callable[[Column], Column] = _as_typed,
 ) -> ItemReplay:
     """Apply item commands in seq order; returns the next tables and one outcome per seq.
 
     ``ops`` restricts the replay to some ops; the others are ignored and get
     no outcome.  ``bases`` says where new ids start; pass the result's
     ``bases`` along with the next part of a feed, and its ids equal those of
-    the whole feed at once.
+    the whole feed at once.  A receive names the items whose type and supplier
+    are equal to its own after ``same``, the lowest id first; new items keep
+    the command's spelling.
     """
     bases = bases or item_id_bases(tables)
     parsed = parse_item_commands(commands)
@@ -324,9 +334,9 @@ def apply_item_commands(
 
     priced = valid.where((F.col("op") == "receive") & F.col("price").isNotNull())
     new_ids, last_item = numbered(priced, "seq", bases.items, "new_id")
-    cmd_rows = _command_groups(valid, tables.stock_items, new_ids)
+    cmd_rows = _command_groups(valid, tables.stock_items, new_ids, same)
     groups = cmd_rows.select(*GROUP).distinct()
-    stored = _group_of_items(tables.stock_items).join(groups, GROUP, "left_semi")
+    stored = _group_of_items(tables.stock_items, same).join(groups, GROUP, "left_semi")
     costs = _last_costs(tables.item_receipts, stored.select("item_id"))
     state_rows = stored.join(costs, "item_id", "left").withColumn("row_kind", F.lit(STATE_ROW))
     # Rejected commands pass through the fold untouched, each in a group of its own.

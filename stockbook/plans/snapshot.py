@@ -55,20 +55,26 @@ class SnapshotStore:
     def is_complete(self, name: str) -> bool:
         return exists(self.spark, self.path(name, MANIFEST))
 
-    def publish(self, name: str, tables: dict[str, DataFrame], meta: dict[str, object] | None = None) -> str:
-        """Write every table, then the meta row, then the manifest (the commit mark)."""
-        if self.is_complete(name):
+    def publish(
+        self, name: str, tables: dict[str, DataFrame], meta: dict[str, object] | None = None, mode: str = "overwrite"
+    ) -> str:
+        """Write every table, then the meta row, then the manifest (the commit mark).
+
+        A complete snapshot is left as it is; what a dead job left is written
+        anew.  With ``mode="error"``, any data already there raises instead.
+        """
+        if mode == "overwrite" and self.is_complete(name):
             return self.path(name)
         counts = []
         for table, df in tables.items():
-            df.write.mode("overwrite").parquet(self.path(name, table))
+            df.write.mode(mode).parquet(self.path(name, table))
             counts.append((table, self.spark.read.parquet(self.path(name, table)).count()))
         if meta:
             kinds = [T.StructField(k, T.StringType() if isinstance(v, str) else T.LongType()) for k, v in meta.items()]
             self.spark.createDataFrame([tuple(meta.values())], T.StructType(kinds)).coalesce(1).write.mode(
-                "overwrite"
+                mode
             ).parquet(self.path(name, META))
-        self.spark.createDataFrame(counts, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        self.spark.createDataFrame(counts, MANIFEST_SCHEMA).coalesce(1).write.mode(mode).parquet(
             self.path(name, MANIFEST)
         )
         return self.path(name)
