@@ -29,6 +29,8 @@ def amount_rule(s):
         return ("bad", None)
     if exact < 0:
         return ("range", None)
+    if exact == 0 or exact.adjusted() < -3:
+        return ("ok", Decimal("0.00"))
     cents = exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) if exact.adjusted() < 30 else None
     if cents is None or cents >= Decimal("10000000000000"):
         return ("range", None)
@@ -38,7 +40,7 @@ def amount_rule(s):
 @settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(TEXT, min_size=200, max_size=200))
 def test_parsers_follow_the_rules(spark, texts):
-    texts = texts + ["1e3", " 7 ", "0.005", "-0.001", "-0", "9999999999999.995", "2147483648", "1e-9999", "5."]
+    texts = texts + ["1e3", " 7 ", "0.005", "-0.001", "-0", "9999999999999.995", "2147483648", "1e-9999", "5.", "0e99", " 0.0E+99999999999 ", "1e-99999999999", "-1e-99999999999", "0.00e-5", "1e99"]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     rows = df.select(
         "s",
