@@ -38,7 +38,7 @@ SMALL_BAND, LEADERS = 8, 6
 # When the classes of large bands are compared: texts of a block, shingles of all of them, and shingles looked at together.
 BLOCK_TEXTS, BLOCK_SIZE, BLOCK_SHINGLES = 512, 2_000_000, 4096
 # Texts are sketched together up to about so many characters.
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 250_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -165,9 +165,9 @@ def sketch(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts, held = [], [], 0
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids.append(doc)
-                texts.append(" ".join((text or "").lower().split()))
+                texts.append(" ".join((text.as_py() or "").lower().split()))
                 held += len(texts[-1])
                 if held > CHUNK_CHARS:
                     yield rows(ids, texts)

@@ -11,9 +11,9 @@ import numpy as np
 from pyspark import Broadcast, SparkContext
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 250_000
+CACHED_WORDS = 200_000
 # Words of the texts encoded together, and new words handed to the tokenizer as one text.
-GROUPED_WORDS, JOINED_WORDS = 200_000, 1000
+GROUPED_WORDS, JOINED_WORDS = 50_000, 1000
 BETWEEN = "0"
 # A single punctuation mark after a letter or digit, at a word's end.
 ENDING = re.compile(r"[.,;:!?](?=\s|$)(?<=[^\W_].)")
