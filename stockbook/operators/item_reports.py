@@ -297,34 +297,12 @@ WITH {LATEST_RECEIPTS_CTE}
 SELECT receipt_id, item_id, receipt_date, unit_cost FROM latest
 """
 
-ITEM_RECEIPT_HISTORY_SQL = """
-SELECT r.id, v.item_type, r.quantity, r.receipt_date, r.unit_cost
-FROM item_receipts r LEFT JOIN stock_items v ON r.item_id = v.id
-ORDER BY r.receipt_date DESC NULLS LAST, r.id DESC
-"""
-
-RECENT_ITEM_RECEIPTS_SQL = ITEM_RECEIPT_HISTORY_SQL + "LIMIT 10\n"
-
 ITEM_SALES_TOTALS_SQL = """
 SELECT CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS total_quantity,
        CAST(COALESCE(SUM(unit_price * quantity), 0) AS DECIMAL(38,2)) AS total_revenue
 FROM item_sales
 """
 
-PROFIT_BY_ITEM_TYPE_LAST_SQL = """
-WITH last_cost AS (
-  SELECT item_id, arg_max_null(unit_cost, (receipt_date, id)) AS unit_cost
-  FROM item_receipts WHERE item_id IS NOT NULL AND receipt_date IS NOT NULL GROUP BY item_id
-)
-SELECT v.item_type, CAST(SUM(s.quantity) AS BIGINT) AS quantity,
-       CAST(SUM(s.unit_price * s.quantity) AS DECIMAL(38,2)) AS revenue,
-       CAST(SUM((s.unit_price - COALESCE(c.unit_cost, 0)) * s.quantity) AS DECIMAL(38,2)) AS profit
-FROM item_sales s
-LEFT JOIN stock_items v ON s.item_id = v.id
-LEFT JOIN last_cost c ON s.item_id = c.item_id
-GROUP BY v.item_type
-"""
-
 CUSTOMER_SALES_SUMMARY_SQL = """
 WITH k AS (
   SELECT *, regexp_replace(customer_phone, '[^0-9+]', '', 'g') AS d FROM item_sales

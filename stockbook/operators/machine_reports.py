@@ -323,29 +323,6 @@ SELECT id, record_date, counter_value FROM counter_readings WHERE machine_id = 1
 ORDER BY record_date DESC NULLS LAST, id DESC
 """
 
-MACHINE_MAINTENANCE_SQL = """
-SELECT m.id, p.machine_name, m.maintenance_date, m.description, m.cost
-FROM maintenance m LEFT JOIN machines p ON m.machine_id = p.id
-WHERE m.machine_id = 1
-"""
-
-MAINTENANCE_HISTORY_SQL = """
-SELECT m.id, p.machine_name, m.maintenance_date, m.description, m.cost
-FROM maintenance m LEFT JOIN machines p ON m.machine_id = p.id
-ORDER BY m.maintenance_date DESC NULLS LAST, m.id DESC
-"""
-
-RECENT_MAINTENANCE_SQL = MAINTENANCE_HISTORY_SQL + "LIMIT 10\n"
-
-MACHINE_SALES_HISTORY_SQL = """
-SELECT id, machine_name, sale_date, price, CAST(price - cost AS DECIMAL(16,2)) AS profit,
-       customer_name, customer_phone
-FROM machine_sales
-ORDER BY sale_date DESC NULLS LAST, id DESC
-"""
-
-RECENT_MACHINE_SALES_SQL = MACHINE_SALES_HISTORY_SQL + "LIMIT 10\n"
-
 RENTAL_TOTALS_SQL = """
 SELECT CAST(COUNT(id) AS BIGINT) AS total_rentals,
        CAST(COALESCE(SUM(daily_rate * date_diff('day', start_date, end_date)), 0) AS DECIMAL(38,2))

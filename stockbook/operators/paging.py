@@ -142,18 +142,3 @@ SELECT id, machine_type, machine_name, counter, status, acquired_date, cost, ser
 FROM machines WHERE status = 'in_stock'
 ORDER BY id LIMIT 20
 """
-
-MACHINES_WITH_SOLD_AFTER_SQL = """
-WITH u AS (
-  SELECT DISTINCT * FROM (
-    SELECT id, machine_type, machine_name, counter, status, acquired_date, cost, serial_number
-    FROM machines WHERE status IN ('in_stock', 'sold')
-    UNION ALL
-    SELECT s.machine_id, p.machine_type, p.machine_name, p.counter, 'sold', s.sale_date, p.cost, p.serial_number
-    FROM machine_sales s LEFT JOIN machines p ON s.machine_id = p.id
-  ) x WHERE id IS NOT NULL
-),
-ids AS (SELECT DISTINCT id FROM u ORDER BY id LIMIT 20)
-SELECT u.* FROM u WHERE id IN (SELECT id FROM ids)
-ORDER BY id, acquired_date DESC NULLS LAST, status NULLS LAST
-"""

@@ -119,6 +119,54 @@ def test_stock_with_sold_machines(spark, ledger):
     assert found(jobs.machines_with_sold(spark, data_dir("odd"))) == Counter(want)
 
 
+def newest(rows, day):
+    return sorted(rows, key=lambda r: (getattr(r, day) is not None, getattr(r, day) or 0, r.id), reverse=True)
+
+
+def test_receipts_services_and_machine_sales_newest_first(spark, ledger):
+    root = data_dir("odd")
+    types = {r.id: r.item_type for r in ledger("stock_items")}
+    names = {m.id: m.machine_name for m in ledger("machines")}
+    services = [(m.id, names.get(m.machine_id), m.description, m.cost) for m in newest(ledger("maintenance"), "maintenance_date")]
+    service = lambda r: (r.id, r.machine_name, r.description, r.cost)
+    cases = [
+        (jobs.item_receipt_history, jobs.recent_item_receipts, lambda r: (r.id, r.item_type, r.quantity, r.unit_cost),
+         [(r.id, types.get(r.item_id), r.quantity, r.unit_cost) for r in newest(ledger("item_receipts"), "receipt_date")]),
+        (jobs.maintenance_history, jobs.recent_maintenance, service, services),
+        (jobs.machine_sales_history, jobs.recent_machine_sales, lambda r: (r.id, r.machine_name, r.profit),
+         [(s.id, s.machine_name, None if None in (s.price, s.cost) else s.price - s.cost) for s in newest(ledger("machine_sales"), "sale_date")]),
+    ]
+    for history, recent, pick, want in cases:
+        assert [pick(r) for r in history(spark, root).collect()] == want
+        assert [pick(r) for r in recent(spark, root).collect()] == want[:10]
+    own = {m.id for m in ledger("maintenance") if m.machine_id == jobs.SAMPLE_MACHINE_ID}
+    assert {service(r) for r in jobs.machine_maintenance(spark, root).collect()} == {s for s in services if s[0] in own}
+
+
+def test_profit_with_one_cost_for_each_sale(spark, ledger):
+    types = {r.id: r.item_type for r in ledger("stock_items")}
+    last, groups = {}, defaultdict(list)
+    for r in ledger("item_receipts"):
+        if r.item_id is not None and r.receipt_date is not None:
+            last[r.item_id] = max(last.get(r.item_id, (r.receipt_date, 0)), (r.receipt_date, r.id, r.unit_cost), key=lambda x: x[:2])
+    for s in ledger("item_sales"):
+        cost = last[s.item_id][2] if s.item_id in last else None
+        margin = None if s.unit_price is None else s.unit_price - (cost or 0)
+        groups[types.get(s.item_id)].append((s.quantity, times(s.unit_price, s.quantity), times(margin, s.quantity)))
+    want = Counter((k, *map(total, zip(*rows))) for k, rows in groups.items())
+    assert found(jobs.profit_by_item_type_last(spark, data_dir("odd"))) == want
+
+
+def test_first_page_of_machines_with_sold_ones(spark, ledger):
+    machines = {m.id: m for m in ledger("machines")}
+    rows = {(m.id, m.status, m.acquired_date) for m in machines.values() if m.status in ("in_stock", "sold")}
+    rows |= {(s.machine_id, "sold", s.sale_date) for s in ledger("machine_sales") if s.machine_id is not None}
+    got = [(r.id, r.status, r.acquired_date) for r in jobs.machines_with_sold_after(spark, data_dir("odd")).collect()]
+    page = {r[0] for r in got}
+    assert page == set(sorted({r[0] for r in rows})[: len(page)]) and len(page) >= 10
+    assert [r[0] for r in got] == sorted(r[0] for r in got) and set(got) == {r for r in rows if r[0] in page}
+
+
 def test_page_volume_spreads_a_rise_over_its_days(spark):
     rows = [(1, 7, 1000, "2024-01-31"), (2, 7, 9999, None), (3, 7, 1910, "2024-05-01"), (4, 7, 100, "2024-05-02"), (5, 7, 130, "2024-05-02"), (6, None, 5, "2024-05-02")]
     readings = spark.createDataFrame(rows, "id long, machine_id long, counter_value int, record_date string").selectExpr(

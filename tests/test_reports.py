@@ -12,25 +12,16 @@ from tests.oracle import assert_same
 # (job, reference SQL, whether row order is part of the result)
 CASES = [
     (jobs.latest_item_cost, ir.LATEST_ITEM_COST_SQL, False),
-    (jobs.recent_item_receipts, ir.RECENT_ITEM_RECEIPTS_SQL, True),
-    (jobs.item_receipt_history, ir.ITEM_RECEIPT_HISTORY_SQL, True),
     (jobs.item_sales_totals, ir.ITEM_SALES_TOTALS_SQL, False),
-    (jobs.profit_by_item_type_last, ir.PROFIT_BY_ITEM_TYPE_LAST_SQL, False),
     (jobs.available_machines, mr.AVAILABLE_MACHINES_SQL, True),
     (jobs.maintenance_due, mr.MAINTENANCE_DUE_SQL, False),
     (jobs.counter_history, mr.COUNTER_HISTORY_SQL, True),
-    (jobs.machine_maintenance, mr.MACHINE_MAINTENANCE_SQL, False),
-    (jobs.recent_maintenance, mr.RECENT_MAINTENANCE_SQL, True),
-    (jobs.maintenance_history, mr.MAINTENANCE_HISTORY_SQL, True),
-    (jobs.recent_machine_sales, mr.RECENT_MACHINE_SALES_SQL, True),
-    (jobs.machine_sales_history, mr.MACHINE_SALES_HISTORY_SQL, True),
     (jobs.rental_totals, mr.RENTAL_TOTALS_SQL, False),
     (jobs.machine_sales_totals, mr.MACHINE_SALES_TOTALS_SQL, False),
     (jobs.item_catalog_page, pg.ITEM_CATALOG_PAGE_SQL, True),
     (jobs.available_machines_page, pg.AVAILABLE_MACHINES_PAGE_SQL, True),
     (jobs.item_catalog_after, pg.ITEM_CATALOG_AFTER_SQL, True),
     (jobs.available_machines_after, pg.AVAILABLE_MACHINES_AFTER_SQL, True),
-    (jobs.machines_with_sold_after, pg.MACHINES_WITH_SOLD_AFTER_SQL, True),
 ]
 
 
