@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockbook.functions.text import fold_accents
 from stockbook.operators import advance as ad
@@ -28,7 +29,7 @@ from stockbook.operators import resolve as rs
 from stockbook.operators import validation as va
 from stockbook.plans.snapshot import SnapshotStore, batch_name
 from stockbook.plans.workspace import fresh_workspace
-from stockbook.schema import Tables, load_tables, read_table, table_path
+from stockbook.schema import IN_STOCK, Tables, load_tables, read_table, table_path
 from stockbook.sources import backup as bk
 from stockbook.sources import exports as ex
 from stockbook.sources import tables as st
@@ -333,32 +334,35 @@ def delete_machines(spark: SparkSession, root: str) -> DataFrame:
 # Exports, backups and snapshots
 
 
-def _export(spark: SparkSession, purpose: str, report: DataFrame) -> DataFrame:
+def _export(spark: SparkSession, purpose: str, report: DataFrame, listed: DataFrame) -> DataFrame:
     path = fresh_workspace(spark, purpose)
-    ex.export_csv(report, path)
+    ex.export_csv(report, path, listed=listed)
     return ex.read_csv_export(spark, path, report.schema)
 
 
 def export_items(spark: SparkSession, root: str) -> DataFrame:
-    return _export(spark, "export_items", ex.items_report(*_t(spark, root, "stock_items", "item_receipts")))
+    items, receipts = _t(spark, root, "stock_items", "item_receipts")
+    return _export(spark, "export_items", ex.items_report(items, receipts), items)
 
 
 def export_item_sales(spark: SparkSession, root: str) -> DataFrame:
-    return _export(spark, "export_item_sales", ex.item_sales_report(*_t(spark, root, "item_sales", "stock_items")))
+    sales, items = _t(spark, root, "item_sales", "stock_items")
+    return _export(spark, "export_item_sales", ex.item_sales_report(sales, items), sales)
 
 
 def export_machines(spark: SparkSession, root: str) -> DataFrame:
     (machines,) = _t(spark, root, "machines")
-    return _export(spark, "export_machines", ex.machines_report(machines))
+    return _export(spark, "export_machines", ex.machines_report(machines), machines.where(F.col("status") == IN_STOCK))
 
 
 def export_machine_sales(spark: SparkSession, root: str) -> DataFrame:
     (sales,) = _t(spark, root, "machine_sales")
-    return _export(spark, "export_machine_sales", ex.machine_sales_report(sales))
+    return _export(spark, "export_machine_sales", ex.machine_sales_report(sales), sales)
 
 
 def export_rentals(spark: SparkSession, root: str) -> DataFrame:
-    return _export(spark, "export_rentals", ex.rentals_report(*_t(spark, root, "rentals", "machines")))
+    rentals, machines = _t(spark, root, "rentals", "machines")
+    return _export(spark, "export_rentals", ex.rentals_report(rentals, machines), rentals)
 
 
 def backup_all(spark: SparkSession, root: str) -> DataFrame:

@@ -191,11 +191,15 @@ def machine_stats_formatted(machine_sales: DataFrame, rentals: DataFrame) -> Dat
 
 
 def _sold_rows(machines: DataFrame, machine_sales: DataFrame) -> DataFrame:
-    """One row per machine sale labelled sold, dated by the sale."""
+    """One row per machine and day of sale, labelled sold.
+
+    Repeated pairs go before the join: most sales name no machine any more
+    and would otherwise meet under one key.
+    """
     m = machines.select(
         F.col("id").alias("_machine_key"), "machine_type", "machine_name", "counter", "cost", "serial_number"
     )
-    s = machine_sales.select(F.col("machine_id").alias("id"), F.col("sale_date").alias("acquired_date"))
+    s = machine_sales.select(F.col("machine_id").alias("id"), F.col("sale_date").alias("acquired_date")).distinct()
     return s.join(m, s["id"] == m["_machine_key"], "left").select(
         "id",
         "machine_type",

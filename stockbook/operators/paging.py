@@ -1,14 +1,15 @@
 """Numbered (offset) and keyset (after a cursor id) pages of the screen lists.
 
 Numbered pages sort by a total order and use Spark's offset + limit, which
-plans as a single top-k (TakeOrderedAndProject).  Keyset pages pick the next
+plans as a single top-k (TakeOrderedAndProject); deep ones first find their
+start from row counts.  Keyset pages pick the next
 ids first and only then expand them, so the expensive part (latest costs)
 runs for one page of items instead of the whole table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockbook.operators.item_reports import CATALOG_COLUMNS, item_catalog
@@ -18,13 +19,58 @@ from stockbook.schema import IN_STOCK, SOLD
 ITEM_PAGE_SIZE = 10
 MACHINE_PAGE_SIZE = 15
 KEYSET_PAGE_SIZE = 20
+NEAR_ROWS = 10_000  # that may be sorted along with a page
+RANGES = 1000  # in which rows are counted to find a deep page
+UNDATED = 10_000_000  # days, beyond every date
 
 
-def page_by_offset(df: DataFrame, order: list, page: int = 1, size: int = 20) -> DataFrame:
-    """Rows at positions (page - 1) * size + 1 to page * size of ``df`` in ``order``."""
+def start_of_page(places: DataFrame, skip: int, near: int = NEAR_ROWS) -> tuple[int | None, int]:
+    """Where to read from, and how many rows to skip there, to pass the first ``skip`` rows.
+
+    ``places`` has one column of whole numbers that never fall along the list.
+    Rows are counted by range of them, and the range that holds the page's
+    start is split anew until at most ``near`` rows lie before it, so no task
+    sorts the rows of all earlier pages.  None means the list's beginning.
+    """
+    if skip <= near:
+        return None, skip
+    places = places.toDF("place")
+    low, high = places.agg(F.min("place"), F.max("place")).first()
+    if low is None:
+        return None, 0
+    while skip > near and low < high:
+        width = -(-(high - low + 1) // RANGES)
+        inside = places.where(F.col("place").between(low, high))
+        counts = inside.groupBy(F.expr(f"(place - {low}) div {width}").alias("part")).agg(F.count("*").alias("held"))
+        for part, held in counts.orderBy("part").collect():  # one row for each range
+            if skip < held:
+                break
+            skip -= held
+        else:
+            return high + 1, 0
+        low, high = low + part * width, min(high, low + (part + 1) * width - 1)
+    return low, skip
+
+
+def page_by_offset(
+    df: DataFrame, order: list, page: int = 1, size: int = 20, place: Column | None = None, near: int = NEAR_ROWS
+) -> DataFrame:
+    """Rows at positions (page - 1) * size + 1 to page * size of ``df`` in ``order``.
+
+    ``place``, a whole number that never falls in ``order``, lets deep pages
+    start near their own rows.
+    """
+    skip = _rows_before(page, size)
+    if place is not None:
+        first, skip = start_of_page(df.select(place), skip, near)
+        df = df if first is None else df.where(place >= first)
+    return df.orderBy(*order).offset(skip).limit(size)
+
+
+def _rows_before(page: int, size: int) -> int:
     if page < 1 or size < 1:
         raise ValueError("page and size must be at least 1")
-    return df.orderBy(*order).offset((page - 1) * size).limit(size)
+    return (page - 1) * size
 
 
 def _catalog_order() -> list:
@@ -32,17 +78,28 @@ def _catalog_order() -> list:
 
 
 def item_catalog_page(
-    stock_items: DataFrame, item_receipts: DataFrame, page: int = 1, size: int = ITEM_PAGE_SIZE
+    stock_items: DataFrame, item_receipts: DataFrame, page: int = 1, size: int = ITEM_PAGE_SIZE, near: int = NEAR_ROWS
 ) -> DataFrame:
-    """One numbered page of the item catalog ordered by id, then cost (NULL first)."""
-    return page_by_offset(item_catalog(stock_items, item_receipts), _catalog_order(), page, size)
+    """One numbered page of the item catalog ordered by id, then cost (NULL first).
 
+    Every item has a row or more, so the page's rows are among those of the
+    next few items, and only their receipts are ranked.
+    """
+    first, skip = start_of_page(item_catalog(stock_items, item_receipts).select("id"), _rows_before(page, size), near)
+    items = stock_items if first is None else stock_items.where(F.col("id") >= first)
+    items = items.orderBy("id").limit(skip + size)
+    receipts = item_receipts.join(items.select(F.col("id").alias("item_id")), "item_id", "left_semi")
+    return item_catalog(items, receipts).orderBy(*_catalog_order()).offset(skip).limit(size)
 
-def available_machines_page(machines: DataFrame, page: int = 1, size: int = MACHINE_PAGE_SIZE) -> DataFrame:
+
+def available_machines_page(
+    machines: DataFrame, page: int = 1, size: int = MACHINE_PAGE_SIZE, near: int = NEAR_ROWS
+) -> DataFrame:
     """One numbered page of in-stock machines, newest acquisitions first."""
     rows = machines.where(F.col("status") == IN_STOCK).select(*MACHINE_COLUMNS)
     order = [F.col("acquired_date").desc_nulls_last(), F.col("id").desc()]
-    return page_by_offset(rows, order, page, size)
+    age = F.coalesce(-F.unix_date("acquired_date"), F.lit(UNDATED))
+    return page_by_offset(rows, order, page, size, age, near)
 
 
 def page_by_key(df: DataFrame, last_id: int | None, n: int, key: str = "id") -> DataFrame:
@@ -92,12 +149,12 @@ def machines_with_sold_after(
     per sale), so paging is by distinct id.  NULL-id rows never appear.
     """
     stock = _after(machines.where(F.col("status").isin(IN_STOCK, SOLD)), last_id).select(*MACHINE_COLUMNS)
-    sold = _sold_rows(machines, _after(machine_sales, last_id, "machine_id"))
-    union = stock.unionByName(sold).distinct()
-    ids = union.select("id").distinct().orderBy("id").limit(n)
+    sales = _after(machine_sales, last_id, "machine_id")
+    ids = stock.select("id").union(sales.select("machine_id")).distinct().orderBy("id").limit(n)
     if last_id is not None and ids.isEmpty():
         return machines_with_sold_after(machines, machine_sales, None, n)
-    return union.join(ids, "id", "left_semi").orderBy(
+    sold = _sold_rows(machines, sales.join(ids.withColumnRenamed("id", "machine_id"), "machine_id", "left_semi"))
+    return stock.join(ids, "id", "left_semi").unionByName(sold).distinct().orderBy(
         F.col("id").asc(), F.col("acquired_date").desc_nulls_last(), F.col("status").asc_nulls_last()
     )
 

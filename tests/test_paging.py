@@ -1,7 +1,10 @@
 """Paging laws: numbered pages cover the list once; keyset cursors visit every row once, then wrap."""
 
+from pyspark.sql import functions as F
+
 from stockbook.operators import paging as pg
 from stockbook.operators.item_reports import item_catalog
+from stockbook.operators.machine_reports import available_machines
 from stockbook.schema import load_tables
 from tests.conftest import data_dir
 
@@ -55,3 +58,24 @@ def test_sold_cursor_pages_by_distinct_id(spark):
     beyond = pg.machines_with_sold_after(t.machines, t.machine_sales, 10**12, 20).collect()
     assert {r.id for r in beyond} == {r.id for r in rows}
     assert min(r.id for r in pg.machines_with_sold_after(t.machines, t.machine_sales, last, 20).collect()) > last
+
+
+def test_deep_pages_start_near_their_rows(spark):
+    t = load_tables(spark, data_dir("odd"))
+    catalog = [tuple(r) for r in item_catalog(t.stock_items, t.item_receipts).orderBy("id", F.col("unit_cost").asc_nulls_first()).collect()]
+    machines = [r.id for r in available_machines(t.machines).collect()]
+    for page in (2, 7, len(catalog) // 10 + 1, len(catalog)):
+        # no row may be sorted along, so each start is found by counting
+        got = pg.item_catalog_page(t.stock_items, t.item_receipts, page, 10, near=0).collect()
+        assert [(r.id, r.unit_cost) for r in got] == [(r[0], r[-1]) for r in catalog[(page - 1) * 10 : page * 10]]
+        got = pg.available_machines_page(t.machines, page, 10, near=0).collect()
+        assert [r.id for r in got] == machines[(page - 1) * 10 : page * 10]
+
+
+def test_the_start_of_a_deep_page_leaves_few_rows_before_it(spark):
+    places = spark.range(0, 3_000_000, 3)
+    assert pg.start_of_page(places, 5) == (None, 5)
+    first, skip = pg.start_of_page(places, 777_777, near=100)
+    assert skip <= 100 and places.where(f"id < {first}").count() + skip == 777_777
+    assert places.where(f"id >= {pg.start_of_page(places, 2_000_000, near=100)[0]}").isEmpty()
+    assert pg.start_of_page(places.limit(0), 50_000) == (None, 0)

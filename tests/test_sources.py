@@ -6,8 +6,9 @@ from decimal import Decimal
 import pytest
 
 from stockbook import jobs
+from stockbook.operators.item_ledger import apply_item_commands
 from stockbook.plans.snapshot import SnapshotStore, batch_name
-from stockbook.schema import BUSINESS_TABLES, Tables, load_tables
+from stockbook.schema import BUSINESS_TABLES, ITEM_COMMANDS, Tables, load_tables
 from stockbook.sources import backup as bk
 from stockbook.sources import exports as ex
 from stockbook.sources import tables as st
@@ -115,3 +116,21 @@ def test_create_missing_tables_is_idempotent(spark, scratch_dir):
     assert st.create_missing_tables(spark, scratch_dir) == []
     tables = load_tables(spark, scratch_dir)
     assert all(df.count() == 0 for df in tables.as_dict().values())
+
+
+def test_new_ids_start_at_one_after_clearing(spark, scratch_dir):
+    store = SnapshotStore(spark, f"{scratch_dir}/snapshots")
+    bk.clear_all(spark, load_tables(spark, data_dir("sf0.001")), f"{scratch_dir}/backup", store, batch_name(0))
+    # a made-up delivery to the empty ledger
+    delivery = spark.createDataFrame([(1, dt.date(2026, 1, 1), "receive", None, "ink", "s", "2", "5", None, None)], ITEM_COMMANDS)
+    (item,) = apply_item_commands(store.tables(batch_name(0)), delivery).tables.stock_items.collect()
+    assert tuple(item) == (1, "ink", "s", 2)
+
+
+def test_nothing_is_cleared_without_a_backup(spark, scratch_dir):
+    tables = load_tables(spark, data_dir("sf0.001"))
+    store = SnapshotStore(spark, f"{scratch_dir}/snapshots")
+    bk.backup_all(spark, tables, f"{scratch_dir}/backup")
+    with pytest.raises(bk.BackupError):  # the folder holds a finished backup
+        bk.clear_all(spark, tables, f"{scratch_dir}/backup", store, batch_name(0))
+    assert store.latest() is None
