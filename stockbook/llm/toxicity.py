@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockbook.llm.frames import free_name, stored
+from stockbook.llm.memory import give_back, giving_back
 from stockbook.llm.tokens import word_encoder
 
 WORD = re.compile(r"\w+")
@@ -403,13 +404,14 @@ def score_toxicity(docs: DataFrame, net: Network, score: str = "score") -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_encoder.cache_clear()  # an earlier stage's words, if this Python worker ran it
+        give_back()
         scorer = Scorer(Network(*shared.value))
         for batch in batches:
             parts = (batch.column(at).slice(k, SCORED_ROWS).to_pylist() for k in range(0, batch.num_rows, SCORED_ROWS))
             scores = pa.array(np.concatenate([np.empty(0), *map(scorer.scores, parts)]), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, score])
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(score, T.DoubleType())]))
+    return docs.mapInArrow(giving_back(run), T.StructType([*docs.schema.fields, T.StructField(score, T.DoubleType())]))
 
 
 def held_out() -> F.Column:
