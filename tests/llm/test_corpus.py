@@ -65,6 +65,21 @@ def test_packing_places_every_piece_once_without_gaps(spark):
     assert pack_documents(documents(spark, [])).count() == 0
 
 
+def test_packed_pieces_are_the_tokenizer_s_ids(spark):
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    expected = Counter()
+    texts = [*ODD_TEXTS, ODD_TEXTS[5]]
+    for doc, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        for start in range(0, len(ids), 2048):
+            part = ids[start : start + 2048]
+            expected[doc, start // 2048, start, len(part), zlib.crc32(part.tobytes())] += 2
+    docs = documents(spark, texts)
+    rows = pack_documents(docs.union(docs)).collect()  # every row twice
+    assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in rows) == expected
+    assert len({(r.sequence_id, r.offset) for r in rows}) == len(rows)
+
+
 def test_two_pieces_replace_a_smaller_one_that_fills_less():
     # Greedy filling takes 6 and 3; 2 and 2 fill the gap of 4 better.
     assert sorted(map(sorted, best_two_fit(np.array([6, 3, 2, 2]), 10))) == [[0, 2, 3], [1]]
