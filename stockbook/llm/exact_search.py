@@ -126,7 +126,8 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
 
     Ties go to the smaller id; a query's own id is no candidate.  Null, empty
     and non-finite vectors take no part, and vectors meet only their own
-    length.  A row that occurs twice can be found twice.
+    length.  A row that occurs twice can be found twice.  Empty tables give no
+    rows.
     """
     candidates = usable(vectors)
     squares = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + F.pow(F.floor(256 * x).cast("double"), F.lit(2)))

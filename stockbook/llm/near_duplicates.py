@@ -333,7 +333,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     """(doc_id, class_id) for every document: the smallest id among its near duplicates.
 
     Texts without a word are equal to one another and to nothing else.  Rows
-    that share an id are one document; rows without an id aren't returned.
+    that share an id are one document; rows without an id aren't returned.  No
+    documents give no rows.
     """
     sketches = stored(sketch(docs), "sketches")
     repeated = sketches.groupBy("text_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")).filter("rows > 1")

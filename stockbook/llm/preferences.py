@@ -43,7 +43,7 @@ def format_preferences(turns: DataFrame) -> DataFrame:
     null text is empty and a null role is ``user``; a repeated row counts
     once.  ``prompt_turns`` is the length of the common prefix.  Equal
     conversations are all prompt, and a side without turns has an empty
-    completion.
+    completion.  No turns give no rows.
     """
     told = F.struct(
         "turn", F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text")

@@ -425,7 +425,11 @@ def fitted(docs: DataFrame, labels: DataFrame) -> Network:
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score, decision and whether the label was held out, for every document."""
+    """Score, decision and whether the label was held out, for every document.
+
+    Null and empty texts score 0, and repeated rows are each scored.  Without
+    labels no document is found toxic; an empty table gives no rows.
+    """
     texts = docs.select("doc_id", "text")
     return score_toxicity(texts, fitted(docs, labels)).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")

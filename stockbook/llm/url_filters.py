@@ -60,7 +60,8 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     ``matches`` counts the entries that blocked it.  Captures without an
     address or a time match nothing; rows equal in all three columns are one
-    capture.
+    capture.  Without entries nothing is blocked, and without captures there
+    are no rows.
     """
     page = ("page_id", "url", "fetched_at")
     keyed = captures.select(*page, F.explode_outer(match_keys(F.col("url"))).alias("key"))
