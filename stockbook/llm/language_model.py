@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from stockbook.llm import word_network as net
 from stockbook.llm.frames import stored
+from stockbook.llm.memory import map_texts
 from stockbook.llm.multi_index import codebook
 
 END = b"\n"  # no word holds it
@@ -71,7 +72,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
                 found.clear()
         yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(found.values(), pa.int64())], names=["word", "n"])
 
-    return texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return map_texts(texts, run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def most_frequent(counts: DataFrame, most: int) -> DataFrame:
@@ -304,7 +305,7 @@ def scored(docs: DataFrame, lexicon: Lexicon, weights: net.Weights) -> DataFrame
         yield from finish()
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), held_out(), F.col("text").cast("binary"))
-    return rows.mapInArrow(run, SCORED)
+    return map_texts(rows, run, SCORED)
 
 
 def score_documents(docs: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Memory that a task gives back when it ends, as Python workers stay for later tasks."""
+"""Memory of tasks that read whole texts: small batches, and nothing left behind in workers that stay for later tasks."""
 
 from __future__ import annotations
 
@@ -6,6 +6,11 @@ import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH = "8m"
 
 Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -28,3 +33,16 @@ def giving_back(task: Task) -> Task:
             give_back()
 
     return run
+
+
+def map_texts(docs: DataFrame, task: Task, schema: T.StructType | str) -> DataFrame:
+    """``docs.mapInArrow(task, schema)`` for rows with long texts.
+
+    Spark and the worker each hold a batch whole, and Spark's buffers stay as
+    large as their largest batch was.  So the session's batches are limited to
+    8 MB from here on, unless it has a limit of its own.
+    """
+    settings = docs.sparkSession.conf
+    if BATCH_BYTES not in settings.getAll:
+        settings.set(BATCH_BYTES, SMALL_BATCH)
+    return docs.mapInArrow(giving_back(task), schema)

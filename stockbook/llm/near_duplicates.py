@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockbook.llm.frames import free_name, stored
-from stockbook.llm.memory import giving_back
+from stockbook.llm.memory import map_texts
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -176,7 +176,7 @@ def sketch(docs: DataFrame) -> DataFrame:
             if ids:
                 yield rows(ids, texts)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL").mapInArrow(giving_back(run), SKETCH)
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL"), run, SKETCH)
 
 
 @F.pandas_udf(T.LongType())

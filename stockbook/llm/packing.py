@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockbook.llm.frames import stored
-from stockbook.llm.memory import giving_back
+from stockbook.llm.memory import map_texts
 from stockbook.llm.tokens import default_tokenizer, shared_tokenizer, word_encoder
 
 SEQUENCE = 2048
@@ -98,7 +98,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE)
             names = ("doc_id", "piece", "start", "length", "ids_crc32")
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 5, kinds)], names=names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(giving_back(run), PIECES)
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), run, PIECES)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, sequence: int = SEQUENCE) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockbook.llm.frames import free_name, stored
-from stockbook.llm.memory import give_back, giving_back
+from stockbook.llm.memory import give_back, map_texts
 from stockbook.llm.tokens import word_encoder
 
 WORD = re.compile(r"\w+")
@@ -411,7 +411,7 @@ def score_toxicity(docs: DataFrame, net: Network, score: str = "score") -> DataF
             scores = pa.array(np.concatenate([np.empty(0), *map(scorer.scores, parts)]), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, score])
 
-    return docs.mapInArrow(giving_back(run), T.StructType([*docs.schema.fields, T.StructField(score, T.DoubleType())]))
+    return map_texts(docs, run, T.StructType([*docs.schema.fields, T.StructField(score, T.DoubleType())]))
 
 
 def held_out() -> F.Column:
