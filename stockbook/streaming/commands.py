@@ -7,21 +7,22 @@ micro-batch runs in ``foreachBatch``:
    and is skipped, so retries are harmless.
 2. Rows at or below the last applied seq are late: a repeat of an applied
    seq is ignored, any other late seq is rejected as ``out_of_order``.
-3. The rest is replayed on the tables of the newest snapshot (the stored
-   tables for the first batch); new ids go on where the last batch stopped, so
-   they equal those of a single batch replay.
+3. The rest is replayed on the state that the last batch left: the items or
+   machines, and the few history rows that decide about later commands (each
+   item's last costed receipt, open rentals).  Only the first batch reads the
+   stored tables.  New ids go on where the last batch stopped, so they equal
+   those of a single batch replay.
 4. The batch's changes are published as one snapshot named by the batch id,
-   manifest last: the state table (items or machines) whole, only the new
-   rows of each history table, the removed parent ids and rental closings,
-   the outcomes, a meta row (last seq, id bases) and optionally the profit
-   report, kept current from item-grain sums rather than recomputed over
-   all sales.  History is never rewritten, so a micro-batch costs in proportion
-   to its commands, not to the history.
-
-Current tables are the stored tables plus the changes of every complete
-snapshot (``apply_changes``), each kind of change read in one pass over all
-snapshots.  Progress of the source is kept in the Structured Streaming
-checkpoint, the ledger state in the snapshots; a restarted query resumes
+   manifest last: the state whole, only the new rows of each history table,
+   the removed parent ids and rental closings, the outcomes, a meta row (last
+   seq, id bases, change sets so far) and optionally the profit report, kept
+   current from item-grain sums rather than recomputed over all sales.
+
+Current tables are the stored tables plus the changes of every batch
+(``apply_changes``), which are merged now and then (``parts``).  So a batch
+costs what its own commands and the state do, however many came before it and
+however long the history is.  Progress of the source is kept in the Structured
+Streaming checkpoint, the ledger in the snapshots; a restarted query resumes
 where it stopped.
 """
 
@@ -39,15 +40,47 @@ from stockbook.operators import item_ledger as il
 from stockbook.operators import machine_ledger as ml
 from stockbook.operators import item_reports as ir
 from stockbook.operators.validation import distinct_commands
-from stockbook.plans.changes import CLOSING_COLUMNS, LedgerChanges, apply_changes
+from stockbook.plans.changes import CLOSING_COLUMNS, LedgerChanges, apply_changes, conform
 from stockbook.plans.snapshot import SnapshotStore, batch_name, exists
 from stockbook.schema import BUSINESS_TABLES, COMMAND_TABLES, Tables, load_tables
+from stockbook.streaming.parts import ChangeSets, Part, from_text, to_text
 
 OUT_OF_ORDER = "out_of_order"
 OUTCOMES = "outcomes"
 REPORT = "report"
 SALES_SUMS = "sales_by_item"
 LATEST_COSTS = "latest_costs"
+DECIDING = "deciding"
+APPENDED = "__appended"
+CLOSINGS = "closings"
+ID_SCHEMA = T.StructType([T.StructField("id", T.LongType())])
+CLOSING_SCHEMA = T.StructType([f for f in BUSINESS_TABLES["rentals"].fields if f.name in CLOSING_COLUMNS])
+OUTCOME_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("op", T.StringType()),
+        T.StructField("accepted", T.BooleanType()),
+        T.StructField("reject_reason", T.StringType()),
+        T.StructField("entity_id", T.LongType()),
+    ]
+)
+
+
+def last_receipts(before: Tables, ch: LedgerChanges) -> DataFrame:
+    """The last receipt with a cost of each item that is left; receipts entered without a price take it over."""
+    known = before.item_receipts.join(before.stock_items.select(F.col("id").alias("item_id")), "item_id", "left_semi")
+    costed = known.unionByName(ch.appended["item_receipts"]).where("item_id IS NOT NULL AND unit_cost IS NOT NULL")
+    last = costed.groupBy("item_id").agg(F.max(F.struct("receipt_date", "id", "quantity", "unit_cost")).alias("last"))
+    gone = ch.removed_items.select(F.col("id").alias("item_id"))
+    return last.select("item_id", "last.*").join(gone, "item_id", "left_anti")
+
+
+def open_rentals(before: Tables, ch: LedgerChanges) -> DataFrame:
+    """The rentals that a later return can close."""
+    known = before.rentals.unionByName(ch.appended["rentals"]).where("machine_id IS NOT NULL AND return_date IS NULL")
+    closed = ch.closings.where("return_date IS NOT NULL").select("id")
+    gone = ch.removed_machines.select(F.col("id").alias("machine_id"))
+    return known.join(closed, "id", "left_anti").join(gone, "machine_id", "left_anti")
 
 
 @dataclass(frozen=True)
@@ -59,11 +92,18 @@ class FeedKind:
     apply: Callable
     bases_of: Callable
     bases_type: type
+    deciding: str  # the history table that later commands depend on, and its rows that they need
+    still_deciding: Callable[[Tables, LedgerChanges], DataFrame]
 
     @property
     def tables(self) -> tuple[str, ...]:
         return (self.state, *self.history)
 
+    @property
+    def change_schemas(self) -> dict[str, T.StructType]:
+        found = {t + APPENDED: BUSINESS_TABLES[t] for t in self.history} | {self.removed: ID_SCHEMA, OUTCOMES: OUTCOME_SCHEMA}
+        return found | ({CLOSINGS: CLOSING_SCHEMA} if "rentals" in self.history else {})
+
 
 ITEM_FEED = FeedKind(
     "item_commands",
@@ -73,6 +113,8 @@ ITEM_FEED = FeedKind(
     il.apply_item_commands,
     il.item_id_bases,
     il.ItemIdBases,
+    "item_receipts",
+    last_receipts,
 )
 MACHINE_FEED = FeedKind(
     "machine_commands",
@@ -82,48 +124,51 @@ MACHINE_FEED = FeedKind(
     ml.apply_machine_commands,
     ml.machine_id_bases,
     ml.MachineIdBases,
-)
-APPENDED = "__appended"
-CLOSINGS = "closings"
-ID_SCHEMA = T.StructType([T.StructField("id", T.LongType())])
-CLOSING_SCHEMA = T.StructType([f for f in BUSINESS_TABLES["rentals"].fields if f.name in CLOSING_COLUMNS])
-OUTCOME_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("op", T.StringType()),
-        T.StructField("accepted", T.BooleanType()),
-        T.StructField("reject_reason", T.StringType()),
-        T.StructField("entity_id", T.LongType()),
-    ]
+    "rentals",
+    open_rentals,
 )
 
 
 class CommandFeedApplier:
     """The ``foreachBatch`` function of a command stream."""
 
-    def __init__(self, spark: SparkSession, kind: FeedKind, table_root: str, store: SnapshotStore, report: bool = False):
+    def __init__(self, spark: SparkSession, kind: FeedKind, table_root: str, work_root: str, report: bool = False):
         self.spark = spark
         self.kind = kind
         self.table_root = table_root
-        self.store = store
+        self.changes = ChangeSets(spark, work_root.rstrip("/"), kind.change_schemas)
+        self.store = self.changes.single
         self.report = report
 
-    def current(self) -> tuple[Tables, dict]:
-        """Stored tables plus the changes of every complete snapshot, and the newest meta row."""
+    def current(self, last: str | None) -> Tables:
+        """Stored tables plus the changes of every batch up to ``last``."""
         tables = load_tables(self.spark, self.table_root)
-        names = self.store.complete_names()
-        if not names:
-            return tables, {}
+        if last is None:
+            return tables
         k = self.kind
+        parts = from_text(self.store.meta(last)["parts"])
         changes = LedgerChanges(
-            state={k.state: self.store.table(names[-1], k.state)},
-            appended={t: self.store.read_all(names, t + APPENDED, BUSINESS_TABLES[t]) for t in k.history},
-            **{k.removed: self.store.read_all(names, k.removed, ID_SCHEMA)},
-            closings=self.store.read_all(names, CLOSINGS, CLOSING_SCHEMA) if k is MACHINE_FEED else None,
+            state={k.state: self.store.table(last, k.state)},
+            appended={t: self.changes.read(parts, t + APPENDED) for t in k.history},
+            **{k.removed: self.changes.read(parts, k.removed)},
+            closings=self.changes.read(parts, CLOSINGS) if CLOSINGS in k.change_schemas else None,
         )
-        return apply_changes(tables, [changes]), self.store.meta(names[-1])
+        return apply_changes(tables, [changes])
+
+    def left_by(self, last: str | None) -> Tables:
+        """What the next commands depend on: all stored tables at first, the last batch's state later."""
+        if last is None:
+            return load_tables(self.spark, self.table_root)
+        none = {t: self.spark.createDataFrame([], schema) for t, schema in BUSINESS_TABLES.items()}
+        state = {self.kind.state: self.store.table(last, self.kind.state), self.kind.deciding: self.store.table(last, DECIDING)}
+        return Tables(**none | state)
 
-    def _report_state(self, tables: Tables, ch: LedgerChanges) -> dict[str, DataFrame]:
+    def before(self, batch_id: int) -> str | None:
+        """The snapshot of the batch before this one."""
+        name = batch_name(batch_id - 1)
+        return name if batch_id and self.store.is_complete(name) else self.store.latest()
+
+    def _report_state(self, last: str | None, ch: LedgerChanges) -> dict[str, DataFrame]:
         """The profit report kept current from the batch's changes only.
 
         The previous snapshot holds item-grain sales sums and each item's
@@ -131,11 +176,11 @@ class CommandFeedApplier:
         sums move to the NULL item and their costs drop out, and new receipts
         compete for the latest date; the report is then an item-grain join.
         """
-        last = self.store.latest()
         if last is not None and exists(self.spark, self.store.path(last, SALES_SUMS)):
             sums = self.store.table(last, SALES_SUMS)
             latest = self.store.table(last, LATEST_COSTS)
         else:
+            tables = self.current(last)
             sums = ir.sales_by_item(tables.item_sales)
             latest = ir.latest_item_cost(tables.item_receipts).select("item_id", "receipt_date", "unit_cost")
         removed = ch.removed_items
@@ -155,14 +200,15 @@ class CommandFeedApplier:
         name = batch_name(batch_id)
         if self.store.is_complete(name):
             return
-        tables, meta = self.current()
-        if meta:
-            bases = self.kind.bases_type(**{f.name: meta[f.name] for f in fields(self.kind.bases_type)})
-            last_seq = meta["last_seq"]
+        last = self.before(batch_id)
+        tables = self.left_by(last)
         commands = distinct_commands(batch)
-        if not meta:
-            bases = self.kind.bases_of(tables)
-            last_seq = None
+        if last is None:
+            bases, last_seq, parts = self.kind.bases_of(tables), None, []
+        else:
+            meta = self.store.meta(last)
+            bases = self.kind.bases_type(**{f.name: meta[f.name] for f in fields(self.kind.bases_type)})
+            last_seq, parts = meta["last_seq"], self.changes.compact(from_text(meta["parts"]))
         if last_seq is None:
             fresh, late = commands, None
         else:
@@ -171,7 +217,7 @@ class CommandFeedApplier:
         result = self.kind.apply(tables, fresh, bases)
         outcomes = result.outcomes.select(*il.OUTCOME_COLUMNS)
         if late is not None and not late.isEmpty():
-            applied = self.store.read_all(self.store.complete_names(), OUTCOMES, OUTCOME_SCHEMA).select("seq")
+            applied = self.changes.read(parts, OUTCOMES).select("seq")
             rejected = late.join(applied, "seq", "left_anti").select(
                 "seq",
                 "op",
@@ -181,18 +227,18 @@ class CommandFeedApplier:
             )
             outcomes = outcomes.unionByName(rejected)
         ch = result.changes
-        data = {self.kind.state: ch.state[self.kind.state]}
+        data = {self.kind.state: ch.state[self.kind.state], DECIDING: conform(self.kind.still_deciding(tables, ch), self.kind.deciding)}
         data.update({t + APPENDED: ch.appended[t] for t in self.kind.history})
         data[self.kind.removed] = getattr(ch, self.kind.removed)
         if ch.closings is not None:
             data[CLOSINGS] = ch.closings
         data[OUTCOMES] = outcomes
         if self.report:
-            data.update(self._report_state(tables, result.changes))
+            data.update(self._report_state(last, ch))
         top = fresh.agg(F.max("seq")).first()[0]
         new_last = max(x for x in (last_seq, top) if x is not None) if (last_seq, top) != (None, None) else None
         meta_row = {f.name: getattr(result.bases, f.name) for f in fields(result.bases)}
-        meta_row["last_seq"] = new_last
+        meta_row |= {"last_seq": new_last, "parts": to_text([*parts, Part(0, name, name)])}
         self.store.publish(name, data, meta=meta_row)
 
 
@@ -213,15 +259,14 @@ def start_command_stream(
 ) -> StreamingQuery:
     """Start applying the feed at ``feed_path``; processes what is there, then stops.
 
-    Snapshots go to ``<work_root>/snapshots`` and the stream checkpoint to
-    ``<work_root>/checkpoint``; starting again with the same ``work_root``
+    Snapshots go to ``<work_root>/snapshots``, merged change sets to
+    ``<work_root>/merged`` and the stream checkpoint to ``<work_root>/checkpoint``; starting again with the same ``work_root``
     resumes.
     """
     reader = spark.readStream.schema(COMMAND_TABLES[kind.feed])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    store = SnapshotStore(spark, f"{work_root.rstrip('/')}/snapshots")
-    applier = CommandFeedApplier(spark, kind, table_root, store, report)
+    applier = CommandFeedApplier(spark, kind, table_root, work_root, report)
     return (
         reader.parquet(feed_path)
         .writeStream.foreachBatch(applier)
@@ -233,14 +278,17 @@ def start_command_stream(
 
 def stream_outcomes(spark: SparkSession, work_root: str) -> DataFrame:
     """All outcome rows of the batches the stream has applied so far."""
-    store = SnapshotStore(spark, f"{work_root.rstrip('/')}/snapshots")
-    return store.read_all(store.complete_names(), OUTCOMES, OUTCOME_SCHEMA)
+    changes = ChangeSets(spark, work_root.rstrip("/"), {OUTCOMES: OUTCOME_SCHEMA})
+    last = changes.single.latest()
+    if last is None:
+        return spark.createDataFrame([], OUTCOME_SCHEMA)
+    return changes.read(from_text(changes.single.meta(last)["parts"]), OUTCOMES)
 
 
 def stream_state(spark: SparkSession, kind: FeedKind, table_root: str, work_root: str) -> Tables:
     """The tables after the newest applied batch."""
-    store = SnapshotStore(spark, f"{work_root.rstrip('/')}/snapshots")
-    return CommandFeedApplier(spark, kind, table_root, store).current()[0]
+    applier = CommandFeedApplier(spark, kind, table_root, work_root)
+    return applier.current(applier.store.latest())
 
 
 def stream_report(spark: SparkSession, work_root: str) -> DataFrame:

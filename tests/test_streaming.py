@@ -11,6 +11,7 @@ from stockbook.operators.item_ledger import apply_item_commands
 from stockbook.operators.machine_ledger import apply_machine_commands
 from stockbook.schema import load_tables, read_table
 from stockbook.streaming import commands as cs
+from stockbook.streaming import parts
 from tests.conftest import data_dir
 
 
@@ -31,7 +32,8 @@ def _rows(df):
 
 
 @pytest.mark.parametrize("kind,apply", [(cs.ITEM_FEED, apply_item_commands), (cs.MACHINE_FEED, apply_machine_commands)])
-def test_stream_equals_batch_and_restarts(spark, scratch_dir, kind, apply):
+def test_stream_equals_batch_and_restarts(spark, scratch_dir, monkeypatch, kind, apply):
+    monkeypatch.setattr(parts, "MERGED_AT_ONCE", 2)
     root = data_dir("sf0.001")
     src = os.path.join(root, f"{kind.feed}.parquet")
     feed = os.path.join(scratch_dir, "feed")
@@ -42,7 +44,8 @@ def test_stream_equals_batch_and_restarts(spark, scratch_dir, kind, apply):
     first = cs.stream_outcomes(spark, work).count()
     # after a stop, the rest of the feed arrives together with a second delivery of seqs 101-300
     _write_parts(src, feed, [(300, 450), (100, 300), (450, 2**62)], "b")
-    q = cs.start_command_stream(spark, kind, feed, root, work, max_files_per_trigger=1)
+    # later batches go on from the state of the last one: they never read the stored tables, so a wrong place does no harm
+    q = cs.start_command_stream(spark, kind, feed, os.path.join(scratch_dir, "nowhere"), work, max_files_per_trigger=1)
     q.awaitTermination()
 
     batch = apply(load_tables(spark, root), read_table(spark, root, kind.feed))
@@ -53,6 +56,9 @@ def test_stream_equals_batch_and_restarts(spark, scratch_dir, kind, apply):
     state = cs.stream_state(spark, kind, root, work)
     for t in kind.tables:
         assert _rows(getattr(state, t)) == _rows(getattr(batch.tables, t)), t
+    # five batches: the first four merged two by two, and the last
+    store = cs.SnapshotStore(spark, os.path.join(work, "snapshots"))
+    assert [p.level for p in parts.from_text(store.meta(store.latest())["parts"])] == [2, 0]
 
 
 def test_late_seq_is_out_of_order(spark, scratch_dir):
