@@ -18,6 +18,7 @@ from stockbook.functions.text import fold_accents
 from stockbook.operators import advance as ad
 from stockbook.operators import audits as au
 from stockbook.operators import costing as co
+from stockbook.operators import counters as ct
 from stockbook.operators import item_ledger as il
 from stockbook.operators import item_reports as ir
 from stockbook.operators import machine_ledger as ml
@@ -320,7 +321,8 @@ def return_machines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_counters(spark: SparkSession, root: str) -> DataFrame:
-    return _machine_replay(spark, root, "record_counters", ("counter",), ("machines", "counter_readings"), False)
+    tables, outcomes = ct.record_counters(load_tables(spark, root), read_table(spark, root, "machine_commands"))
+    return _publish_replay(spark, "record_counters", tables, ("machines", "counter_readings"), outcomes.drop("op"))
 
 
 def record_maintenance(spark: SparkSession, root: str) -> DataFrame:
