@@ -3,12 +3,14 @@
 import math
 import random
 import re
+import uuid
 import zlib
 from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from stockbook.llm import language_model as lm
 from stockbook.llm import word_network as net
 from stockbook.llm.language_model import score_documents
 
@@ -83,3 +85,26 @@ def test_errors_are_followed_back_exactly():
         w[name][at] -= 2e-3
         assert abs((high - loss()) / 2e-3 - g[at]) < 1e-3 * abs(g[at])
         w[name][at] += 1e-3
+
+
+def test_network_reads_every_document_it_may_learn_from(spark, monkeypatch, tmp_path):
+    docs = spark.createDataFrame([(k, b"a b" * (k + 1)) for k in range(60)], "doc_id long, text binary")
+    table = np.zeros((lm.TRIPLES, lm.LETTER_CLASSES), np.float32)
+    lexicon = lm.Lexicon([b"a", lm.END], np.ones(2), 10**9, 2, table)  # as large as a corpus of a billion tokens
+    folder = str(tmp_path)
+
+    class Noting:
+        """Takes the network's place in the tasks and notes the lengths of the documents it is given."""
+
+        fresh_weights = staticmethod(net.fresh_weights)
+
+        @staticmethod
+        def train(w, symbols, lengths, end, rate, moments):
+            with open(f"{folder}/{uuid.uuid4().hex}", "w") as out:
+                out.write(" ".join(map(str, lengths.tolist())))
+            moments["t"] = 10**6
+
+    monkeypatch.setattr(lm, "net", Noting)
+    lm.trained(docs, lexicon, 60)
+    read = [int(n) for path in tmp_path.iterdir() for n in path.read_text().split()]
+    assert sorted(read) == [k + 3 for k in range(60)]
