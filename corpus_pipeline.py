@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockbook.llm.frames import read_table, stored
+from stockbook.llm.frames import read_table
 from stockbook.llm.mixing import mix_sources
 from stockbook.llm.near_duplicates import without_near_duplicates
 from stockbook.llm.packing import pack_documents
 from stockbook.llm.toxicity import without_toxic
+from stockbook.plans.workspace import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

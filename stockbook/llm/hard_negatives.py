@@ -22,9 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockbook.llm.exact_search import whole
-from stockbook.llm.frames import stored
 from stockbook.llm.vectors import matrices, usable
-from stockbook.plans.workspace import fresh_workspace
+from stockbook.plans.workspace import fresh_workspace, stored
 
 BLOCK = 2048  # anchors sent to the executors at once, on average
 ROWS = 1024  # candidates scored at once

@@ -33,6 +33,7 @@ from stockbook.operators.validation import OUT_OF_RANGE, parse_item_commands, sp
 from stockbook.plans.changes import LedgerChanges, apply_changes, conform
 from stockbook.plans.fold import BatchWriter, columns, materialize, sorted_fold
 from stockbook.plans.numbering import numbered
+from stockbook.plans.workspace import stored
 from stockbook.schema import MONEY, Tables
 
 NOT_FOUND = "not_found"
@@ -336,9 +337,9 @@ def apply_item_commands(
     new_ids, last_item = numbered(priced, "seq", bases.items, "new_id")
     cmd_rows = _command_groups(valid, tables.stock_items, new_ids, same)
     groups = cmd_rows.select(*GROUP).distinct()
-    stored = _group_of_items(tables.stock_items, same).join(groups, GROUP, "left_semi")
-    costs = _last_costs(tables.item_receipts, stored.select("item_id"))
-    state_rows = stored.join(costs, "item_id", "left").withColumn("row_kind", F.lit(STATE_ROW))
+    known = _group_of_items(tables.stock_items, same).join(groups, GROUP, "left_semi")
+    costs = _last_costs(tables.item_receipts, known.select("item_id"))
+    state_rows = known.join(costs, "item_id", "left").withColumn("row_kind", F.lit(STATE_ROW))
     # Rejected commands pass through the fold untouched, each in a group of its own.
     passing = rejected.select(
         F.lit(REJECTED).alias("g_kind"),
@@ -362,7 +363,10 @@ def apply_item_commands(
 
     outcomes = decided.where(F.col("row_kind") == COMMAND_ROW).select(*OUTCOME_COLUMNS)
     touched = decided.where(F.col("row_kind") == STATE_ROW)
-    removed = touched.where(~F.col("alive")).select("item_id")
+    removed = touched.where(~F.col("alive")).select(F.col("item_id").alias("id"))
+    if checkpoint:
+        # Few ids of known size: the planner sends them to the history, which then stays where it is.
+        removed = stored(removed, "removed_items")
     accepted = decided.where((F.col("row_kind") == COMMAND_ROW) & F.col("accepted"))
 
     items = tables.stock_items.join(
@@ -391,6 +395,6 @@ def apply_item_commands(
     changes = LedgerChanges(
         state={"stock_items": conform(items, "stock_items")},
         appended={"item_sales": conform(new_sales, "item_sales"), "item_receipts": conform(new_receipts, "item_receipts")},
-        removed_items=removed.select(F.col("item_id").alias("id")),
+        removed_items=removed,
     )
     return ItemReplay(apply_changes(tables, [changes]), outcomes, changes, replace(bases, items=last_item))

@@ -36,6 +36,7 @@ from stockbook.operators.validation import parse_machine_commands, split_valid
 from stockbook.plans.changes import LedgerChanges, apply_changes, conform
 from stockbook.plans.fold import BatchWriter, columns, materialize, sorted_fold
 from stockbook.plans.numbering import numbered
+from stockbook.plans.workspace import stored
 from stockbook.schema import IN_STOCK, MACHINES, MONEY, RENTED, Tables
 
 NOT_FOUND = "not_found"
@@ -365,6 +366,9 @@ def apply_machine_commands(
     outcomes = decided.where(F.col("row_kind") == COMMAND_ROW).select(*OUTCOME_COLUMNS)
     touched = decided.where(F.col("row_kind") == STATE_ROW)
     removed = touched.where(~F.col("alive")).select("id")
+    if checkpoint:
+        # Their size is then known to the planner, which leaves the history where it is if they are few.
+        removed = stored(removed, "removed_machines")
     acc = decided.where((F.col("row_kind") == COMMAND_ROW) & F.col("accepted"))
 
     machines = tables.machines.join(touched.select("id"), "id", "left_anti").unionByName(
@@ -413,6 +417,8 @@ def apply_machine_commands(
     closings = _rental_closings(
         tables.rentals.withColumn("_open_seq", F.lit(-1).cast("bigint")).unionByName(new_rentals), returns
     )
+    if checkpoint:
+        closings = stored(closings, "closings")
     changes = LedgerChanges(
         state={"machines": conform(machines, "machines")},
         appended={

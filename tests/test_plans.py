@@ -1,8 +1,13 @@
 """Physical plans: no Cartesian products or row-at-a-time Python, filters and columns reach the scan."""
 
+import datetime as dt
+
 import pytest
 
 from stockbook import jobs
+from stockbook.operators.item_ledger import apply_item_commands
+from stockbook.operators.machine_ledger import apply_machine_commands
+from stockbook.schema import BUSINESS_TABLES, ITEM_COMMANDS, ITEM_HISTORY, MACHINE_COMMANDS, MACHINE_HISTORY, Tables
 from tests.conftest import data_dir
 
 REPORTS = [
@@ -58,3 +63,22 @@ def test_machine_filter_reaches_the_scan(spark):
 def test_latest_cost_limits_ties_before_the_shuffle(spark):
     plan = _plan(jobs.latest_item_cost(spark, data_dir("sf0.01")))
     assert "WindowGroupLimit" in plan
+
+
+def _deletion(spark, schema):
+    """No stored rows, and one command that deletes number 1."""
+    tables = Tables(**{name: spark.createDataFrame([], columns) for name, columns in BUSINESS_TABLES.items()})
+    row = [1, dt.date(2026, 1, 1), "delete", 1] + [None] * (len(schema) - 4)
+    return tables, spark.createDataFrame([row], schema)
+
+
+def test_few_deleted_items_leave_the_history_where_it_is(spark):
+    after = apply_item_commands(*_deletion(spark, ITEM_COMMANDS)).tables
+    for name in ITEM_HISTORY:
+        assert "SortMergeJoin" not in _plan(getattr(after, name)), name
+
+
+def test_few_deleted_machines_and_returns_leave_the_history_where_it_is(spark):
+    after = apply_machine_commands(*_deletion(spark, MACHINE_COMMANDS)).tables
+    for name in MACHINE_HISTORY:
+        assert "SortMergeJoin" not in _plan(getattr(after, name)), name
