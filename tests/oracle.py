@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import glob
 import os
 
 import duckdb
@@ -13,9 +14,11 @@ from stockbook.schema import BUSINESS_TABLES, COMMAND_TABLES
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in list(BUSINESS_TABLES) + list(COMMAND_TABLES):
+    for name in [*BUSINESS_TABLES, *COMMAND_TABLES, "embeddings"]:
         path = os.path.join(root, f"{name}.parquet")
-        if os.path.exists(path):
+        if os.path.isdir(path):
+            path += "/*.parquet"
+        if glob.glob(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
