@@ -18,7 +18,7 @@ from stockbook.operators.item_ledger import _max_ids, id_base
 from stockbook.operators.machine_ledger import COUNTER_DECREASED, NOT_FOUND, OUTCOME_COLUMNS, WRONG_STATUS
 from stockbook.operators.validation import parse_machine_commands, split_valid
 from stockbook.plans.changes import conform
-from stockbook.plans.fold import materialize
+from stockbook.plans.workspace import stored
 from stockbook.schema import IN_STOCK, Tables
 
 STRETCH = 100_000  # seq numbers, and so at most as many commands
@@ -51,7 +51,7 @@ def record_counters(tables: Tables, commands: DataFrame, stretch: int = STRETCH)
 
     Equal to applying the commands one at a time in ascending seq.
     """
-    decided = materialize(decided_counters(tables.machines, commands, stretch))
+    decided = stored(decided_counters(tables.machines, commands, stretch), "decided_counters")
     accepted = decided.where("accepted")
     highest = accepted.groupBy(F.col("entity_id").alias("id")).agg(F.max("counter_v").alias("highest"))
     machines = tables.machines.join(highest, "id", "left").withColumn("counter", F.coalesce("highest", "counter"))

@@ -23,7 +23,6 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from stockbook.operators.validation import OUT_OF_RANGE, parse_item_commands, split_valid
 from stockbook.plans.changes import LedgerChanges, apply_changes, conform
-from stockbook.plans.fold import BatchWriter, columns, materialize, sorted_fold
+from stockbook.plans.fold import BatchWriter, columns, sorted_fold
 from stockbook.plans.numbering import numbered
 from stockbook.plans.workspace import stored
 from stockbook.schema import MONEY, Tables
@@ -266,17 +265,13 @@ def _command_groups(valid: DataFrame, stock_items: DataFrame, new_ids: DataFrame
         "customer_phone",
     )
     named = valid.where(F.col("op") != "receive")
-    stored = stock_items.where(F.col("item_type").isNotNull() & F.col("supplier").isNotNull()).select(
-        F.col("id").alias("_sid"), same(F.col("item_type")).alias("_st"), same(F.col("supplier")).alias("_ss")
-    )
-    created = receives.where("new_id IS NOT NULL").select(
-        F.col("new_id").alias("_nid"), same(F.col("item_type")).alias("_nt"), same(F.col("supplier")).alias("_ns")
-    )
-    named = named.join(stored, named["item_id"] == stored["_sid"], "left").join(
-        created, named["item_id"] == created["_nid"], "left"
-    )
-    g_type = F.coalesce(F.col("_st"), F.col("_nt"))
-    g_supp = F.coalesce(F.col("_ss"), F.col("_ns"))
+    key = [same(F.col("item_type")).alias("_type"), same(F.col("supplier")).alias("_supp")]
+    known = stock_items.where(F.col("item_type").isNotNull() & F.col("supplier").isNotNull()).select(F.col("id").alias("_id"), *key)
+    created = receives.where("new_id IS NOT NULL").select(F.col("new_id").alias("_id"), *key)
+    # New ids are above the stored ones. A single join lets Spark deal a busy item's commands to many tasks.
+    keys = known.unionByName(created)
+    named = named.join(keys, named["item_id"] == keys["_id"], "left")
+    g_type, g_supp = F.col("_type"), F.col("_supp")
     keyed = g_type.isNotNull()
     by_id = named.select(
         F.when(keyed, F.lit(KEYED)).otherwise(F.lit(BY_ID)).alias("g_kind"),
@@ -330,7 +325,8 @@ def apply_item_commands(
     if ops is not None:
         parsed = parsed.where(F.col("op").isin(*ops))
     if checkpoint:
-        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+        # Many steps read the commands, each only some of their columns.
+        parsed = stored(parsed, "item_commands")
     valid, rejected = split_valid(parsed)
 
     priced = valid.where((F.col("op") == "receive") & F.col("price").isNotNull())
@@ -359,7 +355,7 @@ def apply_item_commands(
     )
     decided = sorted_fold(fold_in, GROUP, ["row_kind", "_order"], _make_fold(bases), FOLD_OUT)
     if checkpoint:
-        decided = materialize(decided, parsed)
+        decided = stored(decided, "item_decisions")
 
     outcomes = decided.where(F.col("row_kind") == COMMAND_ROW).select(*OUTCOME_COLUMNS)
     touched = decided.where(F.col("row_kind") == STATE_ROW)

@@ -25,7 +25,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +33,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from stockbook.operators.item_ledger import _max_ids, id_base
 from stockbook.operators.validation import parse_machine_commands, split_valid
 from stockbook.plans.changes import LedgerChanges, apply_changes, conform
-from stockbook.plans.fold import BatchWriter, columns, materialize, sorted_fold
+from stockbook.plans.fold import BatchWriter, columns, sorted_fold
 from stockbook.plans.numbering import numbered
 from stockbook.plans.workspace import stored
 from stockbook.schema import IN_STOCK, MACHINES, MONEY, RENTED, Tables
@@ -260,16 +259,12 @@ def _command_groups(valid: DataFrame, machines: DataFrame, new_ids: DataFrame) -
         *_PAYLOAD,
     )
     named = valid.where(F.col("op") != "register")
-    stored = machines.where(F.col("serial_number").isNotNull()).select(
-        F.col("id").alias("_sid"), F.col("serial_number").alias("_ss")
-    )
-    created = registers.select(
-        F.col("new_id").alias("_nid"), F.col("serial_number").alias("_ns")
-    )
-    named = named.join(stored, named["machine_id"] == stored["_sid"], "left").join(
-        created, named["machine_id"] == created["_nid"], "left"
-    )
-    serial = F.coalesce(F.col("_ss"), F.col("_ns"))
+    known = machines.where(F.col("serial_number").isNotNull()).select(F.col("id").alias("_id"), F.col("serial_number").alias("_serial"))
+    created = registers.select(F.col("new_id").alias("_id"), F.col("serial_number").alias("_serial"))
+    # New ids are above the stored ones. A single join lets Spark deal a busy machine's commands to many tasks.
+    serials = known.unionByName(created)
+    named = named.join(serials, named["machine_id"] == serials["_id"], "left")
+    serial = F.col("_serial")
     keyed = serial.isNotNull()
     by_id = named.select(
         F.when(keyed, F.lit(KEYED)).otherwise(F.lit(BY_ID)).alias("g_kind"),
@@ -338,7 +333,8 @@ def apply_machine_commands(
     if ops is not None:
         parsed = parsed.where(F.col("op").isin(*ops))
     if checkpoint:
-        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+        # Many steps read the commands, each only some of their columns.
+        parsed = stored(parsed, "machine_commands")
     valid, rejected = split_valid(parsed)
 
     new_ids, last_machine = numbered(valid.where(F.col("op") == "register"), "seq", bases.machines, "new_id")
@@ -361,7 +357,7 @@ def apply_machine_commands(
     )
     decided = sorted_fold(fold_in, GROUP, ["row_kind", "_order"], _make_fold(), FOLD_OUT)
     if checkpoint:
-        decided = materialize(decided, parsed)
+        decided = stored(decided, "machine_decisions")
 
     outcomes = decided.where(F.col("row_kind") == COMMAND_ROW).select(*OUTCOME_COLUMNS)
     touched = decided.where(F.col("row_kind") == STATE_ROW)

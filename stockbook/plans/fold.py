@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -36,21 +35,6 @@ def sorted_fold(
     return arranged.mapInArrow(fold, schema)
 
 
-def materialize(df: DataFrame, *inputs: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
-
-    ``df`` is cached while the checkpoint is written, so it is computed a
-    single time; afterwards ``df`` and the persisted ``inputs`` are released
-    and readers use the checkpoint files in the shared checkpoint folder.
-    """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    done = cached.checkpoint(eager=True)
-    cached.unpersist()
-    for d in inputs:
-        d.unpersist()
-    return done
-
-
 class BatchWriter:
     """Collects output rows column by column and turns them into Arrow batches."""
 

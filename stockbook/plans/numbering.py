@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockbook.plans.workspace import checkpoint_root
+from stockbook.plans.workspace import stored
 
 # monotonically_increasing_id keeps the partition above this bit.
 PARTITION_BIT = 33
@@ -15,18 +15,16 @@ def numbered(rows: DataFrame, order: str, after: int, name: str) -> tuple[DataFr
     """Each value of ``order`` (unique, never NULL) with its number, counting up from ``after`` + 1.
 
     Also returns the last number given.  Rows are sorted in ranges and
-    checkpointed, so the ranges stay as they are; only the ranges' sizes, one
-    row per partition, meet on the driver.
+    stored with their places, so the ranges stay as they are; only the ranges'
+    sizes, one row per partition, meet on the driver.
     """
-    spark = rows.sparkSession
-    checkpoint_root(spark)
     ranges = rows.select(order).repartitionByRange(order).sortWithinPartitions(order)
-    placed = ranges.withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    placed = stored(ranges.withColumn("_place", F.monotonically_increasing_id()), "numbered")
     placed = placed.select(order, F.shiftright("_place", PARTITION_BIT).alias("_range"), "_place")
     starts, last = [], after
     for found in placed.groupBy("_range").agg(F.count("*").alias("size")).orderBy("_range").collect():
         starts.append((found["_range"], last + 1 - (found["_range"] << PARTITION_BIT)))
         last += found["size"]
-    shifts = spark.createDataFrame(starts, "_range bigint, _shift bigint")
+    shifts = rows.sparkSession.createDataFrame(starts, "_range bigint, _shift bigint")
     # One row per partition, so it can always be broadcast.
     return placed.join(F.broadcast(shifts), "_range").select(order, (F.col("_place") + F.col("_shift")).alias(name)), last

@@ -82,3 +82,13 @@ def test_few_deleted_machines_and_returns_leave_the_history_where_it_is(spark):
     after = apply_machine_commands(*_deletion(spark, MACHINE_COMMANDS)).tables
     for name in MACHINE_HISTORY:
         assert "SortMergeJoin" not in _plan(getattr(after, name)), name
+
+
+def test_a_small_feed_is_decided_in_few_tasks(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        for apply, schema in ((apply_item_commands, ITEM_COMMANDS), (apply_machine_commands, MACHINE_COMMANDS)):
+            assert apply(*_deletion(spark, schema)).outcomes.rdd.getNumPartitions() < 40
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
