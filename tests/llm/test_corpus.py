@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from stockbook.llm import toxicity
+from stockbook.llm import tokens, toxicity
 from stockbook.llm.exact_search import exact_top_k
 from stockbook.llm.mixing import mix_sources, repetition_rates
 from stockbook.llm.multi_index import nearest_neighbours
@@ -320,3 +320,15 @@ def test_word_by_word_ids_are_those_of_the_whole_text():
     whole = encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
     for _ in range(2):  # new words first, then known ones
         assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [found.ids for found in whole]
+
+
+def test_frequent_words_reach_the_tokenizer_once(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 30)
+    encoder = tokens.WordEncoder(open(default_tokenizer(), encoding="utf-8").read())
+    asked, ids = [], encoder.ids
+    encoder.ids = lambda *given: asked.extend(" ".join(given[-1]).split()) or ids(*given)
+    rng = random.Random(1)
+    texts = [f"Often, {words(rng, 10)} ÉTÉ## İ. чай?! {k}" for k in range(40)]
+    found = [next(encoder.encode([text])) for text in texts]
+    assert asked.count("Often") == asked.count("ÉTÉ") == asked.count("чай") == 1
+    assert [np.frombuffer(f, "<u4").tolist() for f in found] == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
