@@ -63,4 +63,8 @@ class BatchWriter:
 
 
 def columns(batch: pa.RecordBatch) -> dict[str, list]:
-    return {name: batch.column(i).to_pylist() for i, name in enumerate(batch.schema.names)}
+    """Each column's Python values, None for NULL; for columns without floating-point numbers.
+
+    Many times faster than ``to_pylist``, which makes an Arrow object of every value first.
+    """
+    return {name: column.to_pandas(integer_object_nulls=True).tolist() for name, column in zip(batch.schema.names, batch.columns)}
