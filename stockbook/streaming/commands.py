@@ -235,7 +235,7 @@ class CommandFeedApplier:
         data[OUTCOMES] = outcomes
         if self.report:
             data.update(self._report_state(last, ch))
-        top = fresh.agg(F.max("seq")).first()[0]
+        top = batch.agg(F.max("seq")).first()[0]
         new_last = max(x for x in (last_seq, top) if x is not None) if (last_seq, top) != (None, None) else None
         meta_row = {f.name: getattr(result.bases, f.name) for f in fields(result.bases)}
         meta_row |= {"last_seq": new_last, "parts": to_text([*parts, Part(0, name, name)])}
