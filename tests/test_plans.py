@@ -92,3 +92,11 @@ def test_a_small_feed_is_decided_in_few_tasks(spark):
             assert apply(*_deletion(spark, schema)).outcomes.rdd.getNumPartitions() < 40
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_exports_are_read_back_as_text_and_cast_by_spark(spark):
+    found = jobs.export_item_sales(spark, data_dir("sf0.001"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "quantity:string" in plan and "sale_date:string" in plan
+    assert dict(found.dtypes)["quantity"] == "int" and dict(found.dtypes)["sale_date"] == "date"
+    assert found.where("quantity IS NOT NULL AND sale_date IS NOT NULL AND revenue IS NOT NULL").count() > 0
