@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from stockbook.llm import language_model as lm
@@ -54,6 +55,24 @@ def test_no_documents_and_none_to_learn_from(spark):
     assert (row.n_tokens, row.n_known, row.train_tokens, row.finite) == (3, 0, 0, True)
 
 
+def test_several_documents_and_none_to_learn_from(spark):
+    rows = score_documents(spark.createDataFrame([(None, t, "", "", "") for t in ("a b", "", "c")], DOCS).coalesce(1)).collect()
+    assert sorted((r.n_tokens, r.n_known, math.isfinite(r.score)) for r in rows) == [(1, 0, True), (2, 0, True), (3, 0, True)]
+
+
+def test_words_are_split_and_looked_up_as_by_python():
+    texts = [b"A b  \xc3\x80B", None, b" \n\x0b", b"x \x1cy\x0cb", b"Z\xff b " + b"long" * 50, b""] * 3
+    words = [b"b", lm.END, b"x"]
+    reader = lm.Reader(lm.Lexicon(words, np.ones(3), 3, 3, np.random.default_rng(1).random((lm.TRIPLES, lm.LETTER_CLASSES), np.float32)))
+    for part in (pa.array(texts), pa.array(texts).slice(4, 9)):
+        split = [[*(t or b"").lower().split(), lm.END] for t in part.to_pylist()]
+        _, sizes, places, rare, at = reader.read(part)
+        flat = [w for s in split for w in s]
+        assert sizes.tolist() == [*map(len, split)]
+        assert places.tolist() == [words.index(w) if w in words else -1 for w in flat]
+        assert rare.to_pylist() == [w for w in flat if w not in words] == [flat[k] for k in at]
+
+
 def test_probabilities_add_up_to_one_and_do_not_depend_on_company():
     w = net.fresh_weights(40, 3, seed=5)
     start = np.array([7, 41, 0])
